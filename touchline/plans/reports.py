@@ -6,10 +6,15 @@ returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators import audit as au
+from touchline.operators import history as hs
 from touchline.operators import investment as inv
 from touchline.operators import lake as lk
+from touchline.operators import seasons as sn
 from touchline.operators import standings as st
 from touchline.sources.tables import read_table
 
@@ -125,3 +130,100 @@ def parse_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return lk.parse_rejects(_lake(spark, folder))
+
+
+# ------------------------------------------------------------ seasons
+
+PENDING_CUTOFF = dt.date(2024, 4, 10)
+AS_OF = dt.datetime(2024, 1, 1, 0, 0, 0)
+FORM_LENGTH = 5
+
+
+def season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.season_summary(_matches(spark, folder))
+
+
+def scoreline_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.scoreline_frequencies(_matches(spark, folder))
+
+
+def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.head_to_head(_matches(spark, folder))
+
+
+def recent_form(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.recent_form(_matches(spark, folder), FORM_LENGTH)
+
+
+def pending_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.pending_matches(_matches(spark, folder), PENDING_CUTOFF)
+
+
+def null_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.null_key_duplicates(_matches(spark, folder))
+
+
+def standings_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return sn.standings_by_date(_matches(spark, folder))
+
+
+def approx_goal_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return au.approx_goal_quantiles(_matches(spark, folder))
+
+
+# ------------------------------------------------------------ audits
+
+
+def table_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return au.table_key_violations(_matches(spark, folder), _terms(spark, folder))
+
+
+def batch_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return au.batch_key_violations(_lake(spark, folder))
+
+
+def lake_batch_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return au.lake_batch_inventory(_lake(spark, folder))
+
+
+def lake_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return au.lake_field_profile(_lake(spark, folder))
+
+
+def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
+    return au.duplicate_landings(_lake(spark, folder))
+
+
+def unclassified_docs(spark: SparkSession, folder: str) -> DataFrame:
+    return au.unclassified_docs(_lake(spark, folder))
+
+
+def approx_lake_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    return au.approx_lake_cardinality(_lake(spark, folder))
+
+
+# ------------------------------------------------------------ history
+
+
+def replay_lake(spark: SparkSession, folder: str) -> DataFrame:
+    return hs.replay_matches(_lake(spark, folder))
+
+
+def matches_as_of(spark: SparkSession, folder: str, moment: dt.datetime = AS_OF) -> DataFrame:
+    return hs.replay_matches(_lake(spark, folder), until=moment)
+
+
+def curated_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return hs.curated_drift(st.with_winner(_matches(spark, folder)), hs.replay_matches(_lake(spark, folder)))
+
+
+def score_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return hs.score_corrections(_lake(spark, folder))
+
+
+def terms_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return hs.terms_changes(_lake(spark, folder))
+
+
+def rescheduled_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return hs.rescheduled_matches(_lake(spark, folder))
