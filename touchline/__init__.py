@@ -8,3 +8,12 @@ paths as arguments.
 """
 
 __all__ = ["schemas", "session"]
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions that run in executors (Arrow UDFs, mapInArrow readers)
+# are shipped with their code, so executors need not have this package
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -59,7 +59,7 @@ def lake_field_profile(lake: DataFrame) -> DataFrame:
         F.array_distinct(object_keys(F.col("document"))).alias("keys"),
     ).filter(F.col("keys").isNotNull())
     fields = docs.select("model", "id_file", "m", F.explode("keys").alias("field"))
-    is_null = F.element_at(F.col("m"), F.col("field")).isNull()
+    is_null = F.try_element_at(F.col("m"), F.col("field")).isNull()
     return fields.groupBy("model", "field").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.count_if(is_null).alias("n_null"),
