@@ -35,7 +35,7 @@ def batch_order(prefix: str = "") -> Column:
 # ---------------------------------------------------------------- landing
 
 
-def league_documents(rows: DataFrame, id_file: str, loaded_at: Column) -> DataFrame:
+def league_documents(rows: DataFrame, id_file: str | Column, loaded_at: Column) -> DataFrame:
     """Turn raw workbook rows into one LEAGUE batch of the lake.
 
     ``rows`` has the raw cells (``WORKBOOK_COLUMNS``) and ``sheet_name``.
@@ -50,22 +50,23 @@ def league_documents(rows: DataFrame, id_file: str, loaded_at: Column) -> DataFr
             cell = C.ascii_fold(cell)
         cols.append(cell)
     doc = to_document(cols + [F.col("sheet_name")], WORKBOOK_HEADERS + ["season"])
-    return _stamp(rows.select(doc.alias("document")), id_file, loaded_at, LEAGUE)
+    return _stamp(rows, doc, id_file, loaded_at, LEAGUE)
 
 
-def terms_documents(rows: DataFrame, id_file: str, loaded_at: Column) -> DataFrame:
+def terms_documents(rows: DataFrame, id_file: str | Column, loaded_at: Column) -> DataFrame:
     """Turn raw terms CSV rows into one INVEST batch; text is kept exactly
     apart from missing-value markers becoming NULL."""
     cols = [C.null_if_token(F.col(c)) for c in TERMS_COLUMNS]
     doc = to_document(cols, TERMS_HEADERS)
-    return _stamp(rows.select(doc.alias("document")), id_file, loaded_at, INVEST)
+    return _stamp(rows, doc, id_file, loaded_at, INVEST)
 
 
-def _stamp(docs: DataFrame, id_file: str, loaded_at: Column, model: str) -> DataFrame:
+def _stamp(rows: DataFrame, doc: Column, id_file: str | Column, loaded_at: Column, model: str) -> DataFrame:
     # One batch id and one load time per landed file, never per row.
-    return docs.select(
-        F.lit(id_file).alias("id_file"),
-        "document",
+    batch = F.lit(id_file) if isinstance(id_file, str) else id_file
+    return rows.select(
+        batch.alias("id_file"),
+        doc.alias("document"),
         loaded_at.cast("timestamp").alias("timestamp_inserted"),
         F.lit(model).alias("model"),
     )

@@ -93,4 +93,5 @@ TABLE_SCHEMAS = {
     "lake_docs": LAKE,
     "league_matches": MATCHES,
     "sponsor_terms": TERMS,
+    "standings": STANDINGS,
 }

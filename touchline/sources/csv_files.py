@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 from touchline.schemas import TERMS_COLUMNS, TERMS_HEADERS
 
 
-def scan_csv(spark: SparkSession, folder: str, headers: list[str] = TERMS_HEADERS, glob: str = "*.csv") -> DataFrame:
-    """Raw rows of every CSV file in ``folder`` with file_name and 1-based
-    row_num; empty fields read as NULL."""
+def scan_csv(spark: SparkSession, folder: str | list[str], headers: list[str] = TERMS_HEADERS, glob: str = "*.csv") -> DataFrame:
+    """Raw rows of every CSV file in ``folder`` (or of the listed files) with
+    file_name and 1-based row_num; empty fields read as NULL."""
     schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
     raw = (
         spark.read.schema(schema)
@@ -30,7 +30,7 @@ def scan_csv(spark: SparkSession, folder: str, headers: list[str] = TERMS_HEADER
         .option("ignoreTrailingWhiteSpace", False)
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
-        .csv(folder)
+        .csv(folder if isinstance(folder, str) else list(folder))
     )
     rows = raw.select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("_pos"), *[F.col(f"`{h}`") for h in headers])
     w = Window.partitionBy("file_name").orderBy("_pos")
