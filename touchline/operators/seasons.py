@@ -11,7 +11,9 @@ from touchline.functions.cleaning import winner
 from touchline.operators.standings import team_views
 from touchline.schemas import MATCH_KEY, SCORES
 
-SCORED = F.col("final_score_home").isNotNull() & F.col("final_score_away").isNotNull()
+def scored():
+    """Rows with both full-time scores."""
+    return F.col("final_score_home").isNotNull() & F.col("final_score_away").isNotNull()
 
 
 def season_summary(matches: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def season_summary(matches: DataFrame) -> DataFrame:
     base = matches.select(
         "season",
         "match_date",
-        SCORED.alias("scored"),
+        scored().alias("scored"),
         (F.col("final_score_home") + F.col("final_score_away")).alias("goals"),
         w.alias("winner"),
         F.inline(F.array(F.struct(F.lit(True).alias("first"), F.col("home_team").alias("team")), F.struct(F.lit(False).alias("first"), F.col("away_team").alias("team")))),
@@ -66,7 +68,7 @@ def season_summary(matches: DataFrame) -> DataFrame:
 def scoreline_frequencies(matches: DataFrame) -> DataFrame:
     """How often each full-time scoreline occurs per season, and its share
     of the season's scored matches (a window over the small aggregate)."""
-    counts = matches.filter(SCORED).groupBy("season", "final_score_home", "final_score_away").agg(F.count(F.lit(1)).alias("n_matches"))
+    counts = matches.filter(scored()).groupBy("season", "final_score_home", "final_score_away").agg(F.count(F.lit(1)).alias("n_matches"))
     total = F.sum("n_matches").over(Window.partitionBy("season"))
     return counts.withColumn("share", F.col("n_matches") / total)
 
@@ -74,7 +76,7 @@ def scoreline_frequencies(matches: DataFrame) -> DataFrame:
 def head_to_head(matches: DataFrame) -> DataFrame:
     """Every pair of teams' meetings in a season over both venues; the pair
     is ordered by name so both venues fall in one group."""
-    rows = matches.filter(SCORED & F.col("home_team").isNotNull() & F.col("away_team").isNotNull() & (F.col("home_team") != F.col("away_team")))
+    rows = matches.filter(scored() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull() & (F.col("home_team") != F.col("away_team")))
     a_home = F.col("home_team") < F.col("away_team")
     ga = F.when(a_home, F.col("final_score_home")).otherwise(F.col("final_score_away"))
     gb = F.when(a_home, F.col("final_score_away")).otherwise(F.col("final_score_home"))
@@ -103,7 +105,7 @@ def recent_form(matches: DataFrame, last_k: int = 5) -> DataFrame:
     shuffle, so at most ``last_k`` rows per team leave each map task however
     many matches a team has.
     """
-    rows = matches.filter(SCORED & F.col("match_date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
+    rows = matches.filter(scored() & F.col("match_date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
     order = [F.col(c) for c in ["match_date", "home_team", "away_team", "final_score_home", "final_score_away"]]
     views = rows.select(
         "season",
@@ -158,7 +160,7 @@ def standings_by_date(matches: DataFrame) -> DataFrame:
     over the season's match dates per team (one row per team and season
     date), so the grid is bounded by teams x match dates of one season.
     """
-    rows = matches.filter(SCORED & F.col("match_date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
+    rows = matches.filter(scored() & F.col("match_date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
     views = team_views(rows)
     pts = F.when(F.col("result") == "W", 3).when(F.col("result") == "D", 1).otherwise(0)
     daily = views.groupBy("season", "team", "match_date").agg(
