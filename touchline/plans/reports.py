@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import audit as au
+from touchline.operators import forecast as fc
+from touchline.operators import names as nm
 from touchline.operators import history as hs
 from touchline.operators import investment as inv
 from touchline.operators import lake as lk
@@ -227,3 +229,24 @@ def terms_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def rescheduled_matches(spark: SparkSession, folder: str) -> DataFrame:
     return hs.rescheduled_matches(_lake(spark, folder))
+
+
+# ------------------------------------------------------------ names, forecast
+
+FORECAST_SEASON = "2022-23"
+FORECAST_PREVIOUS = "2021-22"
+
+
+def team_name_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return nm.team_name_audit(read_table(spark, folder, "sheet_rows"))
+
+
+def terms_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return nm.terms_coverage(_matches(spark, folder), _terms(spark, folder))
+
+
+def forecast_season_goals(spark: SparkSession, folder: str) -> DataFrame:
+    matches = _matches(spark, folder)
+    predicted = fc.forecast_goals(matches, FORECAST_SEASON)
+    targets = fc.forecast_targets(matches, FORECAST_SEASON, FORECAST_PREVIOUS)
+    return predicted.join(targets, "team", "left_semi")
