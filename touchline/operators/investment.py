@@ -39,7 +39,11 @@ def investment_returns(positions: DataFrame, terms: DataFrame) -> DataFrame:
         "profit",
         total_profit.alias("total_profit"),
     ).withColumn("net_profit", (F.col("total_profit") - F.col("investment")).cast("decimal(38,2)"))
-    w = Window.partitionBy("season").orderBy(F.desc_nulls_first("net_profit"), F.asc("team"))
+    # Terms are one row per team; should a team be listed twice, its
+    # amounts break the tie so the ranking stays deterministic.
+    w = Window.partitionBy("season").orderBy(
+        F.desc_nulls_first("net_profit"), F.asc("team"), F.asc_nulls_last("investment"), F.asc_nulls_last("profit")
+    )
     out = with_profit.withColumn("rn", F.row_number().over(w).cast("long"))
     return out.select("rn", "team", "season", "season_rank", "total_score", "investment", "profit", "total_profit", "net_profit")
 
