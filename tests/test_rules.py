@@ -157,9 +157,11 @@ def test_upsert_keeps_stored_values_and_inserts_null_keys(spark):
         [("2020-21", dt.date(2020, 9, 1), "A", "B", None, None, None, 2), ("2020-21", None, "A", "B", 0, 0, 0, 0)], MATCHES
     )
     merged = mg.upsert(stored, updates, MATCH_KEY, SCORES, scope="season")
-    rows = sorted(merged.select(*MATCH_KEY, *SCORES).collect(), key=lambda r: str(r["match_date"]))
-    assert tuple(rows[0])[4:] == (0, 0, 0, 0) and rows[0]["match_date"] is None
-    assert tuple(rows[1])[4:] == (1, 0, 1, 2)
+    rows = merged.select(*MATCH_KEY, *SCORES).collect()
+    undated = [tuple(r)[4:] for r in rows if r["match_date"] is None]
+    dated = [tuple(r)[4:] for r in rows if r["match_date"] is not None]
+    assert undated == [(0, 0, 0, 0)]
+    assert dated == [(1, 0, 1, 2)]
     counts = mg.merge_counts(merged).collect()[0]
     assert (counts["rows_updated"], counts["rows_inserted"]) == (1, 1)
     again = mg.upsert(stored, updates, MATCH_KEY, SCORES, null_safe=True)
