@@ -187,19 +187,34 @@ def with_terms_status(parsed: DataFrame) -> DataFrame:
 MATCH_OUT = ["id_file"] + MATCH_KEY + SCORES
 
 
+def keep_ok(docs: DataFrame, cols: list[str], ok: Column | None = None) -> DataFrame:
+    """Rows where ``ok`` (default: the ``ok`` column) holds, projected to
+    ``cols`` (names or columns).
+
+    A plain filter would be pushed below the parsing projection and parse
+    every document twice, once for the flag and once for the output; emitting
+    the row from a generator keeps the flag and the values in one projection,
+    where shared expressions are computed once.
+    """
+    cond = F.col("ok") if ok is None else ok
+    row = F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
+    return docs.select(F.inline(F.when(cond, F.array(row))))
+
+
 def parse_matches(lake: DataFrame) -> DataFrame:
     """Typed match rows of every LEAGUE document that parses, with its batch."""
-    return parsed_league(lake).filter(_league_ok()).select(*MATCH_OUT)
+    return keep_ok(parsed_league(lake), MATCH_OUT, _league_ok())
 
 
 def parse_terms(lake: DataFrame) -> DataFrame:
     """Typed sponsorship terms of every INVEST document that parses."""
-    return parsed_terms(lake).filter(_terms_ok()).select("id_file", "team", "profit", "investment")
+    return keep_ok(parsed_terms(lake), ["id_file", "team", "profit", "investment"], _terms_ok())
 
 
 def parse_rejects(lake: DataFrame) -> DataFrame:
     """Documents of both models that fail to parse, naming every failing key
     (or ``document`` when the text is no JSON object)."""
-    league = parsed_league(lake).filter(~_league_ok()).select("id_file", "model", "document", league_failures().alias("fields"))
-    terms = parsed_terms(lake).filter(~_terms_ok()).select("id_file", "model", "document", terms_failures().alias("fields"))
+    out = ["id_file", "model", "document"]
+    league = keep_ok(parsed_league(lake), out + [league_failures().alias("fields")], ~_league_ok())
+    terms = keep_ok(parsed_terms(lake), out + [terms_failures().alias("fields")], ~_terms_ok())
     return league.unionByName(terms)

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.lake import parsed_league, parsed_terms, with_league_status, with_terms_status
+from touchline.operators.lake import keep_ok, parsed_league, parsed_terms, with_league_status, with_terms_status
 from touchline.schemas import MATCH_KEY, SCORES
 
 TERMS_KEY = ["team"]
@@ -39,58 +39,57 @@ def _all_not_null(cols: list[str]) -> Column:
 # ------------------------------------------------------------ validation
 
 
-def league_batch_status(lake: DataFrame) -> DataFrame:
-    """Per LEAGUE batch: load time, parsed rows, rejects, NULL seasons and
-    keys held twice; ``good`` when all three problem counts are 0."""
-    docs = with_league_status(parsed_league(lake))
-    dup = (
-        docs.filter(F.col("ok") & _all_not_null(MATCH_KEY))
-        .groupBy("id_file", *MATCH_KEY)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .groupBy("id_file")
-        .agg(F.count(F.lit(1)).alias("dup_keys"))
+def _batch_status(docs: DataFrame, key: Column, extra_bad: Column) -> DataFrame:
+    """Per batch: load time, parsed rows, rejects, NULL seasons, keys held
+    twice, and ``good``.
+
+    One scan and two aggregations: first per (batch, key) - rows without a
+    usable key share one group per batch - then per batch.  Both are partial
+    aggregations, so a batch holding a large share of the lake is never
+    gathered into one task.
+    """
+    per_key = docs.groupBy("id_file", key.alias("_key")).agg(
+        F.max("timestamp_inserted").alias("ts"),
+        F.count_if("ok").alias("n_ok"),
+        F.count_if(~F.col("ok")).alias("n_bad"),
+        F.count_if(extra_bad).alias("n_null_season"),
     )
-    per = docs.groupBy("id_file").agg(
-        F.max("timestamp_inserted").alias("timestamp_inserted"),
-        F.count_if("ok").alias("n_parsed"),
-        F.count_if(~F.col("ok")).alias("n_rejects"),
-        F.count_if(F.col("season").isNull()).alias("null_seasons"),
+    per = per_key.groupBy("id_file").agg(
+        F.max("ts").alias("timestamp_inserted"),
+        F.sum("n_ok").alias("n_parsed"),
+        F.sum("n_bad").alias("n_rejects"),
+        F.sum("n_null_season").alias("null_seasons"),
+        F.count_if(F.col("_key").isNotNull() & (F.col("n_ok") > 1)).alias("dup_keys"),
     )
-    out = per.join(dup, "id_file", "left").fillna(0, ["dup_keys"])
-    return out.withColumn("good", (F.col("n_rejects") == 0) & (F.col("null_seasons") == 0) & (F.col("dup_keys") == 0))
+    good = (F.col("n_rejects") == 0) & (F.col("null_seasons") == 0) & (F.col("dup_keys") == 0)
+    return per.withColumn("good", good)
+
+
+def league_batch_status(lake: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Validity of every LEAGUE batch: bad when a document fails to parse,
+    has a NULL season, or shares a fully non-NULL key with another parsed
+    document of the batch (with ``null_safe``, keys with NULL parts compare
+    equal too)."""
+    docs = with_league_status(parsed_league(lake))
+    usable = F.col("ok") if null_safe else (F.col("ok") & _all_not_null(MATCH_KEY))
+    key = F.when(usable, F.struct(*[F.col(c) for c in MATCH_KEY]))
+    return _batch_status(docs, key, F.col("season").isNull())
 
 
 def terms_batch_status(lake: DataFrame) -> DataFrame:
     docs = with_terms_status(parsed_terms(lake))
-    dup = (
-        docs.filter(F.col("ok") & F.col("team").isNotNull())
-        .groupBy("id_file", "team")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .groupBy("id_file")
-        .agg(F.count(F.lit(1)).alias("dup_keys"))
-    )
-    per = docs.groupBy("id_file").agg(
-        F.max("timestamp_inserted").alias("timestamp_inserted"),
-        F.count_if("ok").alias("n_parsed"),
-        F.count_if(~F.col("ok")).alias("n_rejects"),
-        F.lit(0).cast("long").alias("null_seasons"),
-    )
-    out = per.join(dup, "id_file", "left").fillna(0, ["dup_keys"])
-    return out.withColumn("good", (F.col("n_rejects") == 0) & (F.col("dup_keys") == 0))
+    key = F.when(F.col("ok") & F.col("team").isNotNull(), F.col("team"))
+    return _batch_status(docs, key, F.lit(False))
 
 
 def league_rows(lake: DataFrame) -> DataFrame:
     """Parsed match rows of every LEAGUE document that parses, with its batch
     and load time."""
-    docs = with_league_status(parsed_league(lake)).filter("ok")
-    return docs.select("id_file", "timestamp_inserted", *MATCH_KEY, *SCORES)
+    return keep_ok(with_league_status(parsed_league(lake)), ["id_file", "timestamp_inserted", *MATCH_KEY, *SCORES])
 
 
 def terms_rows(lake: DataFrame) -> DataFrame:
-    docs = with_terms_status(parsed_terms(lake)).filter("ok")
-    return docs.select("id_file", "timestamp_inserted", *TERMS_KEY, *TERMS_VALUES)
+    return keep_ok(with_terms_status(parsed_terms(lake)), ["id_file", "timestamp_inserted", *TERMS_KEY, *TERMS_VALUES])
 
 
 # ------------------------------------------------------------ one batch

@@ -32,15 +32,7 @@ def open_store(spark: SparkSession, folder: str, root: str | None = None) -> Tab
 
 
 def league_status(batch: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Validity of LEAGUE batches; with ``null_safe`` two parsed documents
-    with equal keys, NULL parts included, also make a batch bad."""
-    if not null_safe:
-        return mg.league_batch_status(batch)
-    base = mg.league_batch_status(batch).drop("dup_keys", "good")
-    dup = mg.league_rows(batch).groupBy("id_file", *MATCH_KEY).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    dup = dup.groupBy("id_file").agg(F.count(F.lit(1)).alias("dup_keys"))
-    out = base.join(dup, "id_file", "left").fillna(0, ["dup_keys"])
-    return out.withColumn("good", (F.col("n_rejects") == 0) & (F.col("null_seasons") == 0) & (F.col("dup_keys") == 0))
+    return mg.league_batch_status(batch, null_safe)
 
 
 def _plan_model(lake: DataFrame, target: DataFrame, model: str, null_safe: bool) -> dict:
