@@ -137,7 +137,7 @@ def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ seasons
 
 PENDING_CUTOFF = dt.date(2024, 4, 10)
-AS_OF = dt.datetime(2024, 1, 1, 0, 0, 0)
+AS_OF = dt.datetime(2024, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 FORM_LENGTH = 5
 
 

@@ -24,7 +24,7 @@ def _uuid_text(seed: Column) -> Column:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def file_batches(files: DataFrame, started: dt.datetime) -> DataFrame:
