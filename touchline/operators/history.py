@@ -18,16 +18,13 @@ def replay_matches(lake: DataFrame, until: dt.datetime | None = None) -> DataFra
     loaded at or before ``until``) leaves behind, with winner."""
     if until is not None:
         lake = lake.filter(F.col("timestamp_inserted") <= F.lit(until))
-    status = mg.league_batch_status(lake)
-    table = mg.replay(mg.league_rows(lake), status, MATCH_KEY, SCORES)
-    return with_winner(table)
+    return with_winner(mg.replay_league(lake))
 
 
 def replay_terms(lake: DataFrame, until: dt.datetime | None = None) -> DataFrame:
     if until is not None:
         lake = lake.filter(F.col("timestamp_inserted") <= F.lit(until))
-    status = mg.terms_batch_status(lake)
-    return mg.replay(mg.terms_rows(lake), status, mg.TERMS_KEY, mg.TERMS_VALUES)
+    return mg.replay_terms(lake)
 
 
 def curated_drift(curated_with_winner: DataFrame, replayed: DataFrame) -> DataFrame:

@@ -171,3 +171,104 @@ def replay(rows: DataFrame, status: DataFrame, keys: list[str], values: list[str
     )
     loose = batch_rows.filter(~full).select(*keys, *values)
     return keyed.unionByName(loose)
+
+
+# ------------------------------------------------------------ one pass
+
+
+def batch_groups(docs: DataFrame, keys: list[str], values: list[str], null_season: Column) -> DataFrame:
+    """One aggregation of parsed documents that serves both batch validation
+    and replay.
+
+    Groups are (batch, kind, ...): kind 1 is a parsed row with a fully
+    non-NULL key, grouped by that key (``n`` > 1 means the key repeats in the
+    batch); kind 2 is a parsed row with a NULL key part, grouped by all its
+    values and counted, so repeats survive as ``n``; kind 0 gathers the
+    batch's rejects.  Validation and replay both read this result, so Spark
+    parses and shuffles the documents once and reuses that exchange.
+    """
+    full = F.col("ok") & _all_not_null(keys)
+    kind = F.when(full, F.lit(1)).when(F.col("ok"), F.lit(2)).otherwise(F.lit(0))
+    group = [F.when(F.col("ok"), F.col(k)).alias(k) for k in keys] + [F.when(F.col("ok") & ~full, F.col(v)).alias("g_" + v) for v in values]
+    return docs.groupBy("id_file", kind.alias("kind"), *group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("timestamp_inserted").alias("ts"),
+        F.count_if(null_season).alias("n_null_season"),
+        # Keyed groups that are applied hold one row, so max is that row's value.
+        *[F.max(F.when(full, F.col(v))).alias("v_" + v) for v in values],
+    )
+
+
+def status_from_groups(groups: DataFrame) -> DataFrame:
+    """Per batch validity from ``batch_groups``: bad with any reject, NULL
+    season or repeated key."""
+    kind, n = F.col("kind"), F.col("n")
+    per = groups.groupBy("id_file").agg(
+        F.max("ts").alias("timestamp_inserted"),
+        F.coalesce(F.sum(F.when(kind != 0, n)), F.lit(0)).alias("n_parsed"),
+        F.coalesce(F.sum(F.when(kind == 0, n)), F.lit(0)).alias("n_rejects"),
+        F.sum("n_null_season").alias("null_seasons"),
+        F.count_if((kind == 1) & (n > 1)).alias("dup_keys"),
+    )
+    good = (F.col("n_rejects") == 0) & (F.col("null_seasons") == 0) & (F.col("dup_keys") == 0)
+    return per.withColumn("good", good)
+
+
+def replay_groups(groups: DataFrame, status: DataFrame, keys: list[str], values: list[str], state: DataFrame | None = None) -> DataFrame:
+    """Apply every good batch in (load time, id_file) order to ``state``
+    (empty when None): keyed rows end with their last non-NULL value per
+    column, rows with a NULL key part are inserted once per good batch and
+    repeat."""
+    good = status.filter("good").select("id_file")
+    applied = groups.join(good, "id_file", "left_semi")
+    order = F.struct(F.lit(1).alias("src"), F.col("ts").alias("timestamp_inserted"), F.col("id_file"))
+    keyed = applied.filter(F.col("kind") == 1).select(*keys, *[F.col("v_" + v).alias(v) for v in values], order.alias("_o"))
+    loose = applied.filter(F.col("kind") == 2).select(
+        *keys, *[F.col("g_" + v).alias(v) for v in values], F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy")
+    ).drop("_copy")
+    if state is not None:
+        first = F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("timestamp_inserted"), F.lit(None).cast("string").alias("id_file"))
+        full = _all_not_null(keys)
+        keyed = state.filter(full).select(*keys, *values, first.alias("_o")).unionByName(keyed)
+        loose = state.filter(~full).select(*keys, *values).unionByName(loose)
+    final = keyed.groupBy(*keys).agg(*[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col("_o"))).alias(v) for v in values])
+    return final.unionByName(loose)
+
+
+def league_groups(lake: DataFrame, materialise: bool = True) -> DataFrame:
+    """``batch_groups`` of the LEAGUE documents.
+
+    Validation and replay read the groups several times with different
+    columns, so Spark would parse the lake once per reader.  With
+    ``materialise`` the groups - far smaller than the documents - are written
+    once with a reliable checkpoint (to ``spark.checkpoint.dir``), which also
+    cuts the lineage so a lost executor never re-parses the lake.
+    """
+    docs = with_league_status(parsed_league(lake))
+    groups = batch_groups(docs, MATCH_KEY, SCORES, F.col("season").isNull())
+    return _materialised(groups) if materialise else groups
+
+
+def terms_groups(lake: DataFrame, materialise: bool = True) -> DataFrame:
+    docs = with_terms_status(parsed_terms(lake))
+    groups = batch_groups(docs, TERMS_KEY, TERMS_VALUES, F.lit(False))
+    return _materialised(groups) if materialise else groups
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    from touchline.session import shared_root
+
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def replay_league(lake: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """The match table after applying every LEAGUE batch of ``lake``."""
+    groups = league_groups(lake)
+    return replay_groups(groups, status_from_groups(groups), MATCH_KEY, SCORES, state)
+
+
+def replay_terms(lake: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """The terms table after applying every INVEST batch of ``lake``."""
+    groups = terms_groups(lake)
+    return replay_groups(groups, status_from_groups(groups), TERMS_KEY, TERMS_VALUES, state)

@@ -19,13 +19,13 @@ def shared_root(spark: SparkSession) -> str:
     such setting (a laptop or a test) is a private folder created and
     registered, so that later calls in the same session reuse it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="touchline-")
         spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

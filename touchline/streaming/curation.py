@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql import functions as F
+
 from touchline.operators import merge as mg
 from touchline.operators import standings as st
 from touchline.plans.store import TableStore
@@ -22,15 +24,15 @@ def apply_lake_batches(store: TableStore, batch: DataFrame, with_standings: bool
     """New versions of the curated tables after applying the lake batches in
     ``batch`` (lazy; nothing is written here)."""
     out: dict[str, DataFrame] = {}
-    status = mg.league_batch_status(batch)
-    matches = store.read("league_matches")
-    new_matches = mg.replay(mg.league_rows(batch), status, MATCH_KEY, SCORES, state=matches)
+    groups = mg.league_groups(batch)
+    status = mg.status_from_groups(groups)
+    new_matches = mg.replay_groups(groups, status, MATCH_KEY, SCORES, state=store.read("league_matches"))
     out["league_matches"] = new_matches
-    t_status = mg.terms_batch_status(batch)
-    out["sponsor_terms"] = mg.replay(mg.terms_rows(batch), t_status, mg.TERMS_KEY, mg.TERMS_VALUES, state=store.read("sponsor_terms"))
+    out["sponsor_terms"] = mg.replay_terms(batch, state=store.read("sponsor_terms"))
     if with_standings:
         good = status.filter("good").select("id_file")
-        touched = mg.league_rows(batch).join(good, "id_file", "left_semi").select("season").distinct()
+        applied = groups.join(good, "id_file", "left_semi").filter(F.col("kind") != 0)
+        touched = applied.select("season").distinct()
         kept = store.read("standings").join(touched, "season", "left_anti")
         fresh = st.standings(new_matches.join(touched, "season", "left_semi"))
         out["standings"] = kept.unionByName(fresh)
