@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.documents import object_keys, read_fields
-from touchline.operators.lake import parsed_league, parsed_terms, with_league_status, with_terms_status
+from touchline.operators.lake import classified, parsed_league, parsed_terms, with_league_status, with_terms_status
 from touchline.schemas import INVEST, LEAGUE, MATCH_KEY, SCORES
 
 
@@ -29,16 +29,7 @@ def lake_batch_inventory(lake: DataFrame) -> DataFrame:
     Distinct documents are counted on a SHA-256 digest of the text, so the
     shuffle carries 32 bytes per document instead of the document.
     """
-    league = with_league_status(parsed_league(lake)).select(
-        "id_file", "model", "timestamp_inserted", "document", "season", (~F.col("ok")).alias("rejected")
-    )
-    terms = with_terms_status(parsed_terms(lake)).select(
-        "id_file", "model", "timestamp_inserted", "document", F.lit(None).cast("string").alias("season"), (~F.col("ok")).alias("rejected")
-    )
-    other = lake.filter(F.col("model").isNull() | ~F.col("model").isin(LEAGUE, INVEST)).select(
-        "id_file", "model", "timestamp_inserted", "document", F.lit(None).cast("string").alias("season"), F.lit(False).alias("rejected")
-    )
-    rows = league.unionByName(terms).unionByName(other)
+    rows = classified(lake).withColumn("rejected", F.coalesce(F.size("fields") > 0, F.lit(False)))
     agg = rows.groupBy("id_file", "model").agg(
         F.max("timestamp_inserted").alias("timestamp_inserted"),
         F.count(F.lit(1)).alias("n_docs"),

@@ -211,10 +211,42 @@ def parse_terms(lake: DataFrame) -> DataFrame:
     return keep_ok(parsed_terms(lake), ["id_file", "team", "profit", "investment"], _terms_ok())
 
 
+def classified(lake: DataFrame) -> DataFrame:
+    """Every lake row once, with the LEAGUE season and the failing keys of
+    LEAGUE and INVEST documents (empty for documents that parse, NULL for
+    other models) - one scan and one JSON parse for both models."""
+    keys = LEAGUE_KEYS + [k for k in INVEST_KEYS if k not in LEAGUE_KEYS]
+    f = read_fields(F.col("document"), keys)
+    docs = lake.select("id_file", "document", "timestamp_inserted", "model", f.alias("f"), is_object(F.col("document")).alias("is_object"))
+    date_text = C.date_part(F.col("f.Date"))
+    flagged = docs.select(
+        "id_file",
+        "document",
+        "timestamp_inserted",
+        "model",
+        "is_object",
+        F.col("f.season").alias("season"),
+        F.col("f.season").isNull().alias("bad_season"),
+        (date_text.isNotNull() & C.read_date_text(date_text).isNull()).alias("bad_date"),
+        C.score_fails(F.col("f.HT")).alias("bad_ht"),
+        C.score_fails(F.col("f.FT")).alias("bad_ft"),
+        C.money_fails(F.col("f.`Investment required`")).alias("bad_investment"),
+        C.money_fails(F.col("f.`Profit per goal`")).alias("bad_profit"),
+    )
+    is_league = F.col("model") == F.lit(LEAGUE)
+    is_invest = F.col("model") == F.lit(INVEST)
+    return flagged.select(
+        "id_file",
+        "document",
+        "timestamp_inserted",
+        "model",
+        F.when(is_league, F.col("season")).alias("season"),
+        F.when(is_league, league_failures()).when(is_invest, terms_failures()).alias("fields"),
+    )
+
+
 def parse_rejects(lake: DataFrame) -> DataFrame:
     """Documents of both models that fail to parse, naming every failing key
     (or ``document`` when the text is no JSON object)."""
-    out = ["id_file", "model", "document"]
-    league = keep_ok(parsed_league(lake), out + [league_failures().alias("fields")], ~_league_ok())
-    terms = keep_ok(parsed_terms(lake), out + [terms_failures().alias("fields")], ~_terms_ok())
-    return league.unionByName(terms)
+    rejected = F.coalesce(F.size("fields") > 0, F.lit(False))
+    return keep_ok(classified(lake), ["id_file", "model", "document", "fields"], rejected)
