@@ -176,3 +176,10 @@ def test_rank_streaks_gaps_and_islands(spark, k):
     df = spark.createDataFrame(rows, "rn long, team string, season string, season_rank long, total_score long, investment decimal(18,2), profit decimal(18,2), total_profit decimal(38,2), net_profit decimal(38,2)")
     got = sorted(tuple(r) for r in inv.rank_streaks(df, k).collect())
     assert got == [("A", "2001-02", "2002-03", 2, 5.0), ("A", "2004-05", "2004-05", 1, 1.0)]
+
+
+def test_expand_counts_spreads_large_groups_exactly(spark):
+    groups = spark.createDataFrame([("x", 5), ("y", 1), ("z", 4)], "k string, n long")
+    out = mg.expand_counts(groups, chunk=2)
+    got = sorted(r["k"] for r in out.collect())
+    assert got == ["x"] * 5 + ["y"] + ["z"] * 4

@@ -120,6 +120,18 @@ def upsert(
     else:
         passive = None
         active = target
+    if not null_safe:
+        # A key with a NULL part never equals another key, so such rows skip
+        # the join: stored ones stay as they are, parsed ones are inserted.
+        # This also keeps rows sharing NULL key parts from crowding one task.
+        full = _all_not_null(keys)
+        kept = active.filter(~full).select(*cols, F.lit(False).alias("_matched"), F.lit(False).alias("_inserted"), F.lit(None).cast("long").alias("_uid"))
+        added = u.filter(~full).select(*cols, F.lit(False).alias("_matched"), F.lit(True).alias("_inserted"), "_uid")
+        passive = kept.unionByName(added) if passive is None else passive.select(
+            *cols, F.lit(False).alias("_matched"), F.lit(False).alias("_inserted"), F.lit(None).cast("long").alias("_uid")
+        ).unionByName(kept).unionByName(added)
+        active = active.filter(full)
+        u = u.filter(full)
     t = active.select(*cols).withColumn("_t", F.lit(True))
     uu = u.select(*[F.col(c).alias("u_" + c) for c in cols], "_uid").withColumn("_u", F.lit(True))
     cond = F.lit(True)
@@ -135,8 +147,9 @@ def upsert(
         F.col("_uid"),
     )
     if passive is not None:
-        rest = passive.select(*cols, F.lit(False).alias("_matched"), F.lit(False).alias("_inserted"), F.lit(None).cast("long").alias("_uid"))
-        out = out.unionByName(rest)
+        if "_matched" not in passive.columns:
+            passive = passive.select(*cols, F.lit(False).alias("_matched"), F.lit(False).alias("_inserted"), F.lit(None).cast("long").alias("_uid"))
+        out = out.unionByName(passive)
     return out
 
 
@@ -214,6 +227,21 @@ def status_from_groups(groups: DataFrame) -> DataFrame:
     return per.withColumn("good", good)
 
 
+COPIES_PER_TASK = 100_000
+
+
+def expand_counts(groups: DataFrame, count: str = "n", chunk: int = COPIES_PER_TASK) -> DataFrame:
+    """One row per counted copy.  A group with many copies is first cut into
+    chunks of at most ``chunk`` copies that are spread over tasks, so no task
+    has to emit a hot group alone."""
+    cols = [c for c in groups.columns if c != count]
+    n = F.col(count)
+    parts = groups.select(*cols, n, F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))).alias("_part"))
+    spread = parts.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_part")))
+    copies = F.least(F.lit(chunk), n - F.col("_part") * chunk).cast("int")
+    return spread.select(*cols, F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
+
+
 def replay_groups(groups: DataFrame, status: DataFrame, keys: list[str], values: list[str], state: DataFrame | None = None) -> DataFrame:
     """Apply every good batch in (load time, id_file) order to ``state``
     (empty when None): keyed rows end with their last non-NULL value per
@@ -223,9 +251,7 @@ def replay_groups(groups: DataFrame, status: DataFrame, keys: list[str], values:
     applied = groups.join(good, "id_file", "left_semi")
     order = F.struct(F.lit(1).alias("src"), F.col("ts").alias("timestamp_inserted"), F.col("id_file"))
     keyed = applied.filter(F.col("kind") == 1).select(*keys, *[F.col("v_" + v).alias(v) for v in values], order.alias("_o"))
-    loose = applied.filter(F.col("kind") == 2).select(
-        *keys, *[F.col("g_" + v).alias(v) for v in values], F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int"))).alias("_copy")
-    ).drop("_copy")
+    loose = expand_counts(applied.filter(F.col("kind") == 2).select(*keys, *[F.col("g_" + v).alias(v) for v in values], "n"))
     if state is not None:
         first = F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("timestamp_inserted"), F.lit(None).cast("string").alias("id_file"))
         full = _all_not_null(keys)
