@@ -29,15 +29,29 @@ def lake_batch_inventory(lake: DataFrame) -> DataFrame:
     Distinct documents are counted on a SHA-256 digest of the text, so the
     shuffle carries 32 bytes per document instead of the document.
     """
-    rows = classified(lake).withColumn("rejected", F.coalesce(F.size("fields") > 0, F.lit(False)))
-    agg = rows.groupBy("id_file", "model").agg(
-        F.max("timestamp_inserted").alias("timestamp_inserted"),
-        F.count(F.lit(1)).alias("n_docs"),
-        F.count_distinct(F.sha2(F.col("document"), 256)).alias("n_distinct_docs"),
+    rows = classified(lake).select(
+        "id_file",
+        "model",
+        "timestamp_inserted",
+        "season",
+        F.unhex(F.sha2(F.col("document"), 256)).alias("digest"),
+        F.coalesce(F.size("fields") > 0, F.lit(False)).alias("rejected"),
+    )
+    # Equal texts have equal seasons and reject status, so one group per
+    # (batch, text) carries everything; the second level is per batch.
+    per_text = rows.groupBy("id_file", "model", "digest").agg(
+        F.max("timestamp_inserted").alias("ts"),
+        F.count(F.lit(1)).alias("n"),
+        F.max("season").alias("season"),
+        F.max("rejected").alias("rejected"),
+    )
+    return per_text.groupBy("id_file", "model").agg(
+        F.max("ts").alias("timestamp_inserted"),
+        F.sum("n").alias("n_docs"),
+        F.count(F.lit(1)).alias("n_distinct_docs"),
         F.array_sort(F.collect_set("season")).alias("seasons"),
-        F.count_if("rejected").alias("n_rejects"),
+        F.coalesce(F.sum(F.when(F.col("rejected"), F.col("n"))), F.lit(0)).alias("n_rejects"),
     )
-    return agg
 
 
 def lake_field_profile(lake: DataFrame) -> DataFrame:

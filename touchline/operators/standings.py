@@ -232,3 +232,24 @@ __all__ = [
     "standings_anomalies",
     "STANDINGS_COLUMNS",
 ]
+
+
+def goal_difference_table(positions: DataFrame) -> DataFrame:
+    """Positions under the usual tie-break - points, then goal difference,
+    then goals scored (NULL last), then name - next to the points-and-name
+    positions the picks use, flagging teams whose position moves."""
+    gd = F.col("goals_favor") - F.col("goals_against")
+    w = Window.partitionBy("season").orderBy(
+        F.desc("total_points"), F.desc_nulls_last("goal_difference"), F.desc_nulls_last("goals_favor"), F.asc("team")
+    )
+    out = positions.withColumn("goal_difference", gd).withColumn("position", F.row_number().over(w).cast("long"))
+    return out.select(
+        "season",
+        "team",
+        "total_points",
+        F.col("goal_difference").cast("int").alias("goal_difference"),
+        "goals_favor",
+        "position",
+        F.col("season_rank").alias("name_position"),
+        (F.col("position") != F.col("season_rank")).alias("moved"),
+    )

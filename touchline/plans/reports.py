@@ -250,3 +250,14 @@ def forecast_season_goals(spark: SparkSession, folder: str) -> DataFrame:
     predicted = fc.forecast_goals(matches, FORECAST_SEASON)
     targets = fc.forecast_targets(matches, FORECAST_SEASON, FORECAST_PREVIOUS)
     return predicted.join(targets, "team", "left_semi")
+
+
+VALUE_SEASON = "2023-24"
+
+
+def goal_difference_table(spark: SparkSession, folder: str) -> DataFrame:
+    return st.goal_difference_table(league_positions(spark, folder))
+
+
+def sponsor_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return fc.sponsor_value_forecast(_matches(spark, folder), _terms(spark, folder), VALUE_SEASON)
