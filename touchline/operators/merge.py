@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.lake import keep_ok, parsed_league, parsed_terms, with_league_status, with_terms_status
-from touchline.schemas import MATCH_KEY, SCORES
+from touchline.schemas import INVEST, LEAGUE, MATCH_KEY, SCORES
 
 TERMS_KEY = ["team"]
 TERMS_VALUES = ["profit", "investment"]
@@ -65,21 +65,39 @@ def _batch_status(docs: DataFrame, key: Column, extra_bad: Column) -> DataFrame:
     return per.withColumn("good", good)
 
 
+def league_status_of(docs: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Batch validity from parsed LEAGUE documents (with ``ok``)."""
+    usable = F.col("ok") if null_safe else (F.col("ok") & _all_not_null(MATCH_KEY))
+    key = F.when(usable, F.struct(*[F.col(c) for c in MATCH_KEY]))
+    return _batch_status(docs, key, F.col("season").isNull())
+
+
+def terms_status_of(docs: DataFrame) -> DataFrame:
+    key = F.when(F.col("ok") & F.col("team").isNotNull(), F.col("team"))
+    return _batch_status(docs, key, F.lit(False))
+
+
 def league_batch_status(lake: DataFrame, null_safe: bool = False) -> DataFrame:
     """Validity of every LEAGUE batch: bad when a document fails to parse,
     has a NULL season, or shares a fully non-NULL key with another parsed
     document of the batch (with ``null_safe``, keys with NULL parts compare
     equal too)."""
-    docs = with_league_status(parsed_league(lake))
-    usable = F.col("ok") if null_safe else (F.col("ok") & _all_not_null(MATCH_KEY))
-    key = F.when(usable, F.struct(*[F.col(c) for c in MATCH_KEY]))
-    return _batch_status(docs, key, F.col("season").isNull())
+    return league_status_of(with_league_status(parsed_league(lake)), null_safe)
 
 
 def terms_batch_status(lake: DataFrame) -> DataFrame:
-    docs = with_terms_status(parsed_terms(lake))
-    key = F.when(F.col("ok") & F.col("team").isNotNull(), F.col("team"))
-    return _batch_status(docs, key, F.lit(False))
+    return terms_status_of(with_terms_status(parsed_terms(lake)))
+
+
+def parsed_batch(lake: DataFrame, model: str) -> DataFrame:
+    """Parsed documents of ``lake`` (one batch) with their ``ok`` flag,
+    written once with a reliable checkpoint so validation and the merge read
+    the parse instead of repeating it."""
+    if model == LEAGUE:
+        docs = with_league_status(parsed_league(lake)).select("id_file", "timestamp_inserted", "ok", *MATCH_KEY, *SCORES)
+    else:
+        docs = with_terms_status(parsed_terms(lake)).select("id_file", "timestamp_inserted", "ok", *TERMS_KEY, *TERMS_VALUES)
+    return _materialised(docs)
 
 
 def league_rows(lake: DataFrame) -> DataFrame:

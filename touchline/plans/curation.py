@@ -43,12 +43,14 @@ def _plan_model(lake: DataFrame, target: DataFrame, model: str, null_safe: bool)
         return {"model": model, "id_file": None, "good": None, "merged": None}
     id_file = newest[0]["id_file"]
     batch = lake.filter((F.col("model") == F.lit(model)) & (F.col("id_file") == F.lit(id_file)))
+    docs = mg.parsed_batch(batch, model)
     if model == LEAGUE:
-        status, rows = league_status(batch, null_safe), mg.league_rows(batch)
+        status = mg.league_status_of(docs, null_safe)
         keys, values, scope = MATCH_KEY, SCORES, "season"
     else:
-        status, rows = mg.terms_batch_status(batch), mg.terms_rows(batch)
+        status = mg.terms_status_of(docs)
         keys, values, scope = mg.TERMS_KEY, mg.TERMS_VALUES, None
+    rows = docs.filter("ok").select("id_file", "timestamp_inserted", *keys, *values)
     checked = status.collect()
     good = bool(checked) and bool(checked[0]["good"])
     merged = mg.upsert(target, rows, keys, values, null_safe=null_safe, scope=scope) if good else None
