@@ -7,6 +7,8 @@ written; only its counts reach the driver.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from touchline.schemas import INVEST, LEAGUE, MATCH_KEY, SCORES
 from touchline.session import fresh_folder
 from touchline.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 TARGETS = {LEAGUE: "league_matches", INVEST: "sponsor_terms"}
 REPORT_SCHEMA = "model string, id_file string, outcome string, rows_updated bigint, rows_inserted bigint"
 
@@ -53,6 +57,12 @@ def _plan_model(lake: DataFrame, target: DataFrame, model: str, null_safe: bool)
     rows = docs.filter("ok").select("id_file", "timestamp_inserted", *keys, *values)
     checked = status.collect()
     good = bool(checked) and bool(checked[0]["good"])
+    if checked and not good:
+        c = checked[0]
+        log.warning(
+            "%s batch %s rejected: %d unparseable documents, %d NULL seasons, %d repeated keys",
+            model, id_file, c["n_rejects"], c["null_seasons"], c["dup_keys"],
+        )
     merged = mg.upsert(target, rows, keys, values, null_safe=null_safe, scope=scope) if good else None
     return {"model": model, "id_file": id_file, "good": good, "merged": merged}
 
@@ -68,6 +78,8 @@ def process_lake(store: TableStore, models: tuple[str, ...] = (LEAGUE, INVEST),
     lake = store.read("lake_docs")
     plans = [_plan_model(lake, store.read(TARGETS[m]), m, null_safe) for m in models]
     failed = any(p["good"] is False for p in plans)
+    if failed:
+        log.warning("curation failed; neither curated table was changed")
     tallies: dict[str, tuple[int, int]] = {}
     if not failed:
         replaced = {TARGETS[p["model"]]: p["merged"] for p in plans if p["merged"] is not None}
