@@ -183,3 +183,19 @@ def test_expand_counts_spreads_large_groups_exactly(spark):
     out = mg.expand_counts(groups, chunk=2)
     got = sorted(r["k"] for r in out.collect())
     assert got == ["x"] * 5 + ["y"] + ["z"] * 4
+
+
+def test_duplicate_landings_compare_exact_multisets(spark):
+    from touchline.operators import audit as au
+
+    t = dt.datetime(2024, 1, 1)
+    day = dt.timedelta(days=1)
+    rows = [
+        ("a", "x", t, "LEAGUE"), ("a", "y", t, "LEAGUE"),
+        ("b", "y", t + day, "LEAGUE"), ("b", "x", t + day, "LEAGUE"),
+        ("c", "x", t + 2 * day, "LEAGUE"), ("c", "x", t + 2 * day, "LEAGUE"),
+        ("d", "x", t + 3 * day, "INVEST"), ("d", "y", t + 3 * day, "INVEST"),
+        ("e", "y", t + 4 * day, None), ("e", "x", t + 4 * day, None),
+    ]
+    got = [tuple(r) for r in au.duplicate_landings(spark.createDataFrame(rows, LAKE)).collect()]
+    assert got == [("b", "LEAGUE", t + day, "a", 2)]

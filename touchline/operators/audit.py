@@ -73,13 +73,15 @@ def lake_field_profile(lake: DataFrame) -> DataFrame:
 
 
 def duplicate_landings(lake: DataFrame) -> DataFrame:
-    """Batches whose documents, as a multiset of texts, equal an earlier
-    batch of the same model.
-
-    Each batch is summarised by its size and two order-independent sums of
-    independent 64-bit document hashes (a multiset fingerprint), so batches
-    are compared without shuffling their documents.  Batches are ordered by
-    (greatest load time, id_file); the earliest of each group is the original.
+    """Batches whose documents, as a multiset of exact texts, equal an
+    earlier batch of the same model.
+
+    Each batch is first summarised by its size and two order-independent sums
+    of independent 64-bit document hashes, which groups candidate copies
+    without shuffling documents.  Batches are ordered by (greatest load time,
+    id_file) and the earliest of a group is the original.  Every candidate is
+    then confirmed on the texts themselves: per (copy, text) its count must
+    equal the original's.  Only candidate batches take part in that check.
     """
     docs = lake.filter(F.col("model").isNotNull())
     h1 = F.xxhash64(F.lit("a"), F.col("document")).cast("decimal(38,0)")
@@ -92,10 +94,18 @@ def duplicate_landings(lake: DataFrame) -> DataFrame:
     )
     order = F.struct("timestamp_inserted", "id_file")
     firsts = batches.groupBy("model", "n_docs", "h1", "h2").agg(F.min_by("id_file", order).alias("first_id_file"))
-    joined = batches.join(firsts, ["model", "n_docs", "h1", "h2"])
-    return joined.filter(F.col("id_file") != F.col("first_id_file")).select(
-        "id_file", "model", "timestamp_inserted", "first_id_file", "n_docs"
+    candidates = batches.join(firsts, ["model", "n_docs", "h1", "h2"]).filter(F.col("id_file") != F.col("first_id_file"))
+    pairs = candidates.select("model", "id_file", "first_id_file")
+    involved = pairs.select("model", "id_file").unionByName(pairs.select("model", F.col("first_id_file").alias("id_file"))).distinct()
+    counts = docs.join(involved, ["model", "id_file"], "left_semi").groupBy("model", "id_file", "document").agg(F.count(F.lit(1)).alias("n"))
+    copy_side = counts.join(pairs, ["model", "id_file"])
+    original_side = counts.select("model", F.col("id_file").alias("first_id_file"), "document", F.col("n").alias("n_first")).join(
+        pairs, ["model", "first_id_file"]
     )
+    compared = copy_side.join(original_side, ["model", "id_file", "first_id_file", "document"], "full")
+    differs = compared.filter(~F.col("n").eqNullSafe(F.col("n_first"))).select("model", "id_file").distinct()
+    confirmed = candidates.join(differs, ["model", "id_file"], "left_anti")
+    return confirmed.select("id_file", "model", "timestamp_inserted", "first_id_file", "n_docs")
 
 
 def unclassified_docs(lake: DataFrame) -> DataFrame:
