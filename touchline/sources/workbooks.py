@@ -161,12 +161,48 @@ def _emit(file_name: str, buf: dict) -> pa.RecordBatch:
     )
 
 
+def _open(path: str) -> bytes:
+    """The bytes of one file, read inside the task through Arrow's file
+    systems (local, HDFS, S3 or GCS URIs)."""
+    from urllib.parse import quote, urlsplit
+
+    from pyarrow import fs
+
+    if path.startswith("file:"):
+        local = path[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        filesystem, inner = fs.LocalFileSystem(), local
+    else:
+        # Listed paths are not percent-encoded; Arrow needs a valid URI.
+        parts = urlsplit(path)
+        filesystem, inner = fs.FileSystem.from_uri(f"{parts.scheme}://{parts.netloc}{quote(parts.path)}")
+    with filesystem.open_input_stream(inner) as f:
+        return f.read()
+
+
+def _scan_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        contents = [_open(p) for p in paths]
+        yield from _scan([pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(contents, pa.binary())], names=["path", "content"])])
+
+
 def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
     """Every data row of every sheet of every workbook in ``folder``:
     file_name, sheet_name, row_num (1-based after the header) and the cells
-    by header name."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
-    return files.select("path", "content").mapInArrow(_scan, SCAN_SCHEMA)
+    by header name.
+
+    The scan reads only the file listing (the content column is pruned); the
+    listing is range-partitioned on the path into one partition per file, and each task opens and decodes its own workbook, so
+    workbooks are decoded in parallel, one file per task, without shipping
+    their bytes through a shuffle.
+    """
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
+    paths = listing.select("path")
+    n_files = paths.count()
+    per_file = paths.repartitionByRange(max(n_files, 1), "path")
+    return per_file.mapInArrow(_scan_paths, SCAN_SCHEMA)
 
 
 def workbook_rows(scanned: DataFrame) -> DataFrame:
