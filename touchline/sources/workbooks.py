@@ -199,9 +199,14 @@ def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> Da
     their bytes through a shuffle.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(folder)
-    paths = listing.select("path")
+    return scan_listed(listing.select("path"))
+
+
+def scan_listed(paths: DataFrame) -> DataFrame:
+    """Decode the workbooks named in ``paths`` (a ``path`` column), one file
+    per task."""
     n_files = paths.count()
-    per_file = paths.repartitionByRange(max(n_files, 1), "path")
+    per_file = paths.select("path").repartitionByRange(max(n_files, 1), "path")
     return per_file.mapInArrow(_scan_paths, SCAN_SCHEMA)
 
 

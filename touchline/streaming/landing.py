@@ -66,8 +66,9 @@ def land_workbook_stream(
     def apply(batch: DataFrame, epoch: int) -> None:
         if epoch <= store.applied_epoch(name):
             return
-        stamps = file_batches(batch.select("path", "modificationTime"), _now())
-        rows = workbooks.workbook_rows(batch.select("path", "content").mapInArrow(workbooks._scan, workbooks.SCAN_SCHEMA))
+        listed = batch.select("path", "modificationTime")
+        stamps = file_batches(listed, _now())
+        rows = workbooks.workbook_rows(workbooks.scan_listed(listed))
         rows = rows.join(stamps, "file_name")
         docs = lk.league_documents(rows, F.col("id_file"), F.col("timestamp_inserted"))
         store.commit({}, appended={"lake_docs": docs}, note=store.epoch_note(name, epoch))
