@@ -10,7 +10,7 @@ Two formulations are provided:
 * ``upsert`` merges one batch into a stored table with a full outer join on
   the key, restricted to the seasons the batch touches, so untouched seasons
   are copied without a shuffle.
-* ``replay`` applies any number of batches, in load order, in one
+* ``replay_groups`` applies any number of batches, in load order, in one
   aggregation: because each good batch holds a key at most once and an
   update keeps old values where the new one is NULL, the value a key ends
   with is its last non-NULL value in load order.  Rows with a NULL key part
@@ -182,28 +182,6 @@ def merge_counts(merged: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ many batches
 
 
-def replay(rows: DataFrame, status: DataFrame, keys: list[str], values: list[str], state: DataFrame | None = None) -> DataFrame:
-    """Apply every good batch of ``rows`` in (load time, id_file) order to
-    ``state`` (empty when None), in one aggregation.
-
-    ``state`` must hold each fully non-NULL key at most once, which replaying
-    from an empty table guarantees.
-    """
-    good = status.filter("good").select("id_file")
-    applied = rows.join(good, "id_file", "left_semi")
-    order = F.struct(F.lit(1).alias("src"), F.col("timestamp_inserted"), F.col("id_file"))
-    batch_rows = applied.select(*keys, *values, order.alias("_o"))
-    if state is not None:
-        first = F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("timestamp_inserted"), F.lit(None).cast("string").alias("id_file"))
-        batch_rows = state.select(*keys, *values, first.alias("_o")).unionByName(batch_rows)
-    full = _all_not_null(keys)
-    keyed = batch_rows.filter(full).groupBy(*keys).agg(
-        *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col("_o"))).alias(v) for v in values]
-    )
-    loose = batch_rows.filter(~full).select(*keys, *values)
-    return keyed.unionByName(loose)
-
-
 # ------------------------------------------------------------ one pass
 
 

@@ -35,10 +35,6 @@ def open_store(spark: SparkSession, folder: str, root: str | None = None) -> Tab
     return store
 
 
-def league_status(batch: DataFrame, null_safe: bool = False) -> DataFrame:
-    return mg.league_batch_status(batch, null_safe)
-
-
 def _plan_model(lake: DataFrame, target: DataFrame, model: str, null_safe: bool) -> dict:
     """Find and validate the model's newest batch and build its merge
     lazily; nothing is written here."""
