@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,3 +61,14 @@ def bounded_sample(docs: DataFrame, rows: int) -> DataFrame:
         return docs
     share = int(rows / total * (1 << 30))
     return docs.filter(F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1 << 30)) < share)
+
+
+def keep_rows(docs: DataFrame, wanted: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    """The rows of `docs`, all columns unchanged, for which `wanted` says True."""
+
+    def keep(batches):
+        for b in batches:
+            if b.num_rows:
+                yield b.filter(pa.array(wanted(b), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

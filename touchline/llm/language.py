@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import chunks, id_remainder, read_table, texts_as_bytes
+from touchline.llm.common import chunks, id_remainder, keep_rows, read_table, texts_as_bytes
 
 DEPTH = 3
 SYMBOLS = 48
@@ -130,7 +130,7 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Co
     share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, rows_per_language / n))) for k, n in sizes.items()])
     sample = rows.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share * (1 << 30)).select("text", "lang")
 
-    bytes_seen = sample.select("text", "lang").mapInArrow(_histogram, "lang string, code int, n long")
+    bytes_seen = sample.mapInArrow(_histogram, "lang string, code int, n long")
     common = bytes_seen.groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(SYMBOLS - 1).collect()
     alphabet = np.zeros(256, dtype=np.uint8)  # symbol 0 stands for all rare bytes
     for k, r in enumerate(sorted(common, key=lambda r: r["code"]), start=1):
@@ -157,30 +157,40 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Co
     return ContextTrees(alphabet, languages, [by[k]["code"].to_numpy() for k in languages], [by[k]["n"].to_numpy() for k in languages])
 
 
+def _predict(model: ContextTrees, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the best language (one past the last for none) and its score."""
+    best = np.full(len(texts), len(model.languages))
+    score = np.zeros(len(texts))
+    for lo, hi in chunks(texts):
+        if not model.languages:
+            break
+        bits = model.bits(texts[lo:hi])
+        weight = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
+        worded = np.array([_LETTER.search(t.decode("utf-8", "replace")) is not None for t in texts[lo:hi]])
+        best[lo:hi] = np.where(worded, bits.argmin(axis=1), len(model.languages))
+        score[lo:hi] = np.where(worded, 1 / weight.sum(axis=1), 0)
+    return best, score
+
+
 def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
     """doc_id, lang_pred and score of every document."""
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def predict(batches):
-        model = shared.value
-        names = np.array([*model.languages, UNDETERMINED], dtype=object)
+        names = np.array([*shared.value.languages, UNDETERMINED], dtype=object)
         for b in batches:
-            texts = texts_as_bytes(b.column("text"))
-            best = np.full(len(texts), len(names) - 1)
-            score = np.zeros(len(texts))
-            for lo, hi in chunks(texts):
-                if not model.languages:
-                    break
-                bits = model.bits(texts[lo:hi])
-                weight = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
-                worded = np.array([_LETTER.search(t.decode("utf-8", "replace")) is not None for t in texts[lo:hi]])
-                best[lo:hi] = np.where(worded, bits.argmin(axis=1), len(names) - 1)
-                score[lo:hi] = np.where(worded, 1 / weight.sum(axis=1), 0)
+            best, score = _predict(shared.value, texts_as_bytes(b.column("text")))
             yield pa.RecordBatch.from_arrays([b.column("doc_id").cast(pa.int64()), pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, trees: ContextTrees) -> DataFrame:
+    """The documents, whole rows, whose text is in some language."""
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+    return keep_rows(docs, lambda b: _predict(shared.value, texts_as_bytes(b.column("text")))[0] < len(shared.value.languages))
+
+
 def _held_out(docs: DataFrame):
     return F.coalesce(id_remainder(docs["doc_id"], 4) == 2, F.lit(False))
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import chunks, id_remainder, materialise, read_table, texts_as_bytes
+from touchline.llm.common import chunks, id_remainder, keep_rows, materialise, read_table, texts_as_bytes
 
 THRESHOLD = 0.3
 POOLED = 0.1
@@ -151,6 +151,17 @@ def score(stats: DataFrame, model: Discriminant) -> DataFrame:
     return stats.select("doc_id", "stats").mapInArrow(apply, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, model: Discriminant, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents, whole rows, that score at least `threshold`."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def good(batch: pa.RecordBatch) -> np.ndarray:
+        texts = texts_as_bytes(batch.column("text"))
+        return np.concatenate([shared.value.score(statistics(texts[lo:hi])) for lo, hi in chunks(texts)]) >= threshold
+
+    return keep_rows(docs, good)
+
+
 def _held_out(table: DataFrame):
     return F.coalesce(id_remainder(table["doc_id"], 5) == 0, F.lit(False))
 

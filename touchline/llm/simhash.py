@@ -181,10 +181,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     member = components(near_links(prints.select("fingerprint"), max_bits))
     rooted = prints.join(member.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    # `marked` is read anew so that both sides of the join stay plain scans
     return marked.join(rooted.join(names, "root").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The documents, whole rows, without near duplicates: the smallest doc_id of
+    each group stays.  Documents with NULL ids stay, as nothing tells them apart."""
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    surplus = groups.filter("doc_id != component_id").select("doc_id").distinct()
+    single = docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    repeated = materialise(groups.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return single
+    # rows that repeat an id are one document
+    once = single.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    return single.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint, in hexadecimal, and near-duplicate group of every document."""
     found = near_duplicates(read_table(spark, folder, "documents"))

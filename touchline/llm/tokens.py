@@ -13,7 +13,7 @@ import os
 
 import numpy as np
 
-WORDS_KEPT = 300_000
+WORDS_KEPT = 600_000
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 
@@ -39,19 +39,28 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes | None] = {}
+        pieces = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.spaced = np.zeros(max(pieces.values()) + 1, dtype=bool)
+        self.spaced[[i for piece, i in pieces.items() if piece[0] == "\u0120"]] = True  # this vocabulary's sign for a space
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words in one text; each starts at the token that holds its space."""
+        if words:
+            ids = self._encode([" " + " ".join(words)])[0]
+            starts = np.flatnonzero(self.spaced[np.frombuffer(ids, dtype="<u4")]) * 4
+            self.known.update(zip(words, (ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])), strict=True))
+
     def ids(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
         new = set().union(*(w[1:] for w in split)).difference(self.known)
         if len(self.known) + len(new) > WORDS_KEPT:
             self.known.clear()
             new = set().union(*(w[1:] for w in split))
-        words = [w for w in new if not _loose(w)]
-        self.known.update(zip(words, self._encode([" " + w for w in words])))
+        self._learn([w for w in new if not _loose(w)])
         first = self._encode([w[0] for w in split])
         out = []
         for text, head, w in zip(texts, first, split):
