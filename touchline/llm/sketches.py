@@ -24,16 +24,17 @@ ONE_IN = 8
 LEAST = 16
 PERCENTILES = 64
 ROWS_TOGETHER = 2_000
-_HASHES = 1 << 32
+_HASHES = 1 << 31
+BROADCAST_ROWS = 1_000_000
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, one_in: int = ONE_IN) -> Column:
-    """Sorted array of the retained hashes, unsigned 32-bit numbers, of a text."""
+    """Sorted array of the retained hashes, 31-bit numbers, of a text."""
     words = F.transform(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: F.xxhash64(w))
 
     def shingles(w: Column) -> Column:
         last = F.greatest(F.size(w) - shingle_words, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(shingle_words)]).bitwiseAND(F.lit(_HASHES - 1)))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(shingle_words)]).bitwiseAND(F.lit(_HASHES - 1)).cast("int"))
 
     # transforming a one-element array evaluates what is inside once and names it
     def retained(h: Column) -> Column:
@@ -82,6 +83,8 @@ def with_next(docs: DataFrame) -> DataFrame:
     last = heads.agg(F.min("range")).first()[0]
     above = Window.orderBy("range")  # one short row for each range
     guests = heads.select("doc_id", F.coalesce(F.lead("range").over(above), F.lit(last)).alias("guest_of"))
+    if heads.count() <= BROADCAST_ROWS:  # two numbers a row; beyond it, Spark picks the join
+        guests = F.broadcast(guests)
     placed = numbered.join(guests, "doc_id", "left")
     own, guest = F.struct("range", F.lit(False).alias("guest")), F.struct(F.col("guest_of").alias("range"), F.lit(True).alias("guest"))
     dealt = placed.withColumn("place", F.explode(F.when(F.col("guest_of").isNull(), F.array(own)).otherwise(F.array(own, guest))))
