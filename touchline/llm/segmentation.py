@@ -34,8 +34,8 @@ from touchline.llm.common import chunks, read_table, texts_as_bytes
 from touchline.llm.tokens import PIECES, loaded, tokenizer_file
 
 SAMPLES = 2
-WORDS_KEPT = 150_000
-CHUNK = 500_000
+WORDS_KEPT = 100_000
+CHUNK = 250_000
 SPACE = "▁"
 _BYTE = 0x100000  # code points that stand for bytes of characters outside the vocabulary
 

@@ -31,7 +31,9 @@ ROWS_TOGETHER = 50_000
 def splitters(rows: DataFrame, shards: int, tolerance: float = TOLERANCE) -> list[int]:
     """Keys at which the shards after the first begin.  `rows` has columns
     `key` (not negative) and `size`."""
-    total = rows.agg(F.sum("size")).first()[0] or 0
+    total = rows.agg(F.sum("size")).first()[0]
+    if not total:
+        return []
     cuts = [total * k / shards for k in range(1, shards)]
     # per cut: lowest key of the range it lies in, and the bytes before that range
     ranges = dict.fromkeys(range(len(cuts)), (0, 0))
@@ -55,7 +57,7 @@ def splitters(rows: DataFrame, shards: int, tolerance: float = TOLERANCE) -> lis
                 del ranges[k]
             else:
                 ranges[k] = (c << shift, before)
-    return [found[k] for k in range(len(cuts))] if total else []
+    return [found[k] for k in range(len(cuts))]
 
 
 def shard(rows: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 
 import numpy as np
 
-WORDS_KEPT = 600_000
+WORDS_KEPT = 900_000
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 
