@@ -23,12 +23,13 @@ NULL_TOKENS = [
 ]
 
 # Regular expressions that cut fields out of raw cells.
-#   date: the text after "(<word>) " up to the value's last white space,
-#         e.g. "(Sat) 5 Sep 2020 (W36)" -> "5 Sep 2020".
+#   weekday: a bracketed word, in any script, with white space after it; the
+#         rest of the cell starts with the date.
 #   team: the first run of letters, digits, underscores or white space that is
 #         followed by one white space and a bracketed (possibly empty) number,
 #         e.g. "Union Sur (12)" -> "Union Sur", "Saint-Remy (3)" -> "Remy".
-DATE_PATTERN = r"\(\w+\)\s(.+)\s(\d?)"
+AFTER_WEEKDAY = r"(?Us)\(\w+\)\s(.*)"
+LAST_WORD = r"(?Us)\s\S*$"
 TEAM_PATTERN = r"(?U)([\w\s]+)\s\(\d*\)"
 # Day, English month (three letters or full name) and year.
 DATE_FORMATS = ["d MMM yyyy", "d MMMM yyyy"]
@@ -59,9 +60,10 @@ def trim_spaces(col: Column) -> Column:
 
 
 def date_part(col: Column) -> Column:
-    """The date text cut from a ``Date`` cell, NULL when the cell has no
-    such part."""
-    return F.nullif(F.regexp_extract(col, DATE_PATTERN, 1), F.lit(""))
+    """What a ``Date`` cell holds between its weekday and its last white space
+    ("(Sat) 5 Sep 2020 (W36)" gives "5 Sep 2020"), NULL without both."""
+    rest = F.regexp_extract(col, AFTER_WEEKDAY, 1)
+    return F.nullif(F.when(rest.rlike(LAST_WORD), F.regexp_replace(rest, LAST_WORD, "")), F.lit(""))
 
 
 def read_date_text(text: Column) -> Column:

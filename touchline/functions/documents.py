@@ -25,9 +25,11 @@ def read_fields(document: Column, keys: list[str]) -> Column:
 
 
 def is_object(document: Column) -> Column:
-    """True when the text is a JSON object (``json_object_keys`` is NULL for
-    invalid JSON, arrays and scalars)."""
-    return F.json_object_keys(document).isNotNull()
+    """True when the whole text is one JSON object.  ``json_object_keys`` tells
+    objects from other values but stops at the closing brace and takes single
+    quotes; as the only element of an array the text must be strict JSON."""
+    alone = F.from_json(F.concat(F.lit("["), document, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.json_object_keys(document).isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
 
 
 def object_keys(document: Column) -> Column:

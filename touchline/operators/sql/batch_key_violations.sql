@@ -15,7 +15,7 @@ league_fields AS (
 ),
 league_parts AS (
   SELECT *,
-         nullif(regexp_extract(date_text, '\(\w+\)\s(.+)\s(\d?)', 1), '') AS date_part,
+         nullif(regexp_extract(date_text, '(?s)\([\pL\pN_]+\)\s(.*)\s', 1), '') AS date_part,
          TRY_CAST(split_part(ht, '-', 1) AS INTEGER) AS h1, TRY_CAST(split_part(ht, '-', 2) AS INTEGER) AS h2,
          TRY_CAST(split_part(ft, '-', 1) AS INTEGER) AS f1, TRY_CAST(split_part(ft, '-', 2) AS INTEGER) AS f2
   FROM league_fields

@@ -22,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="touchline-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():

@@ -2,7 +2,8 @@
 
 Files are read with a header, every column as text, doubled quotes inside
 quoted values, CRLF line ends, and no trimming, so trailing spaces, ``$``,
-``,`` and tokens such as ``NA`` come back exactly as stored.  Each file is
+``,`` and tokens such as ``NA`` come back exactly as stored.  Columns are found
+by the names in each file's header, in whatever order they stand.  Each file is
 read whole by one task (multi-line mode), which keeps the row order inside a
 file for the row number.
 """
@@ -15,14 +16,17 @@ from pyspark.sql import types as T
 
 from touchline.schemas import TERMS_COLUMNS, TERMS_HEADERS
 
+# Fields read of a line; the columns asked for must be among them.
+MAX_FIELDS = 100
+
 
 def scan_csv(spark: SparkSession, folder: str | list[str], headers: list[str] = TERMS_HEADERS, glob: str = "*.csv") -> DataFrame:
     """Raw rows of every CSV file in ``folder`` (or of the listed files) with
     file_name and 1-based row_num; empty fields read as NULL."""
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in headers])
+    schema = T.StructType([T.StructField(f"field_{i}", T.StringType()) for i in range(MAX_FIELDS)])
     raw = (
         spark.read.schema(schema)
-        .option("header", True)
+        .option("header", False)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
@@ -32,9 +36,13 @@ def scan_csv(spark: SparkSession, folder: str | list[str], headers: list[str] =
         .option("recursiveFileLookup", "true")
         .csv(folder if isinstance(folder, str) else list(folder))
     )
-    rows = raw.select(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("_pos"), *[F.col(f"`{h}`") for h in headers])
-    w = Window.partitionBy("file_name").orderBy("_pos")
-    return rows.withColumn("row_num", F.row_number().over(w)).drop("_pos")
+    # Metadata names are percent-encoded, but for "+", which stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = raw.select(name.alias("file_name"), F.col("_metadata.file_path").alias("_path"), F.monotonically_increasing_id().alias("_pos"), F.array(*schema.names).alias("_fields"))
+    w = Window.partitionBy("_path").orderBy("_pos")
+    numbered = lines.withColumn("row_num", F.row_number().over(w) - 1).withColumn("_header", F.first("_fields").over(w))
+    cells = [F.try_element_at("_fields", F.nullif(F.array_position("_header", h), F.lit(0)).cast("int")).alias(h) for h in headers]
+    return numbered.filter("row_num > 0").select("file_name", *cells, "row_num")
 
 
 def terms_rows(scanned: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
-from urllib.parse import unquote
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -135,7 +134,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         for path, content in zip(paths, contents):
-            file_name = unquote(posixpath.basename(path))
+            file_name = posixpath.basename(path)
             buf = {"sheet": [], "row": [], "cells": []}
             for sheet, row_num, cells in read_workbook(file_name, content):
                 buf["sheet"].append(sheet)

@@ -18,6 +18,7 @@ from touchline.operators import merge as mg
 from touchline.operators import standings as st
 from touchline.plans.store import TableStore
 from touchline.schemas import LAKE, MATCH_KEY, SCORES
+from touchline.streaming.landing import ANY_AGE
 
 
 def apply_lake_batches(store: TableStore, batch: DataFrame, with_standings: bool) -> dict[str, DataFrame]:
@@ -51,20 +52,20 @@ def curate_lake_stream(
 ) -> StreamingQuery:
     """Stream lake batch files from ``folder`` into the store's curated
     tables, each batch applied exactly once."""
-    reader = spark.readStream.schema(LAKE).format("parquet")
+    reader = spark.readStream.schema(LAKE).format("parquet").option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lake = reader.load(folder)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch <= store.applied_epoch(name):
+        if epoch <= store.applied_epoch(name, checkpoint):
             return
         # Materialise the micro-batch once; validation, the replay and the
         # standings all read it.
         batch = batch.persist()
         try:
             tables = apply_lake_batches(store, batch, with_standings)
-            store.commit(tables, note=store.epoch_note(name, epoch))
+            store.commit(tables, note=store.epoch_note(name, epoch, checkpoint))
         finally:
             batch.unpersist()
 

@@ -13,6 +13,8 @@ from touchline.plans.store import TableStore
 from touchline.sources import csv_files, workbooks
 
 BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+# A file counts as new however old it is next to those that came before it.
+ANY_AGE = "36500d"
 
 
 def _uuid_text(seed: Column) -> Column:
@@ -33,7 +35,7 @@ def file_batches(files: DataFrame, started: dt.datetime) -> DataFrame:
     window covers only the micro-batch's file list."""
     seed = F.concat_ws("|", F.col("path"), F.col("modificationTime").cast("string"))
     ids = files.select(
-        F.url_decode(F.element_at(F.split("path", "/"), -1)).alias("file_name"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"),
         _uuid_text(seed).alias("id_file"),
     )
     ranked = ids.withColumn("_rank", F.row_number().over(Window.orderBy("file_name")) - 1)
@@ -58,20 +60,20 @@ def land_workbook_stream(
 ) -> StreamingQuery:
     """Watch ``folder`` for workbooks; every new file becomes its own LEAGUE
     batch in the store's lake, exactly once."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.xlsx")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.xlsx").option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.load(folder)
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch <= store.applied_epoch(name):
+        if epoch <= store.applied_epoch(name, checkpoint):
             return
         listed = batch.select("path", "modificationTime")
         stamps = file_batches(listed, _now())
         rows = workbooks.workbook_rows(workbooks.scan_listed(listed))
         rows = rows.join(stamps, "file_name")
         docs = lk.league_documents(rows, F.col("id_file"), F.col("timestamp_inserted"))
-        store.commit({}, appended={"lake_docs": docs}, note=store.epoch_note(name, epoch))
+        store.commit({}, appended={"lake_docs": docs}, note=store.epoch_note(name, epoch, checkpoint))
 
     return _start(files, apply, checkpoint, available_now)
 
@@ -88,13 +90,13 @@ def land_terms_stream(
     """Watch ``folder`` for terms CSV files; every new file becomes its own
     INVEST batch, exactly once.  The stream tracks the files; each
     micro-batch reads its files with the CSV reader."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.csv")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.csv").option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.load(folder).select("path", "modificationTime")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if epoch <= store.applied_epoch(name):
+        if epoch <= store.applied_epoch(name, checkpoint):
             return
         # The file list of one micro-batch is metadata bounded by the trigger.
         paths = [r["path"] for r in batch.select("path").collect()]
@@ -103,6 +105,6 @@ def land_terms_stream(
         stamps = file_batches(batch, _now())
         rows = csv_files.terms_rows(csv_files.scan_csv(spark, paths)).join(stamps, "file_name")
         docs = lk.terms_documents(rows, F.col("id_file"), F.col("timestamp_inserted"))
-        store.commit({}, appended={"lake_docs": docs}, note=store.epoch_note(name, epoch))
+        store.commit({}, appended={"lake_docs": docs}, note=store.epoch_note(name, epoch, checkpoint))
 
     return _start(files, apply, checkpoint, available_now)
