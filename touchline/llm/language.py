@@ -101,12 +101,15 @@ def _cost(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for order in range(DEPTH + 1):
         seen = full.reshape(-1, SYMBOLS ** (order + 1)).sum(axis=0).reshape(-1, SYMBOLS)
         total = seen.sum(axis=1, keepdims=True)
-        kinds = (seen > 0).sum(axis=1, keepdims=True)
+        kinds = (seen > 0).sum(axis=1, keepdims=True).astype(np.float32)
         base = np.maximum(total + kinds, 1)
         # an unseen context passes the symbol on at no cost
         escape = np.where(kinds > 0, np.log2(base / np.maximum(kinds, 1)), 0)
-        shorter = np.tile(lower, (max(1, len(seen) // len(lower)), 1))
-        lower = np.where(seen > 0, np.log2(base / np.maximum(seen, 1)), escape + shorter).astype(np.float32)
+        # contexts that differ in their first symbol alone share the shorter one
+        cost = (escape.reshape(-1, len(lower), 1) + lower).astype(np.float32, copy=False).reshape(seen.shape)
+        known = seen > 0
+        cost[known] = np.log2(np.broadcast_to(base, seen.shape)[known] / seen[known])
+        lower = cost
     return np.minimum(np.rint(lower.ravel() * 256), 32767).astype(np.int16)
 
 

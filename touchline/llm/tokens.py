@@ -13,7 +13,7 @@ import os
 
 import numpy as np
 
-WORDS_KEPT = 900_000
+WORDS_KEPT = 600_000
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 
@@ -56,10 +56,10 @@ class WordIds:
 
     def ids(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
-        new = set().union(*(w[1:] for w in split)).difference(self.known)
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known.clear()
-            new = set().union(*(w[1:] for w in split))
+        words = set().union(*(w[1:] for w in split))
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > WORDS_KEPT:  # words in use now are mostly the common ones
+            self.known = {w: self.known[w] for w in words.difference(new)}
         self._learn([w for w in new if not _loose(w)])
         first = self._encode([w[0] for w in split])
         out = []
