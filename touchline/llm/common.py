@@ -13,6 +13,10 @@ from touchline.session import shared_root
 
 CHUNK_BYTES = 2_000_000
 
+#: What a Python worker keeps from task to task.  Workers are reused by later
+#: jobs; operators that need none of it empty it, to have the memory.
+WORKER_CACHES: dict = {}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -67,6 +71,7 @@ def keep_rows(docs: DataFrame, wanted: Callable[[pa.RecordBatch], np.ndarray]) -
     """The rows of `docs`, all columns unchanged, for which `wanted` says True."""
 
     def keep(batches):
+        WORKER_CACHES.clear()
         for b in batches:
             if b.num_rows:
                 yield b.filter(pa.array(wanted(b), pa.bool_()))

@@ -13,6 +13,8 @@ import os
 
 import numpy as np
 
+from touchline.llm.common import WORKER_CACHES
+
 WORDS_KEPT = 600_000
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
@@ -102,11 +104,8 @@ class WordLengths:
         return out
 
 
-_LOADED: dict[tuple[type, str], object] = {}
-
-
 def loaded(kind: type, path: str):
     """The worker's one tokenizer of a kind and file, with its cache."""
-    if (kind, path) not in _LOADED:
-        _LOADED[kind, path] = kind(path)
-    return _LOADED[kind, path]
+    if (kind, path) not in WORKER_CACHES:
+        WORKER_CACHES[kind, path] = kind(path)
+    return WORKER_CACHES[kind, path]
