@@ -18,6 +18,10 @@ CHUNK_BYTES = 2_000_000
 WORKER_CACHES: dict = {}
 
 
+def empty_caches() -> None:
+    WORKER_CACHES.clear()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -71,7 +75,7 @@ def keep_rows(docs: DataFrame, wanted: Callable[[pa.RecordBatch], np.ndarray]) -
     """The rows of `docs`, all columns unchanged, for which `wanted` says True."""
 
     def keep(batches):
-        WORKER_CACHES.clear()
+        empty_caches()
         for b in batches:
             if b.num_rows:
                 yield b.filter(pa.array(wanted(b), pa.bool_()))

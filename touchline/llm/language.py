@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import WORKER_CACHES, chunks, id_remainder, keep_rows, read_table, texts_as_bytes
+from touchline.llm.common import chunks, empty_caches, id_remainder, keep_rows, read_table, texts_as_bytes
 
 DEPTH = 3
 SYMBOLS = 48
@@ -115,7 +115,7 @@ def _cost(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _histogram(batches):
     """Folded bytes of the sample per language."""
-    WORKER_CACHES.clear()
+    empty_caches()
     for b in batches:
         for lang, text in zip(b.column("lang").to_pylist(), texts_as_bytes(b.column("text"))):
             n = np.bincount(_FOLD[np.frombuffer(text, dtype=np.uint8)], minlength=256)
