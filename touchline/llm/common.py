@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from touchline.session import shared_root
 
 CHUNK_BYTES = 2_000_000
+ROWS_AT_ONCE = 1_000
 
 #: What a Python worker keeps from task to task.  Workers are reused by later
 #: jobs; operators that need none of it empty it, to have the memory.
@@ -77,7 +78,8 @@ def keep_rows(docs: DataFrame, wanted: Callable[[pa.RecordBatch], np.ndarray]) -
     def keep(batches):
         empty_caches()
         for b in batches:
-            if b.num_rows:
-                yield b.filter(pa.array(wanted(b), pa.bool_()))
+            for at in range(0, b.num_rows, ROWS_AT_ONCE):  # few texts are copied at a time
+                part = b.slice(at, ROWS_AT_ONCE)
+                yield part.filter(pa.array(wanted(part), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

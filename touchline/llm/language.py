@@ -110,7 +110,8 @@ def _cost(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         known = seen > 0
         cost[known] = np.log2(np.broadcast_to(base, seen.shape)[known] / seen[known])
         lower = cost
-    return np.minimum(np.rint(lower.ravel() * 256), 32767).astype(np.int16)
+    lower *= 256
+    return np.minimum(np.rint(lower, out=lower), 32767, out=lower).astype(np.int16).ravel()
 
 
 def _histogram(batches):
