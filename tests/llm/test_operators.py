@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from touchline.llm import language, nearest, packing, quality, segmentation, sharding, simhash, sketches, suffixes, token_counts
 from touchline.llm.graph import components
@@ -207,19 +208,21 @@ def test_sketches_and_neighbours(spark, odd):
 
 
 def test_segmentations_are_drawn_without_replacement(spark):
-    vocabulary = segmentation.Vocabulary(tokenizer_file(PIECES))
+    model = SentencePieceProcessor(model_file=tokenizer_file(PIECES))
     ways = {}
 
     def spell(rest, ids, weight):
         if not rest:
             ways[tuple(ids)] = weight
         for end in range(1, len(rest) + 1):
-            if hit := vocabulary.piece.get(rest[:end]):
-                spell(rest[end:], [*ids, hit[0]], weight * hit[1])
+            piece = model.piece_to_id(rest[:end])
+            if piece != model.unk_id():
+                spell(rest[end:], [*ids, piece], weight / (10 - model.get_score(piece)))
 
     spell("▁then", [], 1.0)
     total, n = sum(ways.values()), 20_000
     keys = np.array([zlib.crc32(str(i).encode()) << 20 for i in range(n)], dtype=np.uint64)
+    vocabulary = segmentation.Vocabulary(tokenizer_file(PIECES))
     drawn = segmentation._ways(segmentation._Lattice(vocabulary, ["then"] * n, keys), 3)
     assert all(len({tuple(w[3]) for w in ws}) == 3 and ws[0][1] > ws[1][1] > ws[2][1] for ws in drawn)
     first = Counter(tuple(ws[0][3].tolist()) for ws in drawn)

@@ -23,7 +23,7 @@ one key.  Only `doc_id` and `text` are read.
 from __future__ import annotations
 
 import math
-from array import array
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,9 @@ from touchline.llm.common import chunks, read_table, texts_as_bytes
 from touchline.llm.tokens import PIECES, loaded, tokenizer_file
 
 SAMPLES = 2
-WORDS_KEPT = 100_000
 CHUNK = 250_000
 SPACE = "▁"
+COMMON = 80  # characters with a column of their own in the trie's table
 _BYTE = 0x100000  # code points that stand for bytes of characters outside the vocabulary
 
 
@@ -54,79 +54,124 @@ def _log_rest(log_share: np.ndarray) -> np.ndarray:
         return np.log(np.maximum(-np.expm1(np.minimum(log_share, 0)), 0))
 
 
+class PieceTexts:
+    """What each piece stands for."""
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=path)
+        self.text = [_piece_text(model, i) for i in range(model.get_piece_size())]
+
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join([self.text[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
+
+
+def _piece_text(model, i: int) -> bytes:
+    if model.is_byte(i):
+        return bytes([int(model.id_to_piece(i)[3:5], 16)])
+    if model.is_control(i) or model.is_unknown(i):
+        return b""
+    return model.id_to_piece(i).replace(SPACE, " ").encode()
+
+
 class Vocabulary:
-    """Pieces with probabilities, and a cache of word lattices."""
+    """Pieces with probabilities, and a trie of their characters as sorted arrays."""
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
-        self.text: list[bytes] = []
-        # every beginning of a piece; () where it is no piece itself
-        self.piece: dict[str, tuple] = {}
-        self.characters: set[str] = set()
-        self.length = np.ones(size, dtype=np.int64)
-        total = sum(1 / (r + 10) for r in range(size))
+        pieces = {}
         for i in range(size):
-            piece = model.id_to_piece(i)
             if model.is_byte(i):
-                byte = int(piece[3:5], 16)
-                self.piece[chr(_BYTE + byte)] = i, 1.0
-                self.text.append(bytes([byte]))
-            elif model.is_control(i) or model.is_unknown(i):
-                self.text.append(b"")
-            else:
-                for end in range(1, len(piece)):
-                    self.piece.setdefault(piece[:end], ())
-                self.piece[piece] = i, 1 / (10 - model.get_score(i)) / total
-                self.length[i] = len(piece)
-                self.text.append(piece.replace(SPACE, " ").encode())
-                if len(piece) == 1:
-                    self.characters.add(piece)
-        self.longest = int(self.length.max())
-        self.known: dict[str, tuple[bytes, bytes, bytes]] = {}
-
-    def lattice(self, word: str) -> tuple[bytes, bytes, bytes]:
-        """Choices of a word: their number at each node, from the word's end to its
-        start, their weights and their pieces."""
+                pieces[chr(_BYTE + _piece_text(model, i)[0])] = i
+            elif not (model.is_control(i) or model.is_unknown(i)):
+                pieces[model.id_to_piece(i)] = i
+        ids = np.array(list(pieces.values()))
+        self.length = np.ones(size, dtype=np.int64)
+        self.length[ids] = [len(p) for p in pieces]
+        self.log_chance = np.zeros(size)
+        total = sum(1 / (r + 10) for r in range(size))
+        self.log_chance[ids] = [0.0 if model.is_byte(i) else -math.log((10 - model.get_score(i)) * total) for i in pieces.values()]
+        self.characters = {p for p in pieces if len(p) == 1 and ord(p) < _BYTE}
+
+        node = {"": 0}
+        for p in pieces:
+            for end in range(1, len(p) + 1):
+                node.setdefault(p[:end], len(node))
+        self.piece = np.full(len(node), -1)
+        self.piece[[node[p] for p in pieces]] = ids
+        last = Counter(p[-1] for p in node if p)
+        self.symbols = len(last)
+        self.symbol = np.zeros(_BYTE + 256, dtype=np.int32)  # number of each code point, common ones first
+        self.symbol[[ord(c) for c, _ in last.most_common()]] = np.arange(self.symbols)
+        parent, symbol = np.array([node[p[:-1]] for p in node if p]), self.symbol[[ord(p[-1]) for p in node if p]]
+        child = np.arange(1, len(node))
+        order = np.argsort(parent * self.symbols + symbol)
+        self.steps, self.children = (parent * self.symbols + symbol)[order], child[order]
+        common = symbol < COMMON
+        self.common = np.full((len(node), COMMON), -1, dtype=np.int32)
+        self.common[parent[common], symbol[common]] = child[common]
+
+    def _spelled(self, word: str) -> str:
+        """A word after its space, with characters outside the vocabulary as bytes."""
         if not self.characters.issuperset(word):
             word = "".join([c if c in self.characters else "".join([chr(_BYTE + b) for b in c.encode()]) for c in word])
-        word, get = SPACE + word, self.piece.get
-        n = len(word)
-        onward = [0.0] * n + [1.0]  # summed weight of all ways from a node to the end
-        counts, weights, pieces = [], [], []
-        for i in range(n - 1, -1, -1):
-            total, before = 0.0, len(weights)
-            for j in range(i + 1, n + 1):
-                hit = get(word[i:j])
-                if hit is None:
-                    break
-                if hit:
-                    weight = hit[1] * onward[j]
-                    total += weight
-                    weights.append(weight)
-                    pieces.append(hit[0])
-            counts.append(len(weights) - before)
-            if total < 1e-200:  # only the ratios near a node matter
-                onward[i + 1 : i + 1 + self.longest] = [x * 1e200 for x in onward[i + 1 : i + 1 + self.longest]]
-                total *= 1e200
-            onward[i] = total
-        return array("i", counts).tobytes(), array("d", weights).tobytes(), array("i", pieces).tobytes()
+        return SPACE + word
+
+    def _child(self, node: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """The trie's next node, -1 where there is none."""
+        child = self.common[node, np.minimum(symbol, COMMON - 1)]
+        rare = np.flatnonzero(symbol >= COMMON)
+        step = node[rare] * self.symbols + symbol[rare]
+        at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+        child[rare] = np.where(self.steps[at] == step, self.children[at], -1)
+        return child
 
     def tables(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Nodes of each of different words, choices of each node, and the choices'
-        weights and pieces."""
-        known = self.known
-        if len(known) > WORDS_KEPT:
-            known.clear()
-        found = [known.get(w) or known.setdefault(w, self.lattice(w)) for w in words]
-        nodes = np.array([len(f[0]) // 4 for f in found], dtype=np.int64)
-        counts, weights, pieces = (np.frombuffer(b"".join([f[k] for f in found]), t).astype(o) for k, t, o in ((0, np.int32, np.int64), (1, np.float64, np.float64), (2, np.int32, np.int64)))
-        return nodes, counts, weights, pieces
-
-    def decode(self, ids: np.ndarray) -> str:
-        return b"".join([self.text[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
+        log-shares among all ways from their node on and their pieces.  A word's
+        nodes run from its end to its start."""
+        spelled = [self._spelled(w) for w in words]
+        nodes = np.array([len(w) for w in spelled], dtype=np.int64)
+        end = np.cumsum(nodes) - nodes
+        symbol = self.symbol[np.frombuffer("".join(reversed(spelled)).encode("utf-32-le"), dtype=np.uint32)[::-1]]
+        left = np.arange(len(symbol)) - np.repeat(end, nodes)  # characters after each node's own
+
+        counts, found = np.zeros(len(symbol), dtype=np.int64), []
+        at, state, depth = np.arange(len(symbol)), np.zeros(len(symbol), dtype=np.int64), 0
+        while len(at):
+            state = self._child(state, symbol[at - depth])
+            at, state = at[state >= 0], state[state >= 0]
+            piece = self.piece[state]
+            whole = piece >= 0
+            found.append((at[whole], counts[at[whole]], piece[whole]))
+            counts[at[whole]] += 1
+            depth += 1
+            more = left[at] >= depth
+            at, state = at[more], state[more]
+        first = np.cumsum(counts) - counts
+        pieces = np.empty(counts.sum(), dtype=np.int64)
+        for node, rank, piece in found:
+            pieces[first[node] + rank] = piece
+
+        node = np.repeat(np.arange(len(symbol)), counts)
+        onward = np.zeros(len(symbol) + 1)  # log of the summed chance of all ways from a node on; last: a word's end
+        following = np.where(self.length[pieces] > left[node], len(symbol), node - self.length[pieces])
+        chance = self.log_chance[pieces]
+        by_length = np.argsort(-nodes, kind="stable")
+        longer = len(words) - np.searchsorted(np.sort(nodes), np.arange(nodes.max(initial=0)), side="right")
+        for distance, n in enumerate(longer):
+            here = end[by_length[:n]] + distance
+            own = counts[here]
+            start = np.cumsum(own) - own
+            choice = np.repeat(first[here] - start, own) + np.arange(own.sum())
+            value = chance[choice] + onward[following[choice]]
+            top = np.maximum.reduceat(value, start)
+            onward[here] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, own)), start))
+        return nodes, counts, chance + onward[following] - onward[node], pieces
 
 
 class _Lattice:
@@ -136,13 +181,11 @@ class _Lattice:
         number: dict[str, int] = {}
         split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
         word = np.array([number.setdefault(w, len(number)) for ws in split for w in ws], dtype=np.int64)
-        nodes, counts, weights, self.piece = vocabulary.tables(list(number))
+        nodes, counts, log_share, self.piece = vocabulary.tables(list(number))
         self.first, self.counts = np.cumsum(counts) - counts, counts
         node = np.repeat(np.arange(len(counts)), counts)
-        with np.errstate(divide="ignore"):
-            share = weights / np.add.reduceat(weights, self.first)[node] if len(weights) else weights
-            self.log_share = np.minimum(np.log(share), 0)
-        rising = np.cumsum(share)
+        self.log_share = np.minimum(log_share, 0)
+        rising = np.cumsum(np.exp(self.log_share))
         self.order = node + rising - np.r_[0, rising][self.first][node]  # rises over nodes and within each
         self.next = node - vocabulary.length[self.piece]  # a word's nodes count down to its end
         self.end = (np.cumsum(nodes) - nodes)[word]
@@ -164,7 +207,7 @@ class _Lattice:
         while len(active):
             w, at = word[active], node[active]
             u = _uniform(self.keys[self.text[w]], self.place[w] + self.start[w] - at, 2 * sample)
-            choice = np.minimum(np.searchsorted(self.order, at + u), self.first[at] + self.counts[at] - 1)
+            choice = np.clip(np.searchsorted(self.order, at + u), self.first[at], self.first[at] + self.counts[at] - 1)  # the sums are rounded
             steps.append((active, choice))
             taken[active] += 1
             node[active] = self.next[choice]
@@ -274,9 +317,9 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     kept = [c for c in encoded.columns if c not in ("ids", "text")]
 
     def write(batches):
-        vocabulary = loaded(Vocabulary, path)
+        pieces = loaded(PieceTexts, path)
         for b in batches:
-            texts = [None if i is None else vocabulary.decode(np.frombuffer(i, "<u4")) for i in b.column("ids").to_pylist()]
+            texts = [None if i is None else pieces.decode(np.frombuffer(i, "<u4")) for i in b.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, "text"])
 
     schema = encoded.select(*kept, F.lit("").alias("text")).schema
