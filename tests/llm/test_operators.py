@@ -209,7 +209,7 @@ def test_sketches_and_neighbours(spark, odd):
 
 def test_segmentations_are_drawn_without_replacement(spark):
     model = SentencePieceProcessor(model_file=tokenizer_file(PIECES))
-    ways = {}
+    every, ways = sum(1 / (rank + 10) for rank in range(model.get_piece_size())), {}
 
     def spell(rest, ids, weight):
         if not rest:
@@ -217,7 +217,7 @@ def test_segmentations_are_drawn_without_replacement(spark):
         for end in range(1, len(rest) + 1):
             piece = model.piece_to_id(rest[:end])
             if piece != model.unk_id():
-                spell(rest[end:], [*ids, piece], weight / (10 - model.get_score(piece)))
+                spell(rest[end:], [*ids, piece], weight / (10 - model.get_score(piece)) / every)
 
     spell("▁then", [], 1.0)
     total, n = sum(ways.values()), 20_000
