@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,8 +21,19 @@ ROWS_AT_ONCE = 1_000
 WORKER_CACHES: dict = {}
 
 
+def release_memory() -> None:
+    """Give memory that a worker no longer uses back to the machine."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def empty_caches() -> None:
-    WORKER_CACHES.clear()
+    if WORKER_CACHES:
+        WORKER_CACHES.clear()
+        gc.collect()
+        release_memory()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

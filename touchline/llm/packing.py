@@ -20,11 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import chunks, read_table, texts_as_bytes
+from touchline.llm.common import chunks, read_table, release_memory, texts_as_bytes
 from touchline.llm.tokens import BYTE_LEVEL, WordIds, loaded, tokenizer_file
 
 CAPACITY = 1024
 SEPARATOR = 0
+CHUNK = 500_000  # bytes of text tokenised at a time
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _FIELDS = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())]
 
@@ -104,10 +105,12 @@ def pack(docs: DataFrame, path: str, capacity: int = CAPACITY, separator: int =
         end = np.array([separator], dtype="<u4").tobytes()
         for b in batches:
             raw, doc_ids = texts_as_bytes(b.column("text")), b.column("doc_id").to_pylist()
-            for lo, hi in chunks(raw):
+            for lo, hi in chunks(raw, CHUNK):
                 for doc_id, ids in zip(doc_ids[lo:hi], words.ids([t.decode() for t in raw[lo:hi]])):
                     packer.add(doc_id, ids + end)
                 yield packer.take()
+            del b, raw
+            release_memory()
         packer.finish()
         yield packer.take()
 
