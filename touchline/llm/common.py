@@ -36,6 +36,17 @@ def empty_caches() -> None:
         release_memory()
 
 
+def in_small_parts(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """`work` as a function for mapInArrow that sees few rows at a time and, at the
+    end of its task, gives back the memory that the idle worker would keep."""
+
+    def run(batches):
+        yield from work(b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE))
+        release_memory()
+
+    return run
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
@@ -91,8 +102,6 @@ def keep_rows(docs: DataFrame, wanted: Callable[[pa.RecordBatch], np.ndarray]) -
     def keep(batches):
         empty_caches()
         for b in batches:
-            for at in range(0, b.num_rows, ROWS_AT_ONCE):  # few texts are copied at a time
-                part = b.slice(at, ROWS_AT_ONCE)
-                yield part.filter(pa.array(wanted(part), pa.bool_()))
+            yield b.filter(pa.array(wanted(b), pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(in_small_parts(keep), docs.schema)

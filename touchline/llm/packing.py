@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import chunks, read_table, release_memory, texts_as_bytes
+from touchline.llm.common import chunks, in_small_parts, read_table, release_memory, texts_as_bytes
 from touchline.llm.tokens import BYTE_LEVEL, WordIds, loaded, tokenizer_file
 
 CAPACITY = 1024
@@ -114,7 +114,7 @@ def pack(docs: DataFrame, path: str, capacity: int = CAPACITY, separator: int =
         packer.finish()
         yield packer.take()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(fill, SCHEMA)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(in_small_parts(fill), SCHEMA)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import chunks, id_remainder, keep_rows, materialise, read_table, texts_as_bytes
+from touchline.llm.common import chunks, id_remainder, in_small_parts, keep_rows, materialise, read_table, texts_as_bytes
 
 THRESHOLD = 0.3
 POOLED = 0.1
@@ -83,7 +83,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
             stats = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * STATISTICS, flat)
             yield pa.RecordBatch.from_arrays([b.column("doc_id").cast(pa.int64()), stats], ["doc_id", "stats"])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, stats array<double>")
+    return docs.select("doc_id", "text").mapInArrow(in_small_parts(measure), "doc_id long, stats array<double>")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

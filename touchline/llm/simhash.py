@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import chunks, materialise, read_table, texts_as_bytes
+from touchline.llm.common import chunks, in_small_parts, materialise, read_table, texts_as_bytes
 from touchline.llm.graph import components
 
 SHINGLE_WORDS = 3
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([b.column("doc_id").cast(pa.int64()), pa.array(values)], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, fingerprint long")
+    return docs.select("doc_id", "text").mapInArrow(in_small_parts(measure), "doc_id long, fingerprint long")
 
 
 def _ring_masks() -> np.ndarray:
@@ -170,7 +170,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK)
         if size:
             yield found(np.concatenate(held))
 
-    return dealt.repartition("key", "meeting").sortWithinPartitions("key", "meeting").mapInArrow(link, "a long, b long")
+    return dealt.repartition("key", "meeting").sortWithinPartitions("key", "meeting").mapInArrow(in_small_parts(link), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import materialise, read_table, texts_as_bytes
+from touchline.llm.common import in_small_parts, materialise, read_table, texts_as_bytes
 
 MIN_WORDS = 50
 BITMAP_BITS = 27
@@ -97,7 +97,7 @@ def _repeated_heads(docs: DataFrame, min_words: int) -> np.ndarray:
             found = [minimisers(t, min_words)[1] for t in texts_as_bytes(b.column("text"))]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], ["head"])
 
-    twice = docs.select("text").mapInArrow(heads, "head long").groupBy("head").count().filter("count > 1")
+    twice = docs.select("text").mapInArrow(in_small_parts(heads), "head long").groupBy("head").count().filter("count > 1")
     bit = F.col("head").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
     bits = twice.groupBy(F.shiftright(bit, 3).cast("int").alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(head & 7 as int))")).cast("short").alias("bits")).toPandas()
     bitmap = np.zeros(1 << (BITMAP_BITS - 3), dtype=np.uint8)
@@ -135,7 +135,7 @@ def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
                     })
 
     keyed = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    return keyed.mapInArrow(collect, _SUFFIX)
+    return keyed.mapInArrow(in_small_parts(collect), _SUFFIX)
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
@@ -229,7 +229,7 @@ def _round(suffixes: DataFrame, rows: int, min_words: int) -> DataFrame:
 
     parts = max(1, rows // (4 * BLOCK))
     ordered = suffixes.coalesce(1) if rows <= BLOCK else suffixes.repartitionByRange(parts, *columns)
-    return materialise(ordered.sortWithinPartitions(*columns).mapInArrow(compare, f"{_SUFFIX}, start int, end int, first_doc_id long"))
+    return materialise(ordered.sortWithinPartitions(*columns).mapInArrow(in_small_parts(compare), f"{_SUFFIX}, start int, end int, first_doc_id long"))
 
 
 def matches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -291,7 +291,7 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             names = [n for n in b.schema.names if n != "repeat_spans"]
             yield pa.RecordBatch.from_arrays([changed.get(n, b.column(n)) for n in names], names).filter(keep)
 
-    return joined.mapInArrow(cut, docs.schema)
+    return joined.mapInArrow(in_small_parts(cut), docs.schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
