@@ -199,3 +199,34 @@ def test_duplicate_landings_compare_exact_multisets(spark):
     ]
     got = [tuple(r) for r in au.duplicate_landings(spark.createDataFrame(rows, LAKE)).collect()]
     assert got == [("b", "LEAGUE", t + day, "a", 2)]
+
+
+def test_team_listed_twice_counts_once(spark):
+    matches = spark.createDataFrame(SEVEN, MATCHES)
+    terms = spark.createDataFrame([("A", Decimal(10), None), ("A", None, Decimal(50)), ("A", Decimal(10), Decimal(50))], TERMS)
+    rows = inv.investment_returns(st.league_positions(st.standings(matches)), terms).collect()
+    assert [(r["team"], r["investment"], r["profit"], r["net_profit"]) for r in rows] == [("A", Decimal(50), Decimal(10), Decimal(30))]
+
+
+def test_level_teams_are_separated_by_their_own_matches(spark):
+    # A and B end level on 3 points; B won by more when they met
+    games = [("A", "B", 1, 0), ("B", "A", 3, 0), ("A", "C", 0, 1), ("C", "A", 2, 0), ("B", "C", 0, 1), ("C", "B", 1, 0)]
+    matches = spark.createDataFrame([("2020-21", dt.date(2020, 9, i + 1), h, a, None, None, x, y) for i, (h, a, x, y) in enumerate(games)], MATCHES)
+    rows = st.head_to_head_positions(matches, st.league_positions(st.standings(matches))).collect()
+    found = {r["team"]: tuple(r)[2:] for r in rows}
+    assert found == {"C": (12, 0, 0, 1, 1), "B": (3, 3, 2, 2, 3), "A": (3, 3, -2, 3, 2)}
+
+
+def test_a_batch_has_one_load_time(spark):
+    later = T0 + dt.timedelta(hours=2)
+    between = T0 + dt.timedelta(hours=1)
+
+    def terms(team, amount):
+        return json.dumps({"Team": team, "Investment required": amount, "Profit per goal": "1"})
+
+    # batch b1 has two row times; the greater one puts it after b2
+    lake = lake_df(spark, [("b1", terms("Norte", "5"), T0, "INVEST"), ("b1", terms("Sur", "5"), later, "INVEST"), ("b2", terms("Norte", "7"), between, "INVEST")])
+    changes = [(r["id_file"], r["old_investment"], r["new_investment"]) for r in hs.terms_changes(lake).collect()]
+    assert changes == [("b1", Decimal(7), Decimal(5))]
+    kept = {r["team"]: r["investment"] for r in hs.replay_terms(lake).collect()}
+    assert kept == {"Norte": Decimal(5), "Sur": Decimal(5)}

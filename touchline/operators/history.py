@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators import merge as mg
+from touchline.operators.lake import batch_sizes
 from touchline.operators.standings import with_winner
-from touchline.schemas import MATCH_KEY, SCORES
+from touchline.schemas import INVEST, LEAGUE, MATCH_KEY, SCORES
 
 
 def replay_matches(lake: DataFrame, until: dt.datetime | None = None) -> DataFrame:
@@ -39,13 +40,11 @@ def curated_drift(curated_with_winner: DataFrame, replayed: DataFrame) -> DataFr
     return g.filter(F.col("n_curated") != F.col("n_replayed"))
 
 
-def _single_rows(rows: DataFrame, keys: list[str], extra: Column | None = None) -> DataFrame:
-    """Rows whose key is carried by exactly one (qualifying) row of its
-    batch."""
-    if extra is not None:
-        rows = rows.filter(extra)
-    w = Window.partitionBy("id_file", *keys)
-    return rows.withColumn("_n", F.count(F.lit(1)).over(w)).filter(F.col("_n") == 1).drop("_n")
+def _with_batch_times(per_batch: DataFrame, lake: DataFrame, model: str) -> DataFrame:
+    """Add each batch's load time: the greatest of all its rows, also of those
+    that don't parse.  Joined after rows are reduced, so no document moves."""
+    times = batch_sizes(lake.filter(F.col("model") == F.lit(model))).select("id_file", "timestamp_inserted")
+    return per_batch.join(times, "id_file")
 
 
 def score_corrections(lake: DataFrame) -> DataFrame:
@@ -60,11 +59,10 @@ def score_corrections(lake: DataFrame) -> DataFrame:
     rows = rows.filter(scored)
     counts = rows.groupBy("id_file", *MATCH_KEY).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max("timestamp_inserted").alias("timestamp_inserted"),
         F.first("final_score_home").alias("new_home"),
         F.first("final_score_away").alias("new_away"),
     )
-    single = counts.filter(F.col("_n") == 1)
+    single = _with_batch_times(counts.filter(F.col("_n") == 1), lake, LEAGUE)
     w = Window.partitionBy(*MATCH_KEY).orderBy("timestamp_inserted", "id_file")
     prev = single.select(
         *MATCH_KEY,
@@ -86,11 +84,10 @@ def terms_changes(lake: DataFrame) -> DataFrame:
     rows = mg.terms_rows(lake).filter(F.col("team").isNotNull())
     counts = rows.groupBy("id_file", "team").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max("timestamp_inserted").alias("timestamp_inserted"),
         F.first("profit").alias("new_profit"),
         F.first("investment").alias("new_investment"),
     )
-    single = counts.filter(F.col("_n") == 1)
+    single = _with_batch_times(counts.filter(F.col("_n") == 1), lake, INVEST)
     w = Window.partitionBy("team").orderBy("timestamp_inserted", "id_file")
     prev = single.select(
         "team",
@@ -115,11 +112,10 @@ def rescheduled_matches(lake: DataFrame) -> DataFrame:
     fixture = ["season", "home_team", "away_team"]
     rows = mg.league_rows(lake).filter(mg._all_not_null(MATCH_KEY))
     per_batch = rows.groupBy(*fixture, "id_file").agg(
-        F.max("timestamp_inserted").alias("timestamp_inserted"),
         F.collect_set("match_date").alias("dates"),
         F.max("match_date").alias("batch_last"),
     )
-    per_fixture = per_batch.groupBy(*fixture).agg(
+    per_fixture = _with_batch_times(per_batch, lake, LEAGUE).groupBy(*fixture).agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("dates")))).alias("dates"),
         F.max_by("batch_last", F.struct("timestamp_inserted", "id_file")).alias("last_date"),
     )

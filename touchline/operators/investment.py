@@ -18,6 +18,14 @@ PICK_COLUMNS = ["team", "season", "season_rank", "investment", "total_profit", "
 TOP_RANK = 7
 
 
+def _one_row_per_team(terms: DataFrame) -> DataFrame:
+    """The terms of each named team; of a team listed several times the lowest
+    investment counts, then the lowest profit, NULL last."""
+    order = F.struct(F.col("investment").isNull(), "investment", F.col("profit").isNull(), "profit")
+    first = terms.filter(F.col("team").isNotNull()).groupBy("team").agg(F.min(order).alias("first"))
+    return first.select("team", "first.investment", "first.profit")
+
+
 def investment_returns(positions: DataFrame, terms: DataFrame) -> DataFrame:
     """Per season and sponsored team: position, goals, gross and net profit
     and ``rn``, the profit position among the season's sponsored teams (NULL
@@ -28,7 +36,7 @@ def investment_returns(positions: DataFrame, terms: DataFrame) -> DataFrame:
         "season_rank",
         F.col("goals_favor").cast("long").alias("total_score"),
     )
-    joined = ranked.join(terms.filter(F.col("team").isNotNull()), "team")
+    joined = ranked.join(_one_row_per_team(terms), "team")
     total_profit = (F.col("total_score").cast("decimal(20,0)") * F.col("profit")).cast("decimal(38,2)")
     with_profit = joined.select(
         "team",
@@ -39,11 +47,7 @@ def investment_returns(positions: DataFrame, terms: DataFrame) -> DataFrame:
         "profit",
         total_profit.alias("total_profit"),
     ).withColumn("net_profit", (F.col("total_profit") - F.col("investment")).cast("decimal(38,2)"))
-    # Terms are one row per team; should a team be listed twice, its
-    # amounts break the tie so the ranking stays deterministic.
-    w = Window.partitionBy("season").orderBy(
-        F.desc_nulls_first("net_profit"), F.asc("team"), F.asc_nulls_last("investment"), F.asc_nulls_last("profit")
-    )
+    w = Window.partitionBy("season").orderBy(F.desc_nulls_first("net_profit"), F.asc("team"))
     out = with_profit.withColumn("rn", F.row_number().over(w).cast("long"))
     return out.select("rn", "team", "season", "season_rank", "total_score", "investment", "profit", "total_profit", "net_profit")
 

@@ -85,10 +85,6 @@ def league_batch_status(lake: DataFrame, null_safe: bool = False) -> DataFrame:
     return league_status_of(with_league_status(parsed_league(lake)), null_safe)
 
 
-def terms_batch_status(lake: DataFrame) -> DataFrame:
-    return terms_status_of(with_terms_status(parsed_terms(lake)))
-
-
 def parsed_batch(lake: DataFrame, model: str) -> DataFrame:
     """Parsed documents of ``lake`` (one batch) with their ``ok`` flag,
     written once with a reliable checkpoint so validation and the merge read
@@ -243,9 +239,9 @@ def replay_groups(groups: DataFrame, status: DataFrame, keys: list[str], values:
     (empty when None): keyed rows end with their last non-NULL value per
     column, rows with a NULL key part are inserted once per good batch and
     repeat."""
-    good = status.filter("good").select("id_file")
-    applied = groups.join(good, "id_file", "left_semi")
-    order = F.struct(F.lit(1).alias("src"), F.col("ts").alias("timestamp_inserted"), F.col("id_file"))
+    good = status.filter("good").select("id_file", "timestamp_inserted")  # one load time per batch
+    applied = groups.join(good, "id_file")
+    order = F.struct(F.lit(1).alias("src"), F.col("timestamp_inserted"), F.col("id_file"))
     keyed = applied.filter(F.col("kind") == 1).select(*keys, *[F.col("v_" + v).alias(v) for v in values], order.alias("_o"))
     loose = expand_counts(applied.filter(F.col("kind") == 2).select(*keys, *[F.col("g_" + v).alias(v) for v in values], "n"))
     if state is not None:

@@ -143,6 +143,28 @@ def league_positions(table: DataFrame) -> DataFrame:
     return table.withColumn("season_rank", F.row_number().over(w).cast("long"))
 
 
+def head_to_head_positions(matches: DataFrame, positions: DataFrame) -> DataFrame:
+    """League positions with teams level on points separated by the points, then
+    the goal difference, of the scored matches among all teams level with them,
+    next to the points-and-name position."""
+    side = {s: positions.select(F.col("season").alias(f"{s}_season"), F.col("team").alias(f"{s}_name"), F.col("total_points").alias(f"{s}_points")) for s in ("home", "away")}
+    margin = F.col("final_score_home") - F.col("final_score_away")
+    games = matches.filter(F.col("home_team") != F.col("away_team")).select("season", "home_team", "away_team", margin.alias("margin")).filter("margin is not null")
+    # season names compare NULL-safely, as they group in the league tables
+    for s, named in side.items():
+        games = games.join(named, F.col("season").eqNullSafe(F.col(f"{s}_season")) & (F.col(f"{s}_team") == F.col(f"{s}_name")))
+    level = games.filter("home_points = away_points")
+    sides = level.select(F.col("season").alias("_season"), F.inline(F.array(F.struct(F.col("home_team").alias("_team"), "margin"), F.struct(F.col("away_team").alias("_team"), (-F.col("margin")).alias("margin")))))
+    tally = sides.groupBy("_season", "_team").agg(
+        F.sum(F.when(F.col("margin") > 0, 3).when(F.col("margin") == 0, 1).otherwise(0)).alias("h2h_points"),
+        F.sum("margin").alias("h2h_goal_difference"),
+    )
+    joined = positions.join(tally, F.col("season").eqNullSafe(F.col("_season")) & (F.col("team") == F.col("_team")), "left")
+    counted = joined.select("season", "team", "total_points", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("h2h_points", "h2h_goal_difference")], "season_rank")
+    w = Window.partitionBy("season").orderBy(F.desc("total_points"), F.desc("h2h_points"), F.desc("h2h_goal_difference"), F.asc("team"))
+    return counted.select("season", "team", "total_points", "h2h_points", "h2h_goal_difference", F.row_number().over(w).cast("long").alias("position"), "season_rank")
+
+
 def home_away_split(matches: DataFrame, points: dict = POINTS) -> DataFrame:
     """Each team's season record split into its home and away parts."""
     rec = side_records(matches, points)

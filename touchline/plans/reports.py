@@ -58,6 +58,10 @@ def league_positions(spark: SparkSession, folder: str) -> DataFrame:
     return st.league_positions(standings(spark, folder))
 
 
+def head_to_head_tiebreak_table(spark: SparkSession, folder: str) -> DataFrame:
+    return st.head_to_head_positions(_matches(spark, folder), league_positions(spark, folder))
+
+
 def home_away_split(spark: SparkSession, folder: str) -> DataFrame:
     return st.home_away_split(_matches(spark, folder))
 
