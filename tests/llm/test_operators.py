@@ -207,6 +207,27 @@ def test_sketches_and_neighbours(spark, odd):
     assert sketches.with_next(odd.select("doc_id", "text").withColumn("hashes", sketches.sketch(F.coalesce("text", F.lit(""))))).count() == odd.count()
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    long = prose(7, 3000)
+    words = long.split()
+    rows = [(n, long, " ".join(words[at : at + n]), prose(at, n)) for n in (20, 40, 60, 100) for at in range(100, 2000, 300)]
+    near = sketches.containment
+    s = {c: sketches.sketch(F.col(c)) for c in ("long", "part", "other")}
+    df = spark.createDataFrame(rows, "n int, long string, part string, other string").select("n", *[h.alias(c) for c, h in s.items()])
+    found = df.select("n", near(F.col("part"), F.col("long")), near(F.col("other"), F.col("long")), sketches.merged(F.col("part"), F.col("long")) == F.col("long")).collect()
+    assert {r[1] for r in found} <= {1.0, None} and {r[2] for r in found} <= {0.0, None}
+    assert all(r[1] == 1 for r in found if r[0] >= 60)
+    assert all(r[3] for r in found)
+
+
+def test_short_documents_are_compared_with_the_next(spark, tmp_path):
+    long = prose(7, 3000)
+    words = long.split()
+    texts = [t for at in range(0, 2000, 100) for t in (" ".join(words[at : at + 8]), long)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r["near_next"] for r in sketches.document_sketches(spark, str(tmp_path)).collect()} == {1.0}
+
+
 def test_segmentations_are_drawn_without_replacement(spark):
     model = SentencePieceProcessor(model_file=tokenizer_file(PIECES))
     every, ways = sum(1 / (rank + 10) for rank in range(model.get_piece_size())), {}

@@ -1,15 +1,17 @@
 """Document fingerprints: threshold-scaled sketches of word shingles.
 
 A sketch keeps every shingle hash below a fixed fraction of the hash range, so it
-grows with its document, the sketch of a union is the union of the sketches, and
-the containment of a short document in a very long one can be estimated.  A
-short document with few hashes that low keeps its `LEAST` lowest instead, so that
-short documents too can be told apart.
+grows with its document, and the containment of a short document in a very long
+one can be estimated.  A short document with few hashes that low keeps its `LEAST`
+lowest instead, so that short documents too can be told apart.  Two sketches are
+compared only as far up the hash range as both are complete.
 
 Everything is built from Spark SQL functions.
 
 Defined results: a NULL text counts as empty.  A text of fewer than five words is
 one shingle, and so is one without words.  Repeated rows are sketched each.
+Where a short text has no hash in the part of the range that a long text's sketch
+covers, the sketches cannot tell its containment, which is NULL.
 """
 
 from __future__ import annotations
@@ -28,26 +30,60 @@ _HASHES = 1 << 31
 BROADCAST_ROWS = 1_000_000
 
 
-def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, one_in: int = ONE_IN) -> Column:
-    """Sorted array of the retained hashes, 31-bit numbers, of a text."""
+def _named(value: Column, use) -> Column:
+    """`use(value)`: transforming a one-element array evaluates what is inside once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def shingles(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """Array of the hashes, 31-bit numbers, of all shingles of a text."""
     words = F.transform(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: F.xxhash64(w))
 
-    def shingles(w: Column) -> Column:
+    def hashes(w: Column) -> Column:
         last = F.greatest(F.size(w) - shingle_words, F.lit(0))
         return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(shingle_words)]).bitwiseAND(F.lit(_HASHES - 1)).cast("int"))
 
-    # transforming a one-element array evaluates what is inside once and names it
-    def retained(h: Column) -> Column:
-        low = F.filter(h, lambda x: x < _HASHES // one_in)
-        return F.when(F.size(low) >= LEAST, F.array_sort(F.array_distinct(low))).otherwise(F.slice(F.array_sort(F.array_distinct(h)), 1, LEAST))
+    return _named(words, hashes)
+
+
+def _retained(hashes: Column, one_in: int) -> Column:
+    def lowest(h: Column) -> Column:
+        low = F.array_sort(F.array_distinct(F.filter(h, lambda x: x < _HASHES // one_in)))
+        return _named(low, lambda some: F.when(F.size(some) >= LEAST, some).otherwise(F.slice(F.array_sort(F.array_distinct(h)), 1, LEAST)))
+
+    return _named(hashes, lowest)
+
+
+def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, one_in: int = ONE_IN) -> Column:
+    """Sorted array of the retained hashes of a text."""
+    return _retained(shingles(text, shingle_words), one_in)
+
+
+def merged(a: Column, b: Column, one_in: int = ONE_IN) -> Column:
+    """The sketch of all shingles of two texts, from their sketches."""
+    return _retained(F.array_union(a, b), one_in)
+
+
+def _complete_to(s: Column, one_in: int) -> Column:
+    """The highest number up to which a sketch holds every hash of its text."""
+    return F.when(F.size(s) < LEAST, F.lit(_HASHES - 1)).otherwise(F.greatest(F.lit(_HASHES // one_in - 1), F.element_at(s, -1)))
+
+
+def containment(a: Column, b: Column, one_in: int = ONE_IN) -> Column:
+    """Share of the smaller of two sketches that the other one holds, among the
+    hashes up to which both are complete; NULL if one has none there."""
+
+    def share(top: Column) -> Column:
+        smaller = F.least(*[F.size(F.filter(s, lambda x: x <= top)) for s in (a, b)])
+        return F.size(F.array_intersect(a, b)) / F.nullif(smaller, F.lit(0))
 
-    hashes = F.transform(F.array(words), shingles)
-    return F.transform(hashes, retained)[0]
+    return _named(F.least(_complete_to(a, one_in), _complete_to(b, one_in)), share)
 
 
-def containment(a: Column, b: Column) -> Column:
-    """Share of the smaller of two sketches that the other one holds."""
-    return F.size(F.array_intersect(a, b)) / F.least(F.size(a), F.size(b))
+def _text_containment(a: Column, b: Column) -> Column:
+    """Share of the shingles of the smaller of two texts that the other one holds."""
+    both = F.struct(F.array_distinct(shingles(a)).alias("a"), F.array_distinct(shingles(b)).alias("b"))
+    return _named(both, lambda s: F.size(F.array_intersect(s["a"], s["b"])) / F.least(F.size(s["a"]), F.size(s["b"])))
 
 
 def as_text(hashes: Column) -> Column:
@@ -94,7 +130,8 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and how like it are those of a text of which
-    the second half was replaced, and of the next document."""
+    the second half was replaced, and of the next document.  The few pairs that
+    their sketches cannot tell are compared by all their shingles."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = with_next(docs.withColumn("hashes", sketch(F.col("text"))))
     n = F.char_length("text")
@@ -107,6 +144,6 @@ def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("hashes")).alias("fingerprint"),
         as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
-        containment(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        F.coalesce(containment(F.col("hashes"), F.col("next.hashes")), F.lit(0.0)).alias("near_next"),
+        F.coalesce(containment(F.col("hashes"), F.col("edited_hashes")), _text_containment(F.col("text"), F.col("edited"))).alias("near_edited"),
+        F.coalesce(containment(F.col("hashes"), F.col("next.hashes")), _text_containment(F.col("text"), F.col("next.text")), F.lit(0.0)).alias("near_next"),
     )
