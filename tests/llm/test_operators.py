@@ -132,6 +132,29 @@ def test_repeated_passages_match_all_windows(spark):
     assert all(left[d] == t if d not in found else left[d].split() == [w for w in t.split() if w[0] == "d"] for d, t in enumerate(texts))
 
 
+def test_repeats_that_begin_with_a_frequent_phrase(spark):
+    """Two texts each share the phrase and the words after it, but not those before it."""
+    phrase, pairs = " ".join(f"p{i}" for i in range(45)), 12_000
+    texts = [f"b{d} {phrase} " + " ".join(f"s{d % pairs}_{i}" for i in range(5)) for d in range(2 * pairs)]
+    found = {(r["doc_id"], r["start"], r["end"], *r["first_doc_ids"]) for r in suffixes.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {(d, 1, 51, d - pairs) for d in range(pairs, 2 * pairs)}
+
+
+def test_repeated_windows_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "PART_ROWS", 100)  # runs of equal windows reach over several parts
+    rng, common = random.Random(5), prose(0, 52)
+    texts = [" ".join([prose(100 + rng.randrange(9), 55), common, *([common] if d % 7 == 0 else []), prose(d, 9)]) for d in range(60)]
+    firsts, want = {}, set()
+    for d, text in enumerate(texts):
+        words = text.split()
+        for at in range(len(words) - 49):
+            first = firsts.setdefault(tuple(words[at : at + 50]), (d, at))
+            if first != (d, at):
+                want.add((d, at, *first))
+    got = suffixes.repeated_windows(documents(spark, texts)).select("doc_id", "place", "first_doc_id", "first_place").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_repeats_of_odd_rows(spark, odd):
     assert suffixes.repeated_passages(odd.limit(0)).count() == 0
     kept = suffixes.without_repeats(odd)

@@ -1,19 +1,17 @@
-"""Passages that repeat, by a sparse suffix array over words.
+"""Passages that repeat, by the hashes of their windows of words.
 
-Only suffixes at minimisers are kept: positions whose next `HEAD` words have the
-smallest hash within a window.  The window is so wide that every passage of
-`min_words` words holds one, and holds its head.  Suffixes are sorted by head and
-by the words around it, neighbours are compared, and matches are extended to the
-left and to the right; what then has `min_words` words or more is a repeat.  The
-words around a head reach to the next suffixes, so longer passages are covered
-by several matches that overlap.
+A passage repeats if each of its windows of `min_words` words occurs at an earlier
+place.  Most windows are ruled out by their minimiser: the run of `HEAD` words
+inside them that has the smallest hash.  Equal windows have equal minimisers, so
+only windows whose minimiser occurs twice are sorted, by hash and then by place.
+The first of each run of equal windows is the one that the others repeat.
 
-The sorted suffixes are compared in blocks, wherever they lie in the order, so a
-passage that very many documents hold is spread over tasks.  The suffixes at the
-edges of the blocks meet in a further, far smaller round.
+The sorted windows are dealt into even parts, wherever runs begin and end, so a
+passage that very many documents hold is spread over tasks.  Runs that reach over
+the edge of a part get their first place from a small table of such runs.
 
 A first pass marks, in a bitmap of fixed size, which heads occur twice; only
-their suffixes are sorted.  A full bitmap lets more through and changes nothing
+their windows are sorted.  A full bitmap lets more through and changes nothing
 else.
 
 Defined results: words are what ASCII white space separates, compared exactly.
@@ -31,13 +29,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.common import in_small_parts, materialise, read_table, texts_as_bytes
+from touchline.llm.common import in_small_parts, read_table, texts_as_bytes
+from touchline.session import fresh_folder
 
 MIN_WORDS = 50
 BITMAP_BITS = 27
-BLOCK = 20_000
-NEIGHBOURS = 4
-_SUFFIX = "head long, before binary, after binary, doc_id long, text_key long, place int"
+PART_ROWS = 500_000
+_WINDOW = "window long, head int, doc_id long, text_key long, place int"
+_FIRST = "first_doc_id long, first_text_key long, first_place int, edge boolean"
 
 
 def _head_words(min_words: int) -> int:
@@ -75,18 +74,18 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def minimisers(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions and head hashes of a text's sparse suffixes, and its word hashes."""
+    """Hashes of a text's minimisers, the minimiser of every window, and the word hashes."""
     tokens = text.split()
     words = np.fromiter(map(xxhash.xxh64_intdigest, tokens), dtype=np.uint64, count=len(tokens))
     if len(words) < min_words:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64), words
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), words
     size = _head_words(min_words)
     heads, width = _run_hashes(words, size), min_words - size + 1
     low = _sliding(heads, width, np.minimum)
     edge = np.zeros(width - 1, dtype=np.uint64)
     # a head is the lowest of some window if the highest of its windows' minima is its own hash
-    chosen = np.flatnonzero(_sliding(np.concatenate([edge, low, edge]), width, np.maximum) == heads)
-    return chosen, heads[chosen], words
+    chosen = _sliding(np.concatenate([edge, low, edge]), width, np.maximum) == heads
+    return heads[chosen], low, words
 
 
 def _repeated_heads(docs: DataFrame, min_words: int) -> np.ndarray:
@@ -94,7 +93,7 @@ def _repeated_heads(docs: DataFrame, min_words: int) -> np.ndarray:
 
     def heads(batches):
         for b in batches:
-            found = [minimisers(t, min_words)[1] for t in texts_as_bytes(b.column("text"))]
+            found = [minimisers(t, min_words)[0] for t in texts_as_bytes(b.column("text"))]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], ["head"])
 
     twice = docs.select("text").mapInArrow(in_small_parts(heads), "head long").groupBy("head").count().filter("count > 1")
@@ -105,146 +104,76 @@ def _repeated_heads(docs: DataFrame, min_words: int) -> np.ndarray:
     return bitmap
 
 
-def _around(words: np.ndarray, at: np.ndarray, reach: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Short hashes, never 0, of the words before each head, nearest first, and after it; 0 past the text's ends."""
-    short = (words >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
-    padded = np.concatenate([np.zeros(reach, np.uint16), short, np.zeros(reach, np.uint16)])
-    steps = np.arange(reach)
-    return padded[at[:, None] + reach - 1 - steps], padded[at[:, None] + reach + size + steps]
-
-
-def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
+def _windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every window whose minimiser occurs twice, with 32 bits of the minimiser
+    beside its own hash, so that different windows do not pass for equal."""
     bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_heads(docs, min_words))
-    size, mask = _head_words(min_words), np.uint64((1 << BITMAP_BITS) - 1)
-    reach = min_words - size
+    mask = np.uint64((1 << BITMAP_BITS) - 1)
 
     def collect(batches):
         for b in batches:
             for doc_id, key, text in zip(b.column("doc_id").to_pylist(), b.column("text_key").to_pylist(), texts_as_bytes(b.column("text"))):
-                at, heads, words = minimisers(text, min_words)
+                _, heads, words = minimisers(text, min_words)
                 low = heads & mask
-                twice = (bitmap.value[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                at, heads = at[twice], heads[twice]
+                at = np.flatnonzero((bitmap.value[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1)
                 if len(at):
-                    before, after = _around(words, at, reach, size)
                     yield pa.RecordBatch.from_pydict({
-                        "head": pa.array(heads.view(np.int64)),
-                        "before": _binary(before), "after": _binary(after),
+                        "window": pa.array(_run_hashes(words, min_words)[at].view(np.int64)),
+                        "head": pa.array(heads[at].astype(np.uint32).view(np.int32)),
                         "doc_id": pa.array(np.full(len(at), doc_id)), "text_key": pa.array(np.full(len(at), key)),
                         "place": pa.array(at.astype(np.int32)),
                     })
 
     keyed = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    return keyed.mapInArrow(in_small_parts(collect), _SUFFIX)
-
-
-def _binary(rows: np.ndarray) -> pa.Array:
-    width = rows.shape[1] * 2
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.arange(len(rows) + 1, dtype=np.int32) * width), pa.py_buffer(np.ascontiguousarray(rows))])
-
-
-def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words two contexts share from their head on."""
-    same = np.zeros((len(a), a.shape[1] + 1), dtype=bool)
-    same[:, :-1] = (a == b) & (a != 0)
-    return same.argmin(axis=1)
-
-
-def _compare(block: pa.Table, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Matches within one sorted block, and the rows that stand for its edges.
-
-    A suffix meets the first occurrence of its run of matching neighbours and its
-    nearest neighbours themselves, once in the order of the words before the
-    heads and once in that of the words after them.
-    """
-    n, size = block.num_rows, _head_words(min_words)
-    head, doc, key, place = (block.column(c).to_numpy() for c in ("head", "doc_id", "text_key", "place"))
-    raw = [b"".join(block.column(c).to_pylist()) for c in ("before", "after")]
-    before, after = (np.frombuffer(r, dtype=np.uint16).reshape(n, -1) for r in raw)
-    earlier = np.empty(n, dtype=np.int64)  # rank in order of doc_id and place
-    by_rank = np.lexsort((place, key, doc))
-    earlier[by_rank] = np.arange(n)
-
-    start, end = place.astype(np.int64), place.astype(np.int64)
-    first, longest = np.full(n, -1), np.zeros(n, dtype=np.int64)
-
-    def meet(i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """Extend the matches of rows i with those rows j that are earlier."""
-        left, right = _shared(before[i], before[j]), _shared(after[i], after[j])
-        matched = (head[i] == head[j]) & (left + size + right >= min_words)
-        good = matched & (earlier[j] < earlier[i]) & ((doc[j] != doc[i]) | (key[j] != key[i]) | (place[j] != place[i]))
-        i, j, left, right = i[good], j[good], left[good], right[good]
-        low, high = place[i] - left, place[i] + size + right
-        same_text = (doc[j] == doc[i]) & (key[j] == key[i])
-        low = np.where(same_text, np.maximum(low, place[j] + size + right), low)  # the first place itself stays
-        some = low < high
-        i, j, low, high = i[some], j[some], low[some], high[some]
-        fresh = first[i] < 0
-        start[i] = np.where(fresh, low, np.minimum(start[i], low))
-        end[i] = np.where(fresh, high, np.maximum(end[i], high))
-        longer = high - low > longest[i]
-        first[i[longer]], longest[i[longer]] = j[longer], (high - low)[longer]
-        return matched
-
-    edges = [0, n - 1]
-    width = before.shape[1] * 2
-    for order in (np.arange(n), np.lexsort((np.frombuffer(raw[1], dtype=f"S{width}"), head))):
-        linked = meet(order[:-1], order[1:])
-        meet(order[1:], order[:-1])
-        starts = np.flatnonzero(np.r_[True, ~linked])
-        run = np.cumsum(np.r_[True, ~linked]) - 1
-        firsts = by_rank[np.minimum.reduceat(earlier[order], starts)]
-        meet(order, firsts[run])
-        edges += [firsts[run[0]], firsts[run[-1]]]
-        for step in range(2, NEIGHBOURS + 1):
-            meet(order[:-step], order[step:])
-            meet(order[step:], order[:-step])
-    hit = np.flatnonzero(first >= 0)
-    return np.stack([doc[hit], key[hit], start[hit], end[hit], doc[first[hit]]]), np.unique(edges)
-
-
-def _round(suffixes: DataFrame, rows: int, min_words: int) -> DataFrame:
-    columns = ["head", "before", "after", "doc_id", "text_key", "place"]
-
-    def compare(batches):
-        held, size = [], 0
-
-        def result():
-            block = pa.Table.from_batches(held)
-            (doc, key, start, end, first), edges = _compare(block, min_words)
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(doc), pa.int64()), pa.nulls(len(doc), pa.binary()), pa.nulls(len(doc), pa.binary()), pa.array(doc), pa.array(key), pa.nulls(len(doc), pa.int32()), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(first)], names)
-            edge = block.take(pa.array(edges)).combine_chunks()
-            none = pa.nulls(len(edges), pa.int32())
-            yield pa.RecordBatch.from_arrays([*(edge.column(c).combine_chunks() for c in columns), none, none, pa.nulls(len(edges), pa.int64())], names)
-
-        names = [*columns, "start", "end", "first_doc_id"]
-        for b in batches:
-            held.append(b)
-            size += b.num_rows
-            if size >= BLOCK:
-                yield from result()
-                held, size = [], 0
-        if size:
-            yield from result()
-
-    parts = max(1, rows // (4 * BLOCK))
-    ordered = suffixes.coalesce(1) if rows <= BLOCK else suffixes.repartitionByRange(parts, *columns)
-    return materialise(ordered.sortWithinPartitions(*columns).mapInArrow(in_small_parts(compare), f"{_SUFFIX}, start int, end int, first_doc_id long"))
-
-
-def matches(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Words [start, end) of a document that an earlier place holds too; matches
-    of one document may overlap."""
-    suffixes = materialise(_suffixes(docs, min_words))
-    found = None
-    while True:
-        rows = suffixes.count()
-        compared = _round(suffixes, rows, min_words)
-        part = compared.filter("start is not null").select("doc_id", "text_key", "start", "end", "first_doc_id")
-        found = part if found is None else found.union(part)
-        if rows <= BLOCK:
-            return found
-        suffixes = compared.filter("start is null").select("head", "before", "after", "doc_id", "text_key", "place")
+    return keyed.mapInArrow(in_small_parts(collect), _WINDOW)
+
+
+def _with_firsts(batches):
+    """The later rows of every run of equal windows in one sorted part, with the
+    run's first place.  The first rows of the part's first and last run come too,
+    marked as `edge`: these runs may begin before the part or go on after it."""
+    names = ["window", "head", "doc_id", "text_key", "place"]
+    run = None  # the first row of the run at hand
+
+    def rows(columns, firsts, edge):
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns), *map(pa.array, firsts), pa.array(np.full(len(columns[0]), edge))], [*names, "first_doc_id", "first_text_key", "first_place", "edge"])
+
+    for b in batches:
+        if not b.num_rows:
+            continue
+        columns = [b.column(n).to_numpy() for n in names]
+        if run is None:
+            opening = run = [c[:1] for c in columns]
+            yield rows(run, run[2:], True)
+        else:  # the run can go on in this batch
+            columns = [np.concatenate([r, c]) for r, c in zip(run, columns)]
+        new = np.r_[True, (columns[0][1:] != columns[0][:-1]) | (columns[1][1:] != columns[1][:-1])]
+        starts = np.flatnonzero(new)
+        first = starts[np.cumsum(new) - 1]
+        yield rows([c[~new] for c in columns], [c[first[~new]] for c in columns[2:]], False)
+        run = [c[starts[-1:]] for c in columns]
+    if run is not None and any(a[0] != b[0] for a, b in zip(run, opening)):
+        yield rows(run, run[2:], True)
+
+
+def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every window of `min_words` words that an earlier place holds too, with the first such place."""
+    spark = docs.sparkSession
+    # as Parquet, because ids and places that rise by one take little room there
+    path = fresh_folder(spark, "windows")
+    _windows(docs, min_words).write.parquet(path)
+    windows = spark.read.schema(_WINDOW).parquet(path)
+    columns = windows.columns
+    parts = windows.count() // PART_ROWS + 1
+    ordered = windows.repartitionByRange(parts, *columns).sortWithinPartitions(*columns)
+    path = fresh_folder(spark, "repeats")
+    ordered.mapInArrow(in_small_parts(_with_firsts), f"{_WINDOW}, {_FIRST}").write.parquet(path)
+    found = spark.read.schema(f"{_WINDOW}, {_FIRST}").parquet(path)
+    # at most two runs for each part
+    firsts = found.filter("edge").groupBy("window", "head").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first"))
+    joined = found.join(F.broadcast(firsts), ["window", "head"], "left")
+    resolved = joined.select("doc_id", "text_key", "place", *[F.coalesce(f"first.{c}", f"first_{c}").alias(f"first_{c}") for c in columns[2:]])
+    return resolved.filter("doc_id != first_doc_id or text_key != first_text_key or place != first_place")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -252,11 +181,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     reach, with the documents that hold them first."""
     by_start = Window.partitionBy("doc_id", "text_key").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    spans = matches(docs, min_words).groupBy("doc_id", "text_key", "start", "end").agg(F.collect_set("first_doc_id").alias("firsts"))
+    same_text = (F.col("doc_id") == F.col("first_doc_id")) & (F.col("text_key") == F.col("first_text_key"))
+    start = F.when(same_text, F.greatest("place", F.col("first_place") + min_words)).otherwise(F.col("place"))  # the first place itself stays
+    spans = repeated_windows(docs, min_words).select("doc_id", "text_key", start.alias("start"), (F.col("place") + min_words).alias("end"), "first_doc_id")
     apart = spans.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
-    numbered = apart.withColumn("passage", F.sum("new").over(by_start))
-    merged = numbered.groupBy("doc_id", "text_key", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("firsts")))).alias("first_doc_ids"))
-    # within one text, what is left of a match beside its first place can be short
+    numbered = apart.withColumn("passage", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = numbered.groupBy("doc_id", "text_key", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids"))
+    # within one text, what is left of a window beside its first place can be short
     return merged.filter(F.col("end") - F.col("start") >= min_words).select("doc_id", "text_key", "start", "end", "first_doc_ids")
 
 
