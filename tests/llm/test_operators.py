@@ -3,6 +3,7 @@
 All texts, vectors and labels are made up for the tests.
 """
 
+import hashlib
 import itertools
 import math
 import random
@@ -17,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from touchline.llm import language, nearest, packing, quality, segmentation, sharding, simhash, sketches, suffixes, token_counts
 from touchline.llm.graph import components
-from touchline.llm.tokens import BYTE_LEVEL, PIECES, tokenizer_file
+from touchline.llm.tokens import BYTE_LEVEL, PIECES, ByteIds, tokenizer_file
 
 WORDS = [a + b + c for a in "bdfglmnprt" for b in "aeiou" for c in ["", "n", "st", "ri"]]
 ODD = [None, "", " ", "\n\t", "a", "!!!", "ünï €  𝄞", "<|endoftext|> x", "word " * 3000]
@@ -43,17 +44,50 @@ def test_languages_are_told_apart(spark, odd):
     samples = {"en": "the house of the king and the queen with ", "es": "la casa del rey y de la reina con los ", "de": "das haus des königs und der königin mit "}
     rows = [(i, " ".join(random.Random(i).choices(samples[k].split(), k=30)), k) for i, k in enumerate(list(samples) * 20)]
     trees = language.train(spark.createDataFrame(rows + [(99, None, "en"), (98, "x", None)], "doc_id long, text string, lang string"))
-    held = spark.createDataFrame([(i, s[::1], k) for i, (k, s) in enumerate(samples.items())], "doc_id long, text string, want string")
+    held = spark.createDataFrame([(i, s, k) for i, (k, s) in enumerate(samples.items())], "doc_id long, text string, want string")
     got = {r["doc_id"]: r["lang_pred"] for r in language.identify(held, trees).collect()}
     assert got == dict(enumerate(samples))
     found = language.identify(odd, trees).collect()
     assert len(found) == odd.count()
     assert {r["lang_pred"] for r in found if r["doc_id"] in (0, 1, 2, 3, 5)} == {"und"}
     assert language.keep_identified(odd, trees).columns == odd.columns
+    signs = documents(spark, ["½ ²", "3 ¼!", "½ e"])  # numbers are no letters
+    assert [r["lang_pred"] == "und" for r in language.identify(signs, trees).orderBy("doc_id").collect()] == [True, True, False]
     nothing = language.train(odd.limit(0))
     assert {r["lang_pred"] for r in language.identify(odd, nothing).collect()} == {"und"}
 
 
+def code_length_by_hand(text, samples):
+    """Bits of a text by escapes from longer to shorter contexts, byte by byte."""
+    follow = {}
+    for sample in samples:
+        data = b"   " + sample.encode()
+        for i in range(3, len(data)):
+            for k in range(4):
+                follow.setdefault(data[i - k : i], Counter())[data[i]] += 1
+    data, bits = b"   " + text.encode(), 0.0
+    for i in range(3, len(data)):
+        for k in (3, 2, 1, 0):
+            seen = follow.get(data[i - k : i], {})
+            total = sum(seen.values()) + len(seen)
+            if data[i] in seen:
+                bits += math.log2(total / seen[data[i]])
+                break
+            bits += math.log2(total / len(seen)) if seen else 0
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_equal_those_by_hand(spark):
+    samples = {"el": ["το σπίτι του βασιλιά", "η βασίλισσα"], "ru": ["дом короля и королевы", "королева дома"]}
+    rows = [(i, t, k) for i, (k, t) in enumerate((k, t) for k, own in samples.items() for t in own)]
+    trees = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["король", "σπίτια", "zz король", ""]
+    want = [[code_length_by_hand(t, own) for own in samples.values()] for t in texts]
+    assert trees.languages == list(samples) and np.allclose(trees.bits([t.encode() for t in texts]), want)
+
+
 def test_quality_separates_held_out_documents(spark, odd):
     good = [prose(i, 80).capitalize() + "." for i in range(60)]
     bad = [" ".join(w.upper() + "!!" for w in prose(i, 80).split()) for i in range(60)]
@@ -180,6 +214,45 @@ def test_packing_holds_every_token_once(spark, odd):
     assert packing.pack(odd.limit(0), path).count() == 0
 
 
+def test_rests_that_never_fit_are_joined_in_time(monkeypatch):
+    monkeypatch.setattr(packing, "HELD", 5)
+    packer = packing.Packer(100, 0)
+    for i in range(200):
+        packer.add(i, bytes(4 * 60))
+        assert packer.levels.sum() <= 5
+    packer.finish()
+    filled = Counter()
+    for _, _, length, _, sequence, _, _ in packer.done:
+        filled[sequence] += length
+    assert sum(filled.values()) == 200 * 60 and sum(n < 100 for n in filled.values()) <= 200 // 5
+
+
+def test_fill_levels_minimise_the_sum_of_squares():
+    draw, packer = random.Random(4), packing.Packer(16, 0)
+    for i in range(600):
+        size, before = draw.randint(1, 15), packer.levels.copy()
+
+        def after(level):
+            n = before.copy()
+            n[level] -= level > 0
+            n[level + size] += level + size < 16
+            return int((n**2).sum())
+
+        best = min(after(level) for level in range(17 - size) if not level or before[level])
+        packer.add(i, bytes(4 * size))
+        assert int((packer.levels**2).sum()) == best
+
+
+def test_ids_equal_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    path, draw = tokenizer_file(BYTE_LEVEL), random.Random(2)
+    signs = [*map(chr, range(0x250)), *map(chr, range(0x2000, 0x2070)), "\u3000", "\ufeff", "中", "𝄞", "٠", "  ", " ", " ", "'s", "'LL", "<|endoftext|>", "\r\n"]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 30))) for _ in range(5000)] + ["a" * 50_000, " " * 50_000]
+    ours, theirs = ByteIds(path), Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert all(np.frombuffer(ours.ids(t), "<u4").tolist() == e.ids for t, e in zip(texts, theirs))
+
+
 def test_token_counts_equal_the_library(spark, odd):
     from sentencepiece import SentencePieceProcessor
 
@@ -191,6 +264,28 @@ def test_token_counts_equal_the_library(spark, odd):
         assert found == {i: (len((t or "").encode()), len(model.encode(t or ""))) for i, t in enumerate(texts)}
 
 
+def test_scores_are_exact_for_large_components(spark):
+    draw = np.random.default_rng(8)
+    rows = [(i, (draw.integers(-(1 << 41), 1 << 41, 3) / 2**20).tolist()) for i in range(60)]
+    found = nearest.top_by_inner_product(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, top=59).collect()
+    whole = {i: [math.floor(1024 * x) for x in v] for i, v in rows}
+    assert {r["vec_id"]: r["score"] for r in found} == {i: sum(a * b for a, b in zip(whole[0], whole[i])) for i in range(1, 60)}
+    huge = spark.createDataFrame([(0, [1e300]), (1, [1e300]), (2, [-3.0]), (3, [0.0])], "vec_id long, embedding array<double>")
+    assert [r["score"] for r in nearest.top_by_inner_product(huge, F.col("vec_id") == 0).orderBy("rank").collect()] == [nearest.GREATEST, 0, -nearest.GREATEST]
+
+
+def test_far_annuli_stay_closed(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    centres = draw.normal(size=(40, 16)) * 20
+    points = centres[np.arange(20_000) % 40] + draw.normal(size=(20_000, 16)) * 0.1
+    norms = np.linalg.norm(points, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v) for i, v in enumerate((points / norms).tolist())], "vec_id long, embedding array<double>")
+    opened, search = [], nearest._search
+    monkeypatch.setattr(nearest, "_search", lambda pairs, *rest: opened.append(pairs.count()) or search(pairs, *rest))
+    assert nearest.top_by_inner_product(table, F.col("vec_id") < 40).count() == 400
+    assert sum(opened) < 40 * 8  # of at least 40 annuli for each query
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(700, 8)).round(1)
@@ -233,22 +328,33 @@ def test_sketches_and_neighbours(spark, odd):
 def test_short_texts_are_found_in_long_ones(spark):
     long = prose(7, 3000)
     words = long.split()
-    rows = [(n, long, " ".join(words[at : at + n]), prose(at, n)) for n in (20, 40, 60, 100) for at in range(100, 2000, 300)]
+    rows = [(long, " ".join(words[at : at + n]), prose(at, n)) for n in (20, 40, 60, 100) for at in range(100, 2000, 300)]
     near = sketches.containment
     s = {c: sketches.sketch(F.col(c)) for c in ("long", "part", "other")}
-    df = spark.createDataFrame(rows, "n int, long string, part string, other string").select("n", *[h.alias(c) for c, h in s.items()])
-    found = df.select("n", near(F.col("part"), F.col("long")), near(F.col("other"), F.col("long")), sketches.merged(F.col("part"), F.col("long")) == F.col("long")).collect()
-    assert {r[1] for r in found} <= {1.0, None} and {r[2] for r in found} <= {0.0, None}
-    assert all(r[1] == 1 for r in found if r[0] >= 60)
-    assert all(r[3] for r in found)
-
-
-def test_short_documents_are_compared_with_the_next(spark, tmp_path):
-    long = prose(7, 3000)
-    words = long.split()
-    texts = [t for at in range(0, 2000, 100) for t in (" ".join(words[at : at + 8]), long)]
-    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
-    assert {r["near_next"] for r in sketches.document_sketches(spark, str(tmp_path)).collect()} == {1.0}
+    df = spark.createDataFrame(rows, "long string, part string, other string").select(*[h.alias(c) for c, h in s.items()])
+    found = df.select(near(F.col("part"), F.col("long")), near(F.col("other"), F.col("long")), sketches.merged(F.col("part"), F.col("long")) == F.col("long")).collect()
+    assert {tuple(r) for r in found} == {(1.0, 0.0, True)}
+
+
+def test_document_sketches(spark, tmp_path):
+    texts = [prose(i, n) for i, n in enumerate((200, 300, 40, 500))] + ["", "ñ 𝄞"]
+    documents(spark, [*texts[:5], None, texts[5]]).write.parquet(str(tmp_path / "documents.parquet"))
+    texts.insert(5, "")
+
+    def hashes(text):  # 31 bits of the hash of the hashes of five words
+        return {x for (x,) in spark.createDataFrame([(text,)], "t string").select(F.explode(sketches.shingles(F.col("t")))).collect() if x < 1 << 30}
+
+    def alike(a, b):
+        a, b = hashes(a), hashes(b)
+        return len(a & b) / min(len(a), len(b)) if a and b else float(len(a) == len(b))
+
+    for r in sketches.document_sketches(spark, str(tmp_path)).collect():
+        text, following = texts[r["doc_id"]], texts[r["doc_id"] - 1]
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        assert r["n_chars"] == len(text) and r["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert r["near_edited"] == alike(text, edited) and r["near_next"] == alike(text, following)
+        assert r["fingerprint"] == "".join(f"{x:08x}" for x in sorted(hashes(text)))
 
 
 def test_segmentations_are_drawn_without_replacement(spark):

@@ -1,9 +1,10 @@
 """Language identification by prediction by partial matching.
 
-Every language has a byte context tree of depth three with frozen counts.  A
-symbol costs its code length in the longest context that has seen it; each
-context that has not adds the code length of an escape (method C, without
-exclusions).  The language with the shortest code for the whole text wins.
+Every language has a byte context tree of depth three with frozen counts.  A byte
+costs its code length in the longest context that has seen it; each context that
+has not adds the code length of an escape (method C, without exclusions).  The
+language with the shortest code for the whole text wins.  Every byte value counts,
+so all scripts can be told apart, and trees hold only what was seen.
 
 Training is bounded: at most about `rows_per_language` documents per language,
 chosen by hash.  Scoring covers every byte of every text.
@@ -24,13 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.common import chunks, empty_caches, id_remainder, keep_rows, read_table, texts_as_bytes
+from touchline.llm.common import chunks, id_remainder, keep_rows, read_table, texts_as_bytes
 
 DEPTH = 3
-SYMBOLS = 48
 ROWS_PER_LANGUAGE = 3000
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")  # takes signs such as the one for a half for letters
 _GAP = b" " * DEPTH
 
 
@@ -47,82 +47,71 @@ def _folded() -> np.ndarray:
 _FOLD = _folded()
 
 
-def _grams(texts: list[bytes], alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Context-and-symbol code of every byte of the joined texts, and each
-    text's start and end among them.  Texts stand after a gap of spaces, so no
-    context reaches into another text."""
-    data = np.frombuffer(_GAP + _GAP.join(texts) + _GAP, dtype=np.uint8)
-    s = alphabet[data].astype(np.int32)
-    code = s[: len(s) - DEPTH].copy()
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the joined texts with the `DEPTH` bytes before it, as one
+    number, and each text's start and end among them.  Texts stand after a gap of
+    spaces, so no context reaches into another text."""
+    data = _FOLD[np.frombuffer(_GAP + _GAP.join(texts) + _GAP, dtype=np.uint8)].astype(np.uint32)
+    code = data[: len(data) - DEPTH].copy()
     for k in range(1, DEPTH + 1):
-        code *= SYMBOLS
-        code += s[k : len(s) - DEPTH + k]
+        code <<= 8
+        code |= data[k : len(data) - DEPTH + k]
     lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
     ends = np.cumsum(lengths + DEPTH) - DEPTH
     return code, np.stack([ends - lengths, ends], axis=1)
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _LETTER_OR_NUMBER.finditer(text))
+
+
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value beside each wanted key, 0 where it isn't among the sorted keys."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+class ContextTree:
+    """Counts of the bytes that follow each context of a language, for contexts of
+    every length up to `DEPTH`; only what was seen is stored."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        self.orders = []
+        for order in range(DEPTH + 1):
+            grams, place = np.unique(codes & np.uint32((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            seen = np.bincount(place, counts)
+            contexts, place, kinds = np.unique(grams >> np.uint32(8), return_inverse=True, return_counts=True)
+            self.orders.append((grams, seen, contexts, np.bincount(place, seen), kinds.astype(float)))
+
+    def bits(self, codes: np.ndarray) -> np.ndarray:
+        """Code length of the last byte of each code after the bytes before it."""
+        bits = np.full(len(codes), 8.0)
+        for order, (grams, seen, contexts, totals, kinds) in enumerate(self.orders):
+            gram = codes & np.uint32((1 << 8 * (order + 1)) - 1)
+            n, total, kind = _find(grams, seen, gram), _find(contexts, totals, gram >> np.uint32(8)), _find(contexts, kinds, gram >> np.uint32(8))
+            # a context that was never seen passes the byte on at no cost
+            escaped = bits + np.log2(np.maximum(total + kind, 1) / np.maximum(kind, 1))
+            bits = np.where(n > 0, np.log2(np.maximum(total + kind, 1) / np.maximum(n, 1)), escaped)
+        return bits
+
+
 @dataclass
 class ContextTrees:
-    """Counts of (context, symbol) codes per language, sparse."""
-
-    alphabet: np.ndarray
     languages: list[str]
-    codes: list[np.ndarray]
-    counts: list[np.ndarray]
-
-    def code_lengths(self) -> list[np.ndarray]:
-        """Per language, the cost of every (context, symbol) in 1/256 bit."""
-        if not hasattr(self, "_lengths"):
-            self._lengths = [_cost(c, n) for c, n in zip(self.codes, self.counts)]
-        return self._lengths
+    trees: list[ContextTree]
 
     def bits(self, texts: list[bytes]) -> np.ndarray:
         """Code length in bits of each text (rows) under each language."""
-        code, spans = _grams(texts, self.alphabet)
-        out = np.zeros((len(texts), len(self.languages)))
+        code, spans = _grams(texts)
+        codes, place = np.unique(code, return_inverse=True)
+        out = np.zeros((len(texts), len(self.trees)))
         full = spans[:, 1] > spans[:, 0]
-        for k, cost in enumerate(self.code_lengths()):
+        for k, tree in enumerate(self.trees):
             if full.any():
                 # the appended zero lets the last span end at the end of the codes
-                sums = np.add.reduceat(np.append(cost[code], np.int16(0)), spans[full].ravel(), dtype=np.int64)
-                out[full, k] = sums[::2] / 256
+                out[full, k] = np.add.reduceat(np.append(tree.bits(codes)[place], 0), spans[full].ravel())[::2]
         return out
 
-    def __getstate__(self):
-        return {k: v for k, v in self.__dict__.items() if k != "_lengths"}
-
-
-def _cost(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Resolve escapes once for all contexts, shortest first."""
-    full = np.zeros(SYMBOLS ** (DEPTH + 1), dtype=np.float32)
-    full[codes] = counts
-    lower = np.full(SYMBOLS, np.log2(SYMBOLS), dtype=np.float32)[None, :]
-    for order in range(DEPTH + 1):
-        seen = full.reshape(-1, SYMBOLS ** (order + 1)).sum(axis=0).reshape(-1, SYMBOLS)
-        total = seen.sum(axis=1, keepdims=True)
-        kinds = (seen > 0).sum(axis=1, keepdims=True).astype(np.float32)
-        base = np.maximum(total + kinds, 1)
-        # an unseen context passes the symbol on at no cost
-        escape = np.where(kinds > 0, np.log2(base / np.maximum(kinds, 1)), 0)
-        # contexts that differ in their first symbol alone share the shorter one
-        cost = (escape.reshape(-1, len(lower), 1) + lower).astype(np.float32, copy=False).reshape(seen.shape)
-        known = seen > 0
-        cost[known] = np.log2(np.broadcast_to(base, seen.shape)[known] / seen[known])
-        lower = cost
-    lower *= 256
-    return np.minimum(np.rint(lower, out=lower), 32767, out=lower).astype(np.int16).ravel()
-
-
-def _histogram(batches):
-    """Folded bytes of the sample per language."""
-    empty_caches()
-    for b in batches:
-        for lang, text in zip(b.column("lang").to_pylist(), texts_as_bytes(b.column("text"))):
-            n = np.bincount(_FOLD[np.frombuffer(text, dtype=np.uint8)], minlength=256)
-            k = np.flatnonzero(n)
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(k), pa.string()), "code": pa.array(k, pa.int32()), "n": pa.array(n[k], pa.int64())})
-
 
 def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> ContextTrees:
     """Fit the trees on rows of (doc_id, text, lang); NULL texts and languages
@@ -131,17 +120,10 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Co
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return ContextTrees(_FOLD * 0, [], [], [])
+        return ContextTrees([], [])
     share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, rows_per_language / n))) for k, n in sizes.items()])
     sample = rows.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < share * (1 << 30)).select("text", "lang")
 
-    bytes_seen = sample.mapInArrow(_histogram, "lang string, code int, n long")
-    common = bytes_seen.groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(SYMBOLS - 1).collect()
-    alphabet = np.zeros(256, dtype=np.uint8)  # symbol 0 stands for all rare bytes
-    for k, r in enumerate(sorted(common, key=lambda r: r["code"]), start=1):
-        alphabet[r["code"]] = k
-    alphabet = alphabet[_FOLD]
-
     def count(batches):
         for b in batches:
             langs = np.array(b.column("lang").to_pylist(), dtype=object)
@@ -149,17 +131,17 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Co
             for lang in set(langs):
                 own = [texts[i] for i in np.flatnonzero(langs == lang)]
                 for lo, hi in chunks(own):
-                    code, spans = _grams(own[lo:hi], alphabet)
+                    code, spans = _grams(own[lo:hi])
                     inside = np.zeros(len(code) + 1, dtype=np.int8)
                     np.add.at(inside, spans[:, 0], 1)
                     np.add.at(inside, spans[:, 1], -1)
                     k, n = np.unique(code[np.cumsum(inside[:-1]) > 0], return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(k), pa.string()), "code": pa.array(k, pa.int32()), "n": pa.array(n, pa.int64())})
+                    yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(k), pa.string()), "code": pa.array(k, pa.int64()), "n": pa.array(n, pa.int64())})
 
-    counted = sample.mapInArrow(count, "lang string, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
-    by = {k: g for k, g in counted.groupby("lang")}
+    counted = sample.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()
+    by = {k: g for k, g in counted.to_pandas().groupby("lang")}
     languages = [k for k in languages if k in by]
-    return ContextTrees(alphabet, languages, [by[k]["code"].to_numpy() for k in languages], [by[k]["n"].to_numpy() for k in languages])
+    return ContextTrees(languages, [ContextTree(by[k]["code"].to_numpy().astype(np.uint32), by[k]["n"].to_numpy()) for k in languages])
 
 
 def _predict(model: ContextTrees, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +153,7 @@ def _predict(model: ContextTrees, texts: list[bytes]) -> tuple[np.ndarray, np.nd
             break
         bits = model.bits(texts[lo:hi])
         weight = np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000))
-        worded = np.array([_LETTER.search(t.decode("utf-8", "replace")) is not None for t in texts[lo:hi]])
+        worded = np.array([has_letter(t.decode("utf-8", "replace")) for t in texts[lo:hi]])
         best[lo:hi] = np.where(worded, bits.argmin(axis=1), len(model.languages))
         score[lo:hi] = np.where(worded, 1 / weight.sum(axis=1), 0)
     return best, score

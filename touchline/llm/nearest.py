@@ -14,6 +14,8 @@ Defined results: vectors that are NULL or hold a NULL or a number that isn't
 finite take no part, as do rows without a vec_id; shorter vectors count as if
 filled with zeros.  Rows that repeat an id and a vector count once, and rows with
 the query's own id are never its result.  Ties go to the smaller vec_id.
+Components and scores beyond 64 bits count as the greatest or least 64-bit number.
+An empty table gives an empty result.  Only `vec_id` and `embedding` are read.
 """
 
 from __future__ import annotations
@@ -32,11 +34,24 @@ PIVOT_SAMPLE = 4096
 ANNULUS = 512
 FIRST_ANNULI = 4
 QUERIES_TOGETHER = 256
+GREATEST = (1 << 63) - 1
 
 
 def _vectors(column: pa.Array, width: int) -> np.ndarray:
-    """Rows of 32-bit integers, stored as binary, as a matrix of doubles."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.int32).reshape(-1, width).astype(np.float64)
+    """Rows of 64-bit integers, stored as binary, as a matrix of doubles."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.int64).reshape(-1, width).astype(np.float64)
+
+
+def integer_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact inner products of all rows of `a` with all rows of `b`."""
+    x, y = a.astype(np.float64), b.astype(np.float64)
+    near = x @ y.T
+    largest = np.linalg.norm(x, axis=1).max(initial=0) * np.linalg.norm(y, axis=1).max(initial=0)
+    if largest < 1 << 53:  # every partial sum is exact in doubles
+        return near.astype(np.int64)
+    fits = np.abs(near) < (1 << 63) * (1 - 1e-9)
+    # 64-bit sums wrap around on the way, but end right where the result fits
+    return np.where(fits, a @ b.T, np.where(near > 0, GREATEST, -GREATEST))
 
 
 def quantised(table: DataFrame, scale: int) -> tuple[DataFrame, int]:
@@ -49,11 +64,12 @@ def quantised(table: DataFrame, scale: int) -> tuple[DataFrame, int]:
         for b in batches:
             lists = b.column("embedding")
             sizes = np.diff(lists.offsets.to_numpy())
-            out = np.zeros((len(lists), width), dtype=np.int32)
+            out = np.zeros((len(lists), width), dtype=np.int64)
             values = np.floor(scale * lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
-            if len(values) and np.abs(values).max() >= 1 << 31:
-                raise ValueError("a component is too large for 32 bits")
-            out[np.arange(width) < sizes[:, None]] = values
+            large = np.abs(values) >= 1 << 63
+            whole = np.where(large, 0, values).astype(np.int64)
+            whole[large] = np.where(values[large] > 0, GREATEST, -GREATEST)
+            out[np.arange(width) < sizes[:, None]] = whole
             yield pa.RecordBatch.from_arrays([b.column("vec_id"), pa.array([r.tobytes() for r in out], pa.binary())], ["vec_id", "vector"])
 
     chosen = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -108,7 +124,7 @@ def build_index(vectors: DataFrame, pivots: np.ndarray, rows: int, width: int) -
     def pack(rows: pa.Table) -> pa.RecordBatch:
         radius, rows = rows.column("radius").to_numpy(), rows.sort_by("vec_id")
         ids, packed = rows.column("vec_id").to_numpy(), b"".join(rows.column("vector").to_pylist())
-        norm = float((np.frombuffer(packed, np.int32).reshape(-1, width).astype(np.float64) ** 2).sum(axis=1).max())
+        norm = float((np.frombuffer(packed, np.int64).reshape(-1, width).astype(np.float64) ** 2).sum(axis=1).max())
         return pa.RecordBatch.from_pydict({"pivot": pa.array([rows.column("pivot")[0].as_py()], pa.int32()), "inner_radius": [radius[0]], "outer_radius": [radius[-1]], "norm": [norm], "ids": pa.array([ids.tobytes()], pa.binary()), "vectors": pa.array([packed], pa.binary())})
 
     keyed = vectors.mapInArrow(place, "pivot int, radius double, vec_id long, vector binary")
@@ -128,9 +144,9 @@ def _search(pairs: DataFrame, index: DataFrame, queries: DataFrame, packs: int,
     def score(ids, vectors, asked):
         ids = np.frombuffer(ids, np.int64)
         own = np.array([q["query_id"] for q in asked])
-        points = np.frombuffer(vectors, np.int32).reshape(-1, width).astype(np.float64)
-        wanted = np.frombuffer(b"".join(q["query"] for q in asked), np.int32).reshape(-1, width).astype(np.float64)
-        scores = (wanted @ points.T).astype(np.int64)
+        points = np.frombuffer(vectors, np.int64).reshape(-1, width)
+        wanted = np.frombuffer(b"".join(q["query"] for q in asked), np.int64).reshape(-1, width)
+        scores = integer_products(wanted, points)
         allowed = own[:, None] != ids
         # ids are sorted, so a stable sort leaves ties in order of vec_id
         best = np.argsort(np.where(allowed, -scores, np.iinfo(np.int64).max), axis=1, kind="stable")[:, :top]

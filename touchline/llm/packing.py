@@ -6,7 +6,8 @@ holds how many there are of each fill, and the level is taken for which the sum
 of squares of these numbers ends lowest.  That keeps fills of every size at hand
 and leaves few gaps.  Each task packs the documents it reads, as they come;
 documents never move.  What is partly filled at the end is joined end to end and
-cut at the sequence length, so a task pads one sequence at most.
+cut at the sequence length, so a task pads one sequence at most.  Rests that never
+fit each other are joined like that too, as soon as a task holds many of them.
 
 Defined results: a NULL or empty text gives the separator alone.  Repeated rows
 are packed each.  Only `doc_id` and `text` are read.
@@ -21,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.common import chunks, in_small_parts, read_table, release_memory, texts_as_bytes
-from touchline.llm.tokens import BYTE_LEVEL, WordIds, loaded, tokenizer_file
+from touchline.llm.tokens import BYTE_LEVEL, ByteIds, tokenizer_file
 
 CAPACITY = 1024
 SEPARATOR = 0
 CHUNK = 500_000  # bytes of text tokenised at a time
+HELD = 20_000  # partly filled sequences that a task keeps open
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 _FIELDS = [("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())]
 
@@ -65,6 +67,8 @@ class Packer:
         else:
             self.levels[level + size] += 1
             self.open.setdefault(level + size, []).append(window)
+            if not level and self.levels.sum() > HELD:
+                self.finish()
 
     def _close(self, window: list[tuple]) -> None:
         offset = 0
@@ -88,6 +92,7 @@ class Packer:
         if window:
             self._close(window)
         self.open.clear()
+        self.levels[:] = 0
 
     def take(self) -> pa.RecordBatch:
         rows, self.done = self.done, []
@@ -100,14 +105,14 @@ def pack(docs: DataFrame, path: str, capacity: int = CAPACITY, separator: int =
     sequence and place there, and its ids as little-endian 32-bit numbers."""
 
     def fill(batches):
-        words = loaded(WordIds, path)
+        tokenizer = ByteIds(path)
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
         end = np.array([separator], dtype="<u4").tobytes()
         for b in batches:
             raw, doc_ids = texts_as_bytes(b.column("text")), b.column("doc_id").to_pylist()
             for lo, hi in chunks(raw, CHUNK):
-                for doc_id, ids in zip(doc_ids[lo:hi], words.ids([t.decode() for t in raw[lo:hi]])):
-                    packer.add(doc_id, ids + end)
+                for doc_id, text in zip(doc_ids[lo:hi], raw[lo:hi]):
+                    packer.add(doc_id, tokenizer.ids(text.decode()) + end)
                 yield packer.take()
             del b, raw
             release_memory()

@@ -2,16 +2,16 @@
 
 A sketch keeps every shingle hash below a fixed fraction of the hash range, so it
 grows with its document, and the containment of a short document in a very long
-one can be estimated.  A short document with few hashes that low keeps its `LEAST`
-lowest instead, so that short documents too can be told apart.  Two sketches are
-compared only as far up the hash range as both are complete.
+one can be estimated.  The rule is the same for every text, so the sketch of
+several texts together is the union of theirs.
 
 Everything is built from Spark SQL functions.
 
 Defined results: a NULL text counts as empty.  A text of fewer than five words is
-one shingle, and so is one without words.  Repeated rows are sketched each.
-Where a short text has no hash in the part of the range that a long text's sketch
-covers, the sketches cannot tell its containment, which is NULL.
+one shingle, and so is one without words.  A text of very few shingles can have an
+empty sketch: two of those count as alike, one as unlike any other sketch.
+Repeated rows are sketched each; of rows that share an id, any can be the next.
+An empty table gives an empty result.  Further columns are ignored.
 """
 
 from __future__ import annotations
@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from touchline.llm.common import materialise, read_table
 
 SHINGLE_WORDS = 5
-ONE_IN = 8
-LEAST = 16
+ONE_IN = 2
 PERCENTILES = 64
 ROWS_TOGETHER = 2_000
 _HASHES = 1 << 31
@@ -47,11 +46,7 @@ def shingles(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def _retained(hashes: Column, one_in: int) -> Column:
-    def lowest(h: Column) -> Column:
-        low = F.array_sort(F.array_distinct(F.filter(h, lambda x: x < _HASHES // one_in)))
-        return _named(low, lambda some: F.when(F.size(some) >= LEAST, some).otherwise(F.slice(F.array_sort(F.array_distinct(h)), 1, LEAST)))
-
-    return _named(hashes, lowest)
+    return F.array_sort(F.array_distinct(F.filter(hashes, lambda x: x < _HASHES // one_in)))
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, one_in: int = ONE_IN) -> Column:
@@ -59,31 +54,16 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, one_in: int = ONE_I
     return _retained(shingles(text, shingle_words), one_in)
 
 
-def merged(a: Column, b: Column, one_in: int = ONE_IN) -> Column:
+def merged(a: Column, b: Column) -> Column:
     """The sketch of all shingles of two texts, from their sketches."""
-    return _retained(F.array_union(a, b), one_in)
-
-
-def _complete_to(s: Column, one_in: int) -> Column:
-    """The highest number up to which a sketch holds every hash of its text."""
-    return F.when(F.size(s) < LEAST, F.lit(_HASHES - 1)).otherwise(F.greatest(F.lit(_HASHES // one_in - 1), F.element_at(s, -1)))
-
-
-def containment(a: Column, b: Column, one_in: int = ONE_IN) -> Column:
-    """Share of the smaller of two sketches that the other one holds, among the
-    hashes up to which both are complete; NULL if one has none there."""
-
-    def share(top: Column) -> Column:
-        smaller = F.least(*[F.size(F.filter(s, lambda x: x <= top)) for s in (a, b)])
-        return F.size(F.array_intersect(a, b)) / F.nullif(smaller, F.lit(0))
-
-    return _named(F.least(_complete_to(a, one_in), _complete_to(b, one_in)), share)
+    return F.array_sort(F.array_union(a, b))
 
 
-def _text_containment(a: Column, b: Column) -> Column:
-    """Share of the shingles of the smaller of two texts that the other one holds."""
-    both = F.struct(F.array_distinct(shingles(a)).alias("a"), F.array_distinct(shingles(b)).alias("b"))
-    return _named(both, lambda s: F.size(F.array_intersect(s["a"], s["b"])) / F.least(F.size(s["a"]), F.size(s["b"])))
+def containment(a: Column, b: Column) -> Column:
+    """Estimated share of the shingles of the smaller of two texts that the other one
+    holds: the share of the smaller sketch that is in the other."""
+    smaller = F.least(F.size(a), F.size(b))
+    return F.when(smaller > 0, F.size(F.array_intersect(a, b)) / smaller).otherwise((F.size(a) == F.size(b)).cast("double"))
 
 
 def as_text(hashes: Column) -> Column:
@@ -130,8 +110,7 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and how like it are those of a text of which
-    the second half was replaced, and of the next document.  The few pairs that
-    their sketches cannot tell are compared by all their shingles."""
+    the second half was replaced, and of the next document."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     pairs = with_next(docs.withColumn("hashes", sketch(F.col("text"))))
     n = F.char_length("text")
@@ -144,6 +123,6 @@ def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("hashes")).alias("fingerprint"),
         as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
-        F.coalesce(containment(F.col("hashes"), F.col("edited_hashes")), _text_containment(F.col("text"), F.col("edited"))).alias("near_edited"),
-        F.coalesce(containment(F.col("hashes"), F.col("next.hashes")), _text_containment(F.col("text"), F.col("next.text")), F.lit(0.0)).alias("near_next"),
+        containment(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
+        F.coalesce(containment(F.col("hashes"), F.col("next.hashes")), F.lit(0.0)).alias("near_next"),
     )

@@ -1,7 +1,7 @@
-"""Token ids and token counts through worker caches of words.
+"""Token ids of texts, and token counts through worker caches of words.
 
-Both tokenizers split a text before a space that follows a character other than
-white space, so the tokens of a text are those of its words, taken one by one.
+The counting tokenizer splits a text before a space that follows a character other
+than white space, so the tokens of a text are those of its words, taken one by one.
 A worker keeps the words it has met, and asks the tokenizer only about new ones.
 Where white space meets white space this doesn't hold: such texts go to the
 tokenizer whole.
@@ -9,10 +9,9 @@ tokenizer whole.
 
 from __future__ import annotations
 
+import json
 import os
 
-import numpy as np
-
 from touchline.llm.common import WORKER_CACHES
 
 WORDS_KEPT = 600_000
@@ -30,46 +29,29 @@ def _loose(word: str) -> bool:
     return not word or word[0].isspace() or word[-1].isspace()
 
 
-class WordIds:
-    """Ids of texts as little-endian unsigned 32-bit numbers (a byte-level
-    vocabulary file of the tokenizers library)."""
+class ByteIds:
+    """Token ids of texts under a byte-level vocabulary file of the tokenizers
+    library whose ids follow the order of its merges.  The tiktoken library gives the
+    same ids in a fraction of the time, and needs no cache."""
+
+    # How byte-level vocabularies cut a text into words.
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes | None] = {}
-        pieces = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.spaced = np.zeros(max(pieces.values()) + 1, dtype=bool)
-        self.spaced[[i for piece, i in pieces.items() if piece[0] == "\u0120"]] = True  # this vocabulary's sign for a space
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words in one text; each starts at the token that holds its space."""
-        if words:
-            ids = self._encode([" " + " ".join(words)])[0]
-            starts = np.flatnonzero(self.spaced[np.frombuffer(ids, dtype="<u4")]) * 4
-            self.known.update(zip(words, (ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])), strict=True))
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        split = [t.split(" ") for t in texts]
-        words = set().union(*(w[1:] for w in split))
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > WORDS_KEPT:  # words in use now are mostly the common ones
-            self.known = {w: self.known[w] for w in words.difference(new)}
-        self._learn([w for w in new if not _loose(w)])
-        first = self._encode([w[0] for w in split])
-        out = []
-        for text, head, w in zip(texts, first, split):
-            tail = list(map(self.known.get, w[1:]))
-            whole = None in tail or (len(w) > 1 and _loose(w[0]))
-            out.append(self._encode([text])[0] if whole else head + b"".join(tail))
-        return out
+        from tiktoken import Encoding
+
+        with open(path, encoding="utf-8") as f:
+            file = json.load(f)
+        added = {t["content"]: t["id"] for t in file["added_tokens"]}
+        # bytes that print stand for themselves in the file, others for signs from 256 on
+        shown = [b for b in range(256) if chr(b).isprintable() and b not in (32, 160, 173)]
+        signs = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in shown)}
+        ranks = {bytes(map(signs.get, piece)): i for piece, i in file["model"]["vocab"].items() if piece not in added}
+        self.encoding = Encoding(path, pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=added)
+
+    def ids(self, text: str) -> bytes:
+        """The ids as little-endian unsigned 32-bit numbers."""
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
 
 class WordLengths:
