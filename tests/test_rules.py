@@ -156,7 +156,7 @@ def test_upsert_keeps_stored_values_and_inserts_null_keys(spark):
     updates = spark.createDataFrame(
         [("2020-21", dt.date(2020, 9, 1), "A", "B", None, None, None, 2), ("2020-21", None, "A", "B", 0, 0, 0, 0)], MATCHES
     )
-    merged = mg.upsert(stored, updates, MATCH_KEY, SCORES, scope="season")
+    merged = mg.upsert(stored, updates, MATCH_KEY, SCORES)
     rows = merged.select(*MATCH_KEY, *SCORES).collect()
     undated = [tuple(r)[4:] for r in rows if r["match_date"] is None]
     dated = [tuple(r)[4:] for r in rows if r["match_date"] is not None]

@@ -29,7 +29,7 @@ NULL_TOKENS = [
 #         followed by one white space and a bracketed (possibly empty) number,
 #         e.g. "Union Sur (12)" -> "Union Sur", "Saint-Remy (3)" -> "Remy".
 AFTER_WEEKDAY = r"(?Us)\(\w+\)\s(.*)"
-LAST_WORD = r"(?Us)\s\S*$"
+LAST_WORD = r"(?Us)\s\S*\z"
 TEAM_PATTERN = r"(?U)([\w\s]+)\s\(\d*\)"
 # Day, English month (three letters or full name) and year.
 DATE_FORMATS = ["d MMM yyyy", "d MMMM yyyy"]

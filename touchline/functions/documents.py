@@ -34,8 +34,3 @@ def is_object(document: Column) -> Column:
 
 def object_keys(document: Column) -> Column:
     return F.json_object_keys(document)
-
-
-def to_document(cols: list[Column], names: list[str]) -> Column:
-    """One JSON object per row; NULL cells are left out of the object."""
-    return F.to_json(F.struct(*[c.alias(n) for c, n in zip(cols, names)]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.documents import object_keys, read_fields
+from touchline.functions.documents import is_object, object_keys, read_fields
 from touchline.operators.lake import classified, parsed_league, parsed_terms, with_league_status, with_terms_status
 from touchline.schemas import INVEST, LEAGUE, MATCH_KEY, SCORES
 
@@ -62,7 +62,8 @@ def lake_field_profile(lake: DataFrame) -> DataFrame:
         "id_file",
         F.from_json(F.col("document"), "map<string,string>").alias("m"),
         F.array_distinct(object_keys(F.col("document"))).alias("keys"),
-    ).filter(F.col("keys").isNotNull())
+        is_object(F.col("document")).alias("whole"),
+    ).filter("whole")
     fields = docs.select("model", "id_file", "m", F.explode("keys").alias("field"))
     is_null = F.try_element_at(F.col("m"), F.col("field")).isNull()
     return fields.groupBy("model", "field").agg(

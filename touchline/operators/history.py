@@ -17,15 +17,20 @@ from touchline.schemas import INVEST, LEAGUE, MATCH_KEY, SCORES
 def replay_matches(lake: DataFrame, until: dt.datetime | None = None) -> DataFrame:
     """The match table a replay of every LEAGUE batch (optionally only those
     loaded at or before ``until``) leaves behind, with winner."""
-    if until is not None:
-        lake = lake.filter(F.col("timestamp_inserted") <= F.lit(until))
-    return with_winner(mg.replay_league(lake))
+    return with_winner(mg.replay_league(loaded_by(lake, until)).select(*MATCH_KEY, *SCORES))
+
+
+def loaded_by(lake: DataFrame, until: dt.datetime | None) -> DataFrame:
+    """The rows of whole batches whose load time, the greatest of their rows, is at
+    or before ``until``."""
+    if until is None:
+        return lake
+    late = lake.filter(F.col("timestamp_inserted") > F.lit(until)).select("model", "id_file").distinct()
+    return lake.join(late, ["model", "id_file"], "left_anti")
 
 
 def replay_terms(lake: DataFrame, until: dt.datetime | None = None) -> DataFrame:
-    if until is not None:
-        lake = lake.filter(F.col("timestamp_inserted") <= F.lit(until))
-    return mg.replay_terms(lake)
+    return mg.replay_terms(loaded_by(lake, until)).select(*mg.TERMS_KEY, *mg.TERMS_VALUES)
 
 
 def curated_drift(curated_with_winner: DataFrame, replayed: DataFrame) -> DataFrame:

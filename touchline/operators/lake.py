@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import cleaning as C
-from touchline.functions.documents import INVEST_KEYS, LEAGUE_KEYS, is_object, read_fields, to_document
+from touchline.functions.documents import INVEST_KEYS, LEAGUE_KEYS, is_object, read_fields
 from touchline.schemas import (
     INVEST,
     LEAGUE,
@@ -35,30 +35,35 @@ def batch_order(prefix: str = "") -> Column:
 # ---------------------------------------------------------------- landing
 
 
+def _cells(rows: DataFrame, headers: list[str], columns: list[str]) -> Column:
+    """A raw row's cells by header name, without missing values.  Rows scanned from
+    files have all their columns in ``cells``; raw-row tables have the known ones."""
+    if "cells" in rows.columns:
+        cells = F.col("cells")
+    else:
+        known = [(h, c) for h, c in zip(headers, columns) if c in rows.columns]
+        cells = F.create_map(*[x for h, c in known for x in (F.lit(h), F.col(c))])
+    return F.map_filter(cells, lambda _, text: C.null_if_token(text).isNotNull())
+
+
 def league_documents(rows: DataFrame, id_file: str | Column, loaded_at: Column) -> DataFrame:
     """Turn raw workbook rows into one LEAGUE batch of the lake.
 
-    ``rows`` has the raw cells (``WORKBOOK_COLUMNS``) and ``sheet_name``.
-    Missing-value markers become NULL, both team cells are folded to ASCII and
-    the season is the sheet name exactly.  Rows that lack a column may carry
-    it as NULL; NULL keys are left out of the document.
+    Every column is kept under its header name.  Missing-value markers become
+    NULL, both team cells are folded to ASCII and the season is the sheet name
+    exactly, whatever the sheet itself says.  NULLs are left out of a document.
     """
-    cols = []
-    for name in WORKBOOK_COLUMNS:
-        cell = C.null_if_token(F.col(name)) if name in rows.columns else F.lit(None).cast("string")
-        if name in ("team_1", "team_2"):
-            cell = C.ascii_fold(cell)
-        cols.append(cell)
-    doc = to_document(cols + [F.col("sheet_name")], WORKBOOK_HEADERS + ["season"])
-    return _stamp(rows, doc, id_file, loaded_at, LEAGUE)
+    own = ["Team 1", "Team 2", "season"]
+    cells = _cells(rows, WORKBOOK_HEADERS, WORKBOOK_COLUMNS)
+    teams = [C.ascii_fold(F.try_element_at(cells, F.lit(t))) for t in own[:2]]
+    named = F.map_concat(F.map_filter(cells, lambda name, _: ~name.isin(own)), F.map_from_arrays(F.array(*map(F.lit, own)), F.array(*teams, F.col("sheet_name"))))
+    return _stamp(rows, F.to_json(F.map_filter(named, lambda _, text: text.isNotNull())), id_file, loaded_at, LEAGUE)
 
 
 def terms_documents(rows: DataFrame, id_file: str | Column, loaded_at: Column) -> DataFrame:
-    """Turn raw terms CSV rows into one INVEST batch; text is kept exactly
-    apart from missing-value markers becoming NULL."""
-    cols = [C.null_if_token(F.col(c)) for c in TERMS_COLUMNS]
-    doc = to_document(cols, TERMS_HEADERS)
-    return _stamp(rows, doc, id_file, loaded_at, INVEST)
+    """Turn raw terms CSV rows into one INVEST batch; every column is kept under its
+    header name, its text exactly, apart from missing-value markers becoming NULL."""
+    return _stamp(rows, F.to_json(_cells(rows, TERMS_HEADERS, TERMS_COLUMNS)), id_file, loaded_at, INVEST)
 
 
 def _stamp(rows: DataFrame, doc: Column, id_file: str | Column, loaded_at: Column, model: str) -> DataFrame:

@@ -8,8 +8,7 @@ inserted.  Nothing is deleted.
 Two formulations are provided:
 
 * ``upsert`` merges one batch into a stored table with a full outer join on
-  the key, restricted to the seasons the batch touches, so untouched seasons
-  are copied without a shuffle.
+  the key; callers give it the seasons that the batch touches.
 * ``replay_groups`` applies any number of batches, in load order, in one
   aggregation: because each good batch holds a key at most once and an
   update keeps old values where the new one is NULL, the value a key ends
@@ -24,7 +23,11 @@ from pyspark.sql import functions as F
 
 from touchline.operators.lake import keep_ok, parsed_league, parsed_terms, with_league_status, with_terms_status
 from touchline.schemas import INVEST, LEAGUE, MATCH_KEY, SCORES
+from touchline.session import shared_root
 
+# What a merge notes beside each row it wrote: the batch, whether the row was updated
+# or inserted, and by which of the batch's rows.
+MERGE_MARKS = "_batch string, _matched boolean, _inserted boolean, _uid long"
 TERMS_KEY = ["team"]
 TERMS_VALUES = ["profit", "investment"]
 
@@ -93,7 +96,7 @@ def parsed_batch(lake: DataFrame, model: str) -> DataFrame:
         docs = with_league_status(parsed_league(lake)).select("id_file", "timestamp_inserted", "ok", *MATCH_KEY, *SCORES)
     else:
         docs = with_terms_status(parsed_terms(lake)).select("id_file", "timestamp_inserted", "ok", *TERMS_KEY, *TERMS_VALUES)
-    return _materialised(docs)
+    return materialised(docs)
 
 
 def league_rows(lake: DataFrame) -> DataFrame:
@@ -115,56 +118,38 @@ def upsert(
     keys: list[str],
     values: list[str],
     null_safe: bool = False,
-    scope: str | None = None,
 ) -> DataFrame:
     """Merge validated ``updates`` (keys unique within them) into ``target``.
 
     Output: the target's columns plus ``_matched`` (a target row that was
     updated), ``_inserted`` (a parsed row that was added) and ``_uid`` (the
-    parsed row that touched it).  With ``scope`` (a key column such as
-    season), only target rows whose scope value occurs in the updates go
-    through the join; the rest pass through unchanged without a shuffle.
+    parsed row that touched it).
     """
     cols = keys + values
     u = updates.select(*cols).withColumn("_uid", F.monotonically_increasing_id())
-    if scope is not None:
-        touched = u.select(scope).distinct()
-        passive = target.join(touched, scope, "left_anti")
-        active = target.join(touched, scope, "left_semi")
-    else:
-        passive = None
-        active = target
+    apart = None
     if not null_safe:
         # A key with a NULL part never equals another key, so such rows skip
         # the join: stored ones stay as they are, parsed ones are inserted.
         # This also keeps rows sharing NULL key parts from crowding one task.
         full = _all_not_null(keys)
-        kept = active.filter(~full).select(*cols, F.lit(False).alias("_matched"), F.lit(False).alias("_inserted"), F.lit(None).cast("long").alias("_uid"))
-        added = u.filter(~full).select(*cols, F.lit(False).alias("_matched"), F.lit(True).alias("_inserted"), "_uid")
-        passive = kept.unionByName(added) if passive is None else passive.select(
-            *cols, F.lit(False).alias("_matched"), F.lit(False).alias("_inserted"), F.lit(None).cast("long").alias("_uid")
-        ).unionByName(kept).unionByName(added)
-        active = active.filter(full)
-        u = u.filter(full)
-    t = active.select(*cols).withColumn("_t", F.lit(True))
+        kept = target.filter(~full).select(*cols, F.lit(False).alias("_matched"), F.lit(False).alias("_inserted"), F.lit(None).cast("long").alias("_uid"))
+        apart = kept.unionByName(u.filter(~full).select(*cols, F.lit(False).alias("_matched"), F.lit(True).alias("_inserted"), "_uid"))
+        target, u = target.filter(full), u.filter(full)
+    t = target.select(*cols).withColumn("_t", F.lit(True))
     uu = u.select(*[F.col(c).alias("u_" + c) for c in cols], "_uid").withColumn("_u", F.lit(True))
     cond = F.lit(True)
     for k in keys:
         left, right = t[k], uu["u_" + k]
         cond = cond & (left.eqNullSafe(right) if null_safe else (left == right))
-    j = t.join(uu, cond, "full")
-    out = j.select(
+    out = t.join(uu, cond, "full").select(
         *[F.when(F.col("_t").isNotNull(), F.col(k)).otherwise(F.col("u_" + k)).alias(k) for k in keys],
         *[F.coalesce(F.col("u_" + v), F.col(v)).alias(v) for v in values],
         (F.col("_t").isNotNull() & F.col("_u").isNotNull()).alias("_matched"),
         F.col("_t").isNull().alias("_inserted"),
         F.col("_uid"),
     )
-    if passive is not None:
-        if "_matched" not in passive.columns:
-            passive = passive.select(*cols, F.lit(False).alias("_matched"), F.lit(False).alias("_inserted"), F.lit(None).cast("long").alias("_uid"))
-        out = out.unionByName(passive)
-    return out
+    return out if apart is None else out.unionByName(apart)
 
 
 def merge_counts(merged: DataFrame) -> DataFrame:
@@ -175,9 +160,6 @@ def merge_counts(merged: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ many batches
-
-
 # ------------------------------------------------------------ one pass
 
 
@@ -234,23 +216,37 @@ def expand_counts(groups: DataFrame, count: str = "n", chunk: int = COPIES_PER_T
     return spread.select(*cols, F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
 
 
+def origins(values: list[str]) -> str:
+    """Bookkeeping columns that hold the batch each value came from."""
+    return ", ".join(f"_at_{v} struct<timestamp_inserted: timestamp, id_file: string>" for v in values)
+
+
 def replay_groups(groups: DataFrame, status: DataFrame, keys: list[str], values: list[str], state: DataFrame | None = None) -> DataFrame:
     """Apply every good batch in (load time, id_file) order to ``state``
     (empty when None): keyed rows end with their last non-NULL value per
     column, rows with a NULL key part are inserted once per good batch and
-    repeat."""
+    repeat.
+
+    Each value keeps the batch it came from in a column of ``origins``, so batches
+    can be applied in any order of arrival: an older one never overrides a newer.
+    Values of unknown origin are the oldest.
+    """
     good = status.filter("good").select("id_file", "timestamp_inserted")  # one load time per batch
     applied = groups.join(good, "id_file")
-    order = F.struct(F.lit(1).alias("src"), F.col("timestamp_inserted"), F.col("id_file"))
-    keyed = applied.filter(F.col("kind") == 1).select(*keys, *[F.col("v_" + v).alias(v) for v in values], order.alias("_o"))
+
+    def dated(value: str, at: Column) -> Column:
+        return F.when(F.col(value).isNotNull(), F.struct(at.alias("at"), F.col(value).alias("value")))
+
+    order = F.struct("timestamp_inserted", "id_file")
+    keyed = applied.filter(F.col("kind") == 1).select(*keys, *[dated("v_" + v, order).alias(v) for v in values])
     loose = expand_counts(applied.filter(F.col("kind") == 2).select(*keys, *[F.col("g_" + v).alias(v) for v in values], "n"))
     if state is not None:
-        first = F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp").alias("timestamp_inserted"), F.lit(None).cast("string").alias("id_file"))
         full = _all_not_null(keys)
-        keyed = state.filter(full).select(*keys, *values, first.alias("_o")).unionByName(keyed)
+        keyed = state.filter(full).select(*keys, *[dated(v, F.col("_at_" + v)).alias(v) for v in values]).unionByName(keyed)
         loose = state.filter(~full).select(*keys, *values).unionByName(loose)
-    final = keyed.groupBy(*keys).agg(*[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col("_o"))).alias(v) for v in values])
-    return final.unionByName(loose)
+    final = keyed.groupBy(*keys).agg(*[F.max(v).alias(v) for v in values])
+    final = final.select(*keys, *[F.col(f"{v}.value").alias(v) for v in values], *[F.col(f"{v}.at").alias("_at_" + v) for v in values])
+    return final.unionByName(loose, allowMissingColumns=True)
 
 
 def league_groups(lake: DataFrame, materialise: bool = True) -> DataFrame:
@@ -264,18 +260,16 @@ def league_groups(lake: DataFrame, materialise: bool = True) -> DataFrame:
     """
     docs = with_league_status(parsed_league(lake))
     groups = batch_groups(docs, MATCH_KEY, SCORES, F.col("season").isNull())
-    return _materialised(groups) if materialise else groups
+    return materialised(groups) if materialise else groups
 
 
 def terms_groups(lake: DataFrame, materialise: bool = True) -> DataFrame:
     docs = with_terms_status(parsed_terms(lake))
     groups = batch_groups(docs, TERMS_KEY, TERMS_VALUES, F.lit(False))
-    return _materialised(groups) if materialise else groups
-
+    return materialised(groups) if materialise else groups
 
-def _materialised(df: DataFrame) -> DataFrame:
-    from touchline.session import shared_root
 
+def materialised(df: DataFrame) -> DataFrame:
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 

@@ -31,11 +31,11 @@ def open_store(spark: SparkSession, folder: str, root: str | None = None) -> Tab
     them (nothing is copied); later versions live below ``root``, a fresh
     shared folder when None."""
     store = TableStore(spark, root or fresh_folder(spark, "store"))
-    store.init({name: [table_path(folder, name)] for name in ["lake_docs", "league_matches", "sponsor_terms"]})
+    store.init({name: [table_path(folder, name)] for name in ["lake_docs", "league_matches", "sponsor_terms"]}, empty=("saves",))
     return store
 
 
-def _plan_model(lake: DataFrame, target: DataFrame, model: str, null_safe: bool) -> dict:
+def _plan_model(store: TableStore, lake: DataFrame, model: str, null_safe: bool) -> dict:
     """Find and validate the model's newest batch and build its merge
     lazily; nothing is written here."""
     newest = lk.latest_batch(lake.filter(F.col("model") == F.lit(model))).collect()
@@ -46,10 +46,10 @@ def _plan_model(lake: DataFrame, target: DataFrame, model: str, null_safe: bool)
     docs = mg.parsed_batch(batch, model)
     if model == LEAGUE:
         status = mg.league_status_of(docs, null_safe)
-        keys, values, scope = MATCH_KEY, SCORES, "season"
+        keys, values = MATCH_KEY, SCORES
     else:
         status = mg.terms_status_of(docs)
-        keys, values, scope = mg.TERMS_KEY, mg.TERMS_VALUES, None
+        keys, values = mg.TERMS_KEY, mg.TERMS_VALUES
     rows = docs.filter("ok").select("id_file", "timestamp_inserted", *keys, *values)
     checked = status.collect()
     good = bool(checked) and bool(checked[0]["good"])
@@ -59,7 +59,10 @@ def _plan_model(lake: DataFrame, target: DataFrame, model: str, null_safe: bool)
             "%s batch %s rejected: %d unparseable documents, %d NULL seasons, %d repeated keys",
             model, id_file, c["n_rejects"], c["null_seasons"], c["dup_keys"],
         )
-    merged = mg.upsert(target, rows, keys, values, null_safe=null_safe, scope=scope) if good else None
+    merged = None
+    if good:  # only the seasons of the batch are read and written again
+        seasons = [r["season"] for r in rows.select("season").distinct().collect()] if model == LEAGUE else None
+        merged = mg.upsert(store.read(TARGETS[model], seasons), rows, keys, values, null_safe=null_safe).withColumn("_batch", F.lit(id_file))
     return {"model": model, "id_file": id_file, "good": good, "merged": merged}
 
 
@@ -72,20 +75,24 @@ def process_lake(store: TableStore, models: tuple[str, ...] = (LEAGUE, INVEST),
     'merged'), rows_updated and rows_inserted.
     """
     lake = store.read("lake_docs")
-    plans = [_plan_model(lake, store.read(TARGETS[m]), m, null_safe) for m in models]
+    plans = [_plan_model(store, lake, m, null_safe) for m in models]
     failed = any(p["good"] is False for p in plans)
     if failed:
         log.warning("curation failed; neither curated table was changed")
     tallies: dict[str, tuple[int, int]] = {}
     if not failed:
-        replaced = {TARGETS[p["model"]]: p["merged"] for p in plans if p["merged"] is not None}
-        if replaced:
-            store.commit(replaced, note={"curated": {p["model"]: p["id_file"] for p in plans}})
+        merged = {p["model"]: p["merged"] for p in plans if p["merged"] is not None}
+        if merged:
+            store.commit(
+                replaced={TARGETS[m]: df for m, df in merged.items() if m != LEAGUE},
+                seasons={TARGETS[m]: df for m, df in merged.items() if m == LEAGUE},
+                note={"curated": {p["model"]: p["id_file"] for p in plans}},
+            )
             for p in plans:
                 if p["merged"] is None:
                     continue
-                written = store.spark.read.parquet(*store.paths(TARGETS[p["model"]]))
-                t = mg.merge_counts(written).collect()[0]
+                # rows written by earlier merges carry other batches' marks
+                t = mg.merge_counts(store.read(TARGETS[p["model"]], extra=mg.MERGE_MARKS).filter(F.col("_batch") == p["id_file"])).collect()[0]
                 tallies[p["model"]] = (int(t["rows_updated"]), int(t["rows_inserted"]))
     rows = []
     for p in plans:

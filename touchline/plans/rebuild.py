@@ -1,15 +1,15 @@
 """Rebuild the curated tables from the lake alone, and quarantine rejects.
 
-``replay_into`` applies, in (load time, id_file) order, every lake batch not
-yet applied to the store's tables and commits both rebuilt tables with one
-switch that records the last applied batch.  A stopped run leaves the
-previous version and its progress mark in force; the rerun resumes from the
-mark, so no batch is applied twice or skipped.
+``replay_into`` applies every lake batch that the store's tables do not hold yet.
+A ledger lists the applied batches, and each stored value knows the batch it came
+from, so batches that land late take their place in load order: whatever the order
+of arrival, the tables end as a full replay would leave them.  Tables and ledger
+change with one switch, so after a stop no batch is applied twice or skipped.
+Only the seasons that new batches touch are read and written again.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,69 +17,69 @@ from touchline.operators import lake as lk
 from touchline.operators import merge as mg
 from touchline.operators.standings import with_winner
 from touchline.plans.store import TableStore
-from touchline.schemas import INVEST, LEAGUE
+from touchline.schemas import INVEST, LEAGUE, MATCH_KEY, SCORES
 from touchline.session import fresh_folder
 from touchline.sources.tables import read_table
 
-MARK = "replayed_through"
 
-
-def _after(lake: DataFrame, mark: list | None) -> DataFrame:
-    """Lake rows of batches that come after ``mark`` in load order."""
-    if not mark:
-        return lake
-    ts = F.lit(dt.datetime.fromisoformat(mark[0])).cast("timestamp")
-    later = (F.col("timestamp_inserted") > ts) | ((F.col("timestamp_inserted") == ts) & (F.col("id_file") > F.lit(mark[1])))
-    return lake.filter(later)
-
-
-def _instant(value: dt.datetime) -> dt.datetime:
-    """A collected timestamp as an aware instant (collected values are local
-    wall-clock times of the Python process)."""
-    return value.astimezone(dt.timezone.utc) if value.tzinfo else value.astimezone().astimezone(dt.timezone.utc)
-
-
-def replay_into(store: TableStore, lake: DataFrame) -> dict:
-    """Apply the lake batches after the store's progress mark; returns the
-    new mark (or the old one when nothing was pending)."""
-    mark = store.note().get(MARK)
-    pending = _after(lake.filter(F.col("model").isin(LEAGUE, INVEST)), mark)
-    newest = pending.select(F.max(F.struct("timestamp_inserted", "id_file")).alias("b")).first()["b"]
-    if newest is None:
-        return {"mark": mark, "applied": False}
-    state = mark is not None
-    matches = mg.replay_league(pending, state=store.read("league_matches") if state else None)
-    terms = mg.replay_terms(pending, state=store.read("sponsor_terms") if state else None)
-    new_mark = [_instant(newest["timestamp_inserted"]).isoformat(), newest["id_file"]]
-    note = dict(store.note())
-    note[MARK] = new_mark
-    store.commit({"league_matches": matches, "sponsor_terms": terms}, note=note)
-    return {"mark": new_mark, "applied": True}
+def apply_matches(store: TableStore, lake: DataFrame) -> tuple[DataFrame | None, DataFrame, DataFrame]:
+    """The seasons that the LEAGUE batches of ``lake`` touch, as they stand after
+    applying the good ones (None if there are none), with the batches' parsed
+    groups and their validity.  Nothing is written to the store."""
+    groups = mg.league_groups(lake)
+    status = mg.status_from_groups(groups)
+    touched = groups.join(status.filter("good"), "id_file", "left_semi").select("season").distinct()
+    seasons = [r["season"] for r in touched.collect()]
+    if not seasons:
+        return None, groups, status
+    state = store.read("league_matches", seasons, extra=mg.origins(SCORES))
+    return mg.replay_groups(groups, status, MATCH_KEY, SCORES, state), groups, status
+
+
+def replay_into(store: TableStore, lake: DataFrame) -> int:
+    """Apply the batches of both models that the store doesn't hold yet; returns
+    how many there were."""
+    batches = lake.filter(F.col("model").isin(LEAGUE, INVEST)).select("model", "id_file").distinct()
+    pending = mg.materialised(batches.join(store.read("applied_batches"), ["model", "id_file"], "left_anti"))
+    n = pending.count()
+    if not n:
+        return 0
+    rows = lake.join(pending, ["model", "id_file"], "left_semi")
+    matches, _, _ = apply_matches(store, rows)
+    terms = mg.replay_terms(rows, state=store.read("sponsor_terms", extra=mg.origins(mg.TERMS_VALUES)))
+    store.commit(
+        replaced={"sponsor_terms": terms},
+        seasons={"league_matches": matches} if matches is not None else None,
+        appended={"applied_batches": pending},
+    )
+    return n
 
 
 def replay_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild both curated tables from the lake of ``folder`` into a new
     store and return the rebuilt match table with winner."""
     store = TableStore(spark, fresh_folder(spark, "replay"))
-    store.init_empty(["league_matches", "sponsor_terms"])
+    store.init_empty(["league_matches", "sponsor_terms", "applied_batches"])
     replay_into(store, read_table(spark, folder, "lake_docs"))
     return with_winner(store.read("league_matches"))
 
 
 def quarantine(lake: DataFrame, folder: str) -> str:
-    """Write the documents that fail to parse to a quarantine table beside
-    the lake, one folder per model; returns its path."""
+    """Write the documents that fail to parse to a quarantine table beside the
+    lake, one folder per model and batch; returns its path.  A rerun replaces what
+    it wrote of the same batches before."""
     path = f"{folder.rstrip('/')}/lake_rejects"
-    lk.parse_rejects(lake).write.mode("append").partitionBy("model").parquet(path)
+    rejects = lk.parse_rejects(lake).withColumns({"of_model": F.col("model"), "of_batch": F.col("id_file")})
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("of_model", "of_batch").parquet(path)
     return path
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    schema = "id_file string, model string, document string, fields array<string>"
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the failing documents of the lake in ``folder`` and return
     the quarantine table."""
-    path = quarantine(read_table(spark, folder, "lake_docs"), fresh_folder(spark, "quarantine"))
-    return spark.read.schema("id_file string, document string, fields array<string>, model string").parquet(path).select(
-        "id_file", "model", "document", "fields"
-    )
-
-
+    return read_quarantine(spark, quarantine(read_table(spark, folder, "lake_docs"), fresh_folder(spark, "quarantine")))

@@ -87,6 +87,24 @@ STANDINGS = T.StructType(
 
 STANDINGS_COLUMNS = [f.name for f in STANDINGS.fields]
 
+# Lake batches that a store's curated tables already hold.
+APPLIED_BATCHES = T.StructType([T.StructField("model", T.StringType()), T.StructField("id_file", T.StringType())])
+
+# States of workbook files that were landed, and what curating each did.
+SAVES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("saved_at", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("save_no", T.LongType()),
+        T.StructField("id_file", T.StringType()),
+        T.StructField("rows_landed", T.LongType()),
+        T.StructField("outcome", T.StringType()),
+        T.StructField("rows_updated", T.LongType()),
+        T.StructField("rows_inserted", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "sheet_rows": SHEET_ROWS,
     "terms_rows": TERMS_ROWS,
@@ -94,4 +112,6 @@ TABLE_SCHEMAS = {
     "league_matches": MATCHES,
     "sponsor_terms": TERMS,
     "standings": STANDINGS,
+    "applied_batches": APPLIED_BATCHES,
+    "saves": SAVES,
 }

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from touchline.schemas import WORKBOOK_COLUMNS, WORKBOOK_HEADERS
 
-SCAN_SCHEMA = "file_name string, sheet_name string, row_num int, cells map<string,string>"
+SCAN_SCHEMA = "path string, file_name string, sheet_name string, row_num int, cells map<string,string>"
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _ARROW_SCHEMA = pa.schema(
     [
+        ("path", pa.string()),
         ("file_name", pa.string()),
         ("sheet_name", pa.string()),
         ("row_num", pa.int32()),
@@ -98,7 +99,7 @@ def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
     return v.text or ""
 
 
-def read_workbook(file_name: str, content: bytes) -> Iterator[tuple[str, int, dict[str, str]]]:
+def read_workbook(content: bytes) -> Iterator[tuple[str, int, dict[str, str]]]:
     """Yield (sheet name, data row number, {header: text}) for every data row
     of every sheet; the first row of a sheet is its header."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
@@ -134,24 +135,24 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         for path, content in zip(paths, contents):
-            file_name = posixpath.basename(path)
             buf = {"sheet": [], "row": [], "cells": []}
-            for sheet, row_num, cells in read_workbook(file_name, content):
+            for sheet, row_num, cells in read_workbook(content):
                 buf["sheet"].append(sheet)
                 buf["row"].append(row_num)
                 buf["cells"].append(list(cells.items()))
                 if len(buf["row"]) >= _CHUNK:
-                    yield _emit(file_name, buf)
+                    yield _emit(path, buf)
                     buf = {"sheet": [], "row": [], "cells": []}
             if buf["row"]:
-                yield _emit(file_name, buf)
+                yield _emit(path, buf)
 
 
-def _emit(file_name: str, buf: dict) -> pa.RecordBatch:
+def _emit(path: str, buf: dict) -> pa.RecordBatch:
     n = len(buf["row"])
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([file_name] * n, pa.string()),
+            pa.array([path] * n, pa.string()),
+            pa.array([posixpath.basename(path)] * n, pa.string()),
             pa.array(buf["sheet"], pa.string()),
             pa.array(buf["row"], pa.int32()),
             pa.array(buf["cells"], pa.map_(pa.string(), pa.string())),
@@ -201,12 +202,13 @@ def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> Da
     return scan_listed(listing.select("path"))
 
 
-def scan_listed(paths: DataFrame) -> DataFrame:
+def scan_listed(paths: DataFrame, keep_path: bool = False) -> DataFrame:
     """Decode the workbooks named in ``paths`` (a ``path`` column), one file
     per task."""
     n_files = paths.count()
     per_file = paths.select("path").repartitionByRange(max(n_files, 1), "path")
-    return per_file.mapInArrow(_scan_paths, SCAN_SCHEMA)
+    scanned = per_file.mapInArrow(_scan_paths, SCAN_SCHEMA)
+    return scanned if keep_path else scanned.drop("path")
 
 
 def workbook_rows(scanned: DataFrame) -> DataFrame:

@@ -12,32 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pyspark.sql import functions as F
-
 from touchline.operators import merge as mg
 from touchline.operators import standings as st
+from touchline.plans.rebuild import apply_matches
 from touchline.plans.store import TableStore
-from touchline.schemas import LAKE, MATCH_KEY, SCORES
+from touchline.schemas import LAKE
 from touchline.streaming.landing import ANY_AGE
 
 
-def apply_lake_batches(store: TableStore, batch: DataFrame, with_standings: bool) -> dict[str, DataFrame]:
-    """New versions of the curated tables after applying the lake batches in
-    ``batch`` (lazy; nothing is written here)."""
-    out: dict[str, DataFrame] = {}
-    groups = mg.league_groups(batch)
-    status = mg.status_from_groups(groups)
-    new_matches = mg.replay_groups(groups, status, MATCH_KEY, SCORES, state=store.read("league_matches"))
-    out["league_matches"] = new_matches
-    out["sponsor_terms"] = mg.replay_terms(batch, state=store.read("sponsor_terms"))
-    if with_standings:
-        good = status.filter("good").select("id_file")
-        applied = groups.join(good, "id_file", "left_semi").filter(F.col("kind") != 0)
-        touched = applied.select("season").distinct()
-        kept = store.read("standings").join(touched, "season", "left_anti")
-        fresh = st.standings(new_matches.join(touched, "season", "left_semi"))
-        out["standings"] = kept.unionByName(fresh)
-    return out
+def apply_lake_batches(store: TableStore, batch: DataFrame, with_standings: bool) -> dict[str, dict[str, DataFrame]]:
+    """What to commit after applying the lake batches in ``batch`` (lazy; nothing
+    is written here)."""
+    matches, _, _ = apply_matches(store, batch)
+    terms = mg.replay_terms(batch, state=store.read("sponsor_terms", extra=mg.origins(mg.TERMS_VALUES)))
+    seasons = {"league_matches": matches} if matches is not None else {}
+    if with_standings and seasons:
+        seasons["standings"] = st.standings(matches)
+    return {"seasons": seasons, "replaced": {"sponsor_terms": terms}}
 
 
 def curate_lake_stream(
@@ -65,7 +56,7 @@ def curate_lake_stream(
         batch = batch.persist()
         try:
             tables = apply_lake_batches(store, batch, with_standings)
-            store.commit(tables, note=store.epoch_note(name, epoch, checkpoint))
+            store.commit(**tables, note=store.epoch_note(name, epoch, checkpoint))
         finally:
             batch.unpersist()
 

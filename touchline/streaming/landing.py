@@ -17,10 +17,10 @@ BINARY_FILE = "path string, modificationTime timestamp, length long, content bin
 ANY_AGE = "36500d"
 
 
-def _uuid_text(seed: Column) -> Column:
-    """A UUID-shaped batch id derived from the file's path and modification
-    time, so a replayed micro-batch gives its files the same ids."""
-    h = F.sha2(seed, 256)
+def batch_id(*parts_of_state: Column) -> Column:
+    """A UUID-shaped batch id derived from what identifies a state of a file, such
+    as path and modification time, so a repeated run gives its files the same ids."""
+    h = F.sha2(F.concat_ws("|", *[c.cast("string") for c in parts_of_state]), 256)
     parts = [(1, 8), (9, 4), (13, 4), (17, 4), (21, 12)]
     return F.concat_ws("-", *[F.substring(h, a, n) for a, n in parts])
 
@@ -33,10 +33,9 @@ def file_batches(files: DataFrame, started: dt.datetime) -> DataFrame:
     """Per file of a micro-batch: file_name, batch id and a load time that
     grows one microsecond per file in file-name order from ``started``.  The
     window covers only the micro-batch's file list."""
-    seed = F.concat_ws("|", F.col("path"), F.col("modificationTime").cast("string"))
     ids = files.select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
-        _uuid_text(seed).alias("id_file"),
+        batch_id(F.col("path"), F.col("modificationTime")).alias("id_file"),
     )
     ranked = ids.withColumn("_rank", F.row_number().over(Window.orderBy("file_name")) - 1)
     stamp = F.timestamp_add("MICROSECOND", F.col("_rank"), F.lit(started))
@@ -70,10 +69,9 @@ def land_workbook_stream(
             return
         listed = batch.select("path", "modificationTime")
         stamps = file_batches(listed, _now())
-        rows = workbooks.workbook_rows(workbooks.scan_listed(listed))
-        rows = rows.join(stamps, "file_name")
+        rows = workbooks.scan_listed(listed).join(stamps, "file_name")
         docs = lk.league_documents(rows, F.col("id_file"), F.col("timestamp_inserted"))
-        store.commit({}, appended={"lake_docs": docs}, note=store.epoch_note(name, epoch, checkpoint))
+        store.commit(appended={"lake_docs": docs}, note=store.epoch_note(name, epoch, checkpoint))
 
     return _start(files, apply, checkpoint, available_now)
 
@@ -103,8 +101,8 @@ def land_terms_stream(
         if not paths:
             return
         stamps = file_batches(batch, _now())
-        rows = csv_files.terms_rows(csv_files.scan_csv(spark, paths)).join(stamps, "file_name")
+        rows = csv_files.scan_csv(spark, paths).join(stamps, "file_name")
         docs = lk.terms_documents(rows, F.col("id_file"), F.col("timestamp_inserted"))
-        store.commit({}, appended={"lake_docs": docs}, note=store.epoch_note(name, epoch, checkpoint))
+        store.commit(appended={"lake_docs": docs}, note=store.epoch_note(name, epoch, checkpoint))
 
     return _start(files, apply, checkpoint, available_now)
