@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.leagues import ranked
+
 from touchline.functions.cleaning import season_start_year
 
 PICK_COLUMNS = ["team", "season", "season_rank", "investment", "total_profit", "net_profit"]
@@ -26,17 +28,20 @@ def _one_row_per_team(terms: DataFrame) -> DataFrame:
     return first.select("team", "first.investment", "first.profit")
 
 
+PROFIT_LEVEL = 10_000  # profits within this span are ordered together
+
+
 def investment_returns(positions: DataFrame, terms: DataFrame) -> DataFrame:
     """Per season and sponsored team: position, goals, gross and net profit
     and ``rn``, the profit position among the season's sponsored teams (NULL
     net profit first, then team name)."""
-    ranked = positions.select(
+    placed = positions.select(
         "season",
         "team",
         "season_rank",
         F.col("goals_favor").cast("long").alias("total_score"),
     )
-    joined = ranked.join(_one_row_per_team(terms), "team")
+    joined = placed.join(_one_row_per_team(terms), "team")
     total_profit = (F.col("total_score").cast("decimal(20,0)") * F.col("profit")).cast("decimal(38,2)")
     with_profit = joined.select(
         "team",
@@ -47,8 +52,9 @@ def investment_returns(positions: DataFrame, terms: DataFrame) -> DataFrame:
         "profit",
         total_profit.alias("total_profit"),
     ).withColumn("net_profit", (F.col("total_profit") - F.col("investment")).cast("decimal(38,2)"))
-    w = Window.partitionBy("season").orderBy(F.desc_nulls_first("net_profit"), F.asc("team"))
-    out = with_profit.withColumn("rn", F.row_number().over(w).cast("long"))
+    # NULL profits come first, so they stand on a level above all others
+    level = F.coalesce(F.floor(F.col("net_profit") / PROFIT_LEVEL), F.lit((1 << 63) - 1))
+    out = ranked(with_profit, ["season"], level, [F.desc_nulls_first("net_profit"), F.asc("team")], "rn")
     return out.select("rn", "team", "season", "season_rank", "total_score", "investment", "profit", "total_profit", "net_profit")
 
 
@@ -148,3 +154,15 @@ def break_even_goals(returns: DataFrame) -> DataFrame:
         surplus.alias("surplus_goals"),
         (surplus >= 0).alias("covered"),
     )
+
+
+def sponsor_backtest(returns: DataFrame, picks: DataFrame) -> DataFrame:
+    """What came of sponsoring each season's team that was the pick of the season
+    before, beside the best choice in hindsight."""
+    best = returns.groupBy("season").agg(F.max("net_profit").alias("best_profit"))
+    turns = best.withColumn("before", F.lag("season").over(Window.orderBy("season")))  # one row per season
+    advised = picks.select(F.col("season").alias("before"), "team", F.col("net_profit").alias("expected_profit"))
+    outcome = returns.select("season", "team", "season_rank", F.col("net_profit").alias("actual_profit"))
+    out = turns.join(advised, "before").join(outcome, ["season", "team"], "left")
+    shortfall = (F.col("best_profit") - F.col("actual_profit")).cast("decimal(38,2)").alias("shortfall")
+    return out.select("season", "team", "expected_profit", "season_rank", "actual_profit", "best_profit", shortfall)

@@ -136,6 +136,7 @@ def parsed_league(lake: DataFrame) -> DataFrame:
         (date_text.isNotNull() & match_date.isNull()).alias("bad_date"),
         C.score_fails(F.col("f.HT")).alias("bad_ht"),
         C.score_fails(F.col("f.FT")).alias("bad_ft"),
+        F.col("f.Attendance").alias("attendance"),
     )
 
 

@@ -9,10 +9,11 @@ total must stay NULL on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.cleaning import winner
+from touchline.operators.leagues import ranked
 from touchline.schemas import STANDINGS_COLUMNS
 
 POINTS = {"win": 3, "draw": 1, "loss": 0}
@@ -139,8 +140,7 @@ def season_table(matches: DataFrame, season: str) -> DataFrame:
 def league_positions(table: DataFrame) -> DataFrame:
     """Standings plus ``season_rank``: position by points, then team name in
     binary order; 1..n per season without gaps or ties."""
-    w = Window.partitionBy("season").orderBy(F.desc("total_points"), F.asc("team"))
-    return table.withColumn("season_rank", F.row_number().over(w).cast("long"))
+    return ranked(table, ["season"], F.col("total_points"), [F.asc("team")], "season_rank")
 
 
 def head_to_head_positions(matches: DataFrame, positions: DataFrame) -> DataFrame:
@@ -161,8 +161,8 @@ def head_to_head_positions(matches: DataFrame, positions: DataFrame) -> DataFram
     )
     joined = positions.join(tally, F.col("season").eqNullSafe(F.col("_season")) & (F.col("team") == F.col("_team")), "left")
     counted = joined.select("season", "team", "total_points", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("h2h_points", "h2h_goal_difference")], "season_rank")
-    w = Window.partitionBy("season").orderBy(F.desc("total_points"), F.desc("h2h_points"), F.desc("h2h_goal_difference"), F.asc("team"))
-    return counted.select("season", "team", "total_points", "h2h_points", "h2h_goal_difference", F.row_number().over(w).cast("long").alias("position"), "season_rank")
+    placed = ranked(counted, ["season"], F.col("total_points"), [F.desc("h2h_points"), F.desc("h2h_goal_difference"), F.asc("team")], "position")
+    return placed.select("season", "team", "total_points", "h2h_points", "h2h_goal_difference", "position", "season_rank")
 
 
 def home_away_split(matches: DataFrame, points: dict = POINTS) -> DataFrame:
@@ -261,10 +261,8 @@ def goal_difference_table(positions: DataFrame) -> DataFrame:
     then goals scored (NULL last), then name - next to the points-and-name
     positions the picks use, flagging teams whose position moves."""
     gd = F.col("goals_favor") - F.col("goals_against")
-    w = Window.partitionBy("season").orderBy(
-        F.desc("total_points"), F.desc_nulls_last("goal_difference"), F.desc_nulls_last("goals_favor"), F.asc("team")
-    )
-    out = positions.withColumn("goal_difference", gd).withColumn("position", F.row_number().over(w).cast("long"))
+    level = [F.desc_nulls_last("goal_difference"), F.desc_nulls_last("goals_favor"), F.asc("team")]
+    out = ranked(positions.withColumn("goal_difference", gd), ["season"], F.col("total_points"), level, "position")
     return out.select(
         "season",
         "team",

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from touchline.operators import lake as lk
 from touchline.operators import merge as mg
+from touchline.operators import recovery as rc
 from touchline.operators.standings import with_winner
+from touchline.plans.curation import open_store
 from touchline.plans.store import TableStore
 from touchline.schemas import INVEST, LEAGUE, MATCH_KEY, SCORES
 from touchline.session import fresh_folder
@@ -64,12 +66,12 @@ def replay_lake(spark: SparkSession, folder: str) -> DataFrame:
     return with_winner(store.read("league_matches"))
 
 
-def quarantine(lake: DataFrame, folder: str) -> str:
-    """Write the documents that fail to parse to a quarantine table beside the
-    lake, one folder per model and batch; returns its path.  A rerun replaces what
-    it wrote of the same batches before."""
+def write_quarantine(rejects: DataFrame, folder: str) -> str:
+    """Write documents that fail to parse to a quarantine table beside the lake, one
+    folder per model and batch; returns its path.  A rerun replaces what it wrote of
+    the same batches before."""
     path = f"{folder.rstrip('/')}/lake_rejects"
-    rejects = lk.parse_rejects(lake).withColumns({"of_model": F.col("model"), "of_batch": F.col("id_file")})
+    rejects = rejects.withColumns({"of_model": F.col("model"), "of_batch": F.col("id_file")})
     rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("of_model", "of_batch").parquet(path)
     return path
 
@@ -82,4 +84,43 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the failing documents of the lake in ``folder`` and return
     the quarantine table."""
-    return read_quarantine(spark, quarantine(read_table(spark, folder, "lake_docs"), fresh_folder(spark, "quarantine")))
+    return read_quarantine(spark, write_quarantine(lk.parse_rejects(read_table(spark, folder, "lake_docs")), fresh_folder(spark, "quarantine")))
+
+
+def land_repaired(store: TableStore) -> int:
+    """Land the documents that can be repaired again, in the usual form, as one batch
+    for each batch they came from; the originals stay.  Every new document names its
+    original, and originals that were landed again before are left out.  Returns how
+    many documents were landed."""
+    lake = store.read("lake_docs")
+    rows = rc.repaired(lake)
+    link = F.concat_ws(" ", "id_file", F.sha2("document", 256))
+    done = lake.filter(F.col("model") == LEAGUE).select(F.get_json_object("document", f"$['{rc.LINK}']").alias("link")).filter("link is not null").distinct()
+    new_id = F.concat(F.lit("repaired-"), F.col("id_file"))
+    new = rows.withColumn("link", link).join(done, "link", "left_anti").select(
+        new_id.alias("id_file"), rc.rewritten(rows).alias("document"), F.current_timestamp().alias("timestamp_inserted"), F.lit(LEAGUE).alias("model")
+    )
+    staged = store.stage("lake_docs", new)
+    n = store.read_staged("lake_docs", staged).count()
+    if n:
+        store.commit(appended={"lake_docs": staged})
+    return n
+
+
+def repair_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the rejected match documents that can be repaired again, keep the others in
+    quarantine, and return the repaired rows with their original batches."""
+    store = open_store(spark, folder)
+    land_repaired(store)
+    given = read_table(spark, folder, "lake_docs")
+    rows = rc.repaired(given)
+    lost = lk.parse_rejects(given).join(rows.select("id_file", "document").distinct(), ["id_file", "document"], "left_anti")
+    write_quarantine(lost, fresh_folder(spark, "quarantine"))
+    return rows.select("id_file", *MATCH_KEY, *SCORES)
+
+
+def rebuild_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the match table that all readable documents give, and return it."""
+    path = fresh_folder(spark, "rebuilt-matches")
+    rc.rebuilt_matches(read_table(spark, folder, "lake_docs")).write.parquet(path)
+    return spark.read.parquet(path)

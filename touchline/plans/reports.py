@@ -16,6 +16,8 @@ from touchline.operators import names as nm
 from touchline.operators import history as hs
 from touchline.operators import investment as inv
 from touchline.operators import lake as lk
+from touchline.operators import leagues as lg
+from touchline.operators import recovery as rc
 from touchline.operators import seasons as sn
 from touchline.operators import standings as st
 from touchline.sources.tables import read_table
@@ -25,6 +27,7 @@ TYPED_SEASON = " 2023-24 "
 TOP_RANK = 7
 STREAK_RANK = 4
 RECENT_SEASONS = 5
+FORECAST_SEASON, FORECAST_DAY = "2022-23", "2022-11-01"
 
 
 def _matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,3 +268,21 @@ def goal_difference_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def sponsor_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return fc.sponsor_value_forecast(_matches(spark, folder), _terms(spark, folder), VALUE_SEASON)
+
+
+def season_leagues(spark: SparkSession, folder: str) -> DataFrame:
+    matches = _matches(spark, folder)
+    return lg.season_leagues(matches, st.standings(matches))
+
+
+def forecast_final_points(spark: SparkSession, folder: str) -> DataFrame:
+    return fc.final_points(_matches(spark, folder), FORECAST_SEASON, FORECAST_DAY)
+
+
+def sponsor_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    returns = investment_returns(spark, folder)
+    return inv.sponsor_backtest(returns, inv.best_investment_eligible(returns))
+
+
+def home_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    return rc.home_attendance(_lake(spark, folder))

@@ -105,6 +105,24 @@ SAVES = T.StructType(
     ]
 )
 
+# What each version of a season added or changed, where its scores came from, and
+# the versions themselves.
+MATCH_CHANGES = T.StructType(MATCHES.fields + [T.StructField("version", T.LongType())])
+MATCH_SOURCES = T.StructType(MATCHES.fields[:4])
+SEASON_VERSIONS = T.StructType(
+    [
+        T.StructField("season", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("id_file", T.StringType()),
+        T.StructField("late", T.BooleanType()),
+        T.StructField("rows_added", T.LongType()),
+        T.StructField("rows_changed", T.LongType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("n_scored", T.LongType()),
+        T.StructField("timestamp_inserted", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "sheet_rows": SHEET_ROWS,
     "terms_rows": TERMS_ROWS,
@@ -114,4 +132,7 @@ TABLE_SCHEMAS = {
     "standings": STANDINGS,
     "applied_batches": APPLIED_BATCHES,
     "saves": SAVES,
+    "match_changes": MATCH_CHANGES,
+    "match_sources": MATCH_SOURCES,
+    "season_versions": SEASON_VERSIONS,
 }
