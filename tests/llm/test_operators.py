@@ -174,10 +174,13 @@ def test_repeats_that_begin_with_a_frequent_phrase(spark):
     assert found == {(d, 1, 51, d - pairs) for d in range(pairs, 2 * pairs)}
 
 
-def test_repeated_windows_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("neighbours", [0, 8, 1000])
+def test_repeated_windows_equal_brute_force(spark, monkeypatch, neighbours):
+    monkeypatch.setattr(suffixes, "NEIGHBOURS", neighbours)
     monkeypatch.setattr(suffixes, "PART_ROWS", 100)  # runs of equal windows reach over several parts
     rng, common = random.Random(5), prose(0, 52)
     texts = [" ".join([prose(100 + rng.randrange(9), 55), common, *([common] if d % 7 == 0 else []), prose(d, 9)]) for d in range(60)]
+    texts += ["la " * 80, "la " * 70 + "lo", " ".join(prose(100, 55).split()[5:]), *[prose(200 + rng.randrange(30), 70) for _ in range(60)]]
     firsts, want = {}, set()
     for d, text in enumerate(texts):
         words = text.split()
@@ -185,8 +188,10 @@ def test_repeated_windows_equal_brute_force(spark, monkeypatch):
             first = firsts.setdefault(tuple(words[at : at + 50]), (d, at))
             if first != (d, at):
                 want.add((d, at, *first))
-    got = suffixes.repeated_windows(documents(spark, texts)).select("doc_id", "place", "first_doc_id", "first_place").collect()
-    assert sorted(map(tuple, got)) == sorted(want)
+    got = []
+    for r in suffixes.repeated_runs(documents(spark, texts)).collect():
+        got += [(r["doc_id"], r["place"] + k, r["first_doc_id"], r["first_place"] + k) for k in range(r["windows"])]
+    assert sorted(got) == sorted(want)
 
 
 def test_repeats_of_odd_rows(spark, odd):

@@ -1,18 +1,23 @@
-"""Passages that repeat, by the hashes of their windows of words.
+"""Passages that repeat, by a sparse suffix array.
 
 A passage repeats if each of its windows of `min_words` words occurs at an earlier
-place.  Most windows are ruled out by their minimiser: the run of `HEAD` words
-inside them that has the smallest hash.  Equal windows have equal minimisers, so
-only windows whose minimiser occurs twice are sorted, by hash and then by place.
-The first of each run of equal windows is the one that the others repeat.
-
-The sorted windows are dealt into even parts, wherever runs begin and end, so a
-passage that very many documents hold is spread over tasks.  Runs that reach over
-the edge of a part get their first place from a small table of such runs.
-
-A first pass marks, in a bitmap of fixed size, which heads occur twice; only
-their windows are sorted.  A full bitmap lets more through and changes nothing
-else.
+place.  Every window has a minimiser: the run of half as many words inside it that
+has the smallest hash.  Equal windows have equal minimisers at the same place, so
+of all suffixes only those that start at minimisers are kept.  They are sorted;
+neighbours that share a minimiser are compared, and their match is extended to the
+left and right as far as their words agree.
+
+Suffixes are compared with all neighbours that share their minimiser.  Where these
+are more than `NEIGHBOURS`, as in phrases that very many documents hold, the windows
+around the minimiser are sorted by their own hashes instead, and the first of each
+run of equal ones is the one that the others repeat.  They are dealt into even
+parts, wherever runs begin and end, so a passage of any frequency is spread over
+tasks; runs that reach over the edge of a part get their first place from a small
+table of such runs.
+
+A first pass marks, in two bitmaps of fixed size, which minimisers occur twice and
+which often; only their suffixes and windows are sorted.  A full bitmap lets more
+through and changes nothing else.
 
 Defined results: words are what ASCII white space separates, compared exactly.
 The first occurrence, in order of doc_id and position, is the one that others
@@ -34,8 +39,10 @@ from touchline.session import fresh_folder
 
 MIN_WORDS = 50
 BITMAP_BITS = 27
+NEIGHBOURS = 32
 PART_ROWS = 500_000
 _WINDOW = "window long, head int, doc_id long, text_key long, place int"
+_RUN = "doc_id long, text_key long, place int, windows int, first_doc_id long, first_text_key long, first_place int"
 _FIRST = "first_doc_id long, first_text_key long, first_place int, edge boolean"
 
 
@@ -89,43 +96,153 @@ def minimisers(text: bytes, min_words: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _repeated_heads(docs: DataFrame, min_words: int) -> np.ndarray:
-    """Bitmap of the heads that occur more than once, by their lowest bits."""
+    """Two bitmaps by the lowest bits of heads: those that occur more than once, and
+    those that occur more than `NEIGHBOURS` times."""
 
     def heads(batches):
         for b in batches:
             found = [minimisers(t, min_words)[0] for t in texts_as_bytes(b.column("text"))]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))], ["head"])
 
-    twice = docs.select("text").mapInArrow(in_small_parts(heads), "head long").groupBy("head").count().filter("count > 1")
-    bit = F.col("head").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1))
-    bits = twice.groupBy(F.shiftright(bit, 3).cast("int").alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(head & 7 as int))")).cast("short").alias("bits")).toPandas()
-    bitmap = np.zeros(1 << (BITMAP_BITS - 3), dtype=np.uint8)
-    bitmap[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    return bitmap
+    counted = docs.select("text").mapInArrow(in_small_parts(heads), "head long").groupBy("head").count().filter("count > 1")
+    bit = F.expr("shiftleft(1, cast(head & 7 as int))")
+    at = F.shiftright(F.col("head").bitwiseAND(F.lit((1 << BITMAP_BITS) - 1)), 3).cast("int")
+    often = F.when(F.col("count") > NEIGHBOURS, bit).otherwise(0)
+    found = counted.groupBy(at.alias("at")).agg(F.bit_or(bit).alias("twice"), F.bit_or(often).alias("often")).toArrow()
+    bitmaps = np.zeros((2, 1 << (BITMAP_BITS - 3)), dtype=np.uint8)
+    for bitmap, name in zip(bitmaps, ("twice", "often")):
+        bitmap[found.column("at").to_numpy()] = found.column(name).to_numpy()
+    return bitmaps
+
+
+def _marked(bitmap: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    low = heads & np.uint64((1 << BITMAP_BITS) - 1)
+    return (bitmap[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every window whose minimiser occurs twice, with 32 bits of the minimiser
-    beside its own hash, so that different windows do not pass for equal."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(_repeated_heads(docs, min_words))
-    mask = np.uint64((1 << BITMAP_BITS) - 1)
+def _suffixes(words: np.ndarray, wanted: np.ndarray, min_words: int) -> tuple[list, ...]:
+    """The suffixes at the minimisers of the wanted windows: the minimiser, how far
+    the first window starts before it, how many windows have it, and the words that
+    these windows hold on its left and right, four bytes each."""
+    size = _head_words(min_words)
+    heads = _run_hashes(words, size)
+    # ranks decide between equal heads: the leftmost counts
+    order = np.argsort(heads, kind="stable")
+    ranks = np.empty(len(heads), np.int64)
+    ranks[order] = np.arange(len(heads))
+    at = order[_sliding(ranks, min_words - size + 1, np.minimum)]
+    starts = np.flatnonzero(wanted & np.r_[True, (at[1:] != at[:-1]) | ~wanted[:-1]])
+    ends = np.flatnonzero(wanted & np.r_[(at[1:] != at[:-1]) | ~wanted[1:], True]) + 1
+    head, text = at[starts], words.astype("<u4").tobytes()
+    left = [text[4 * a : 4 * h] for a, h in zip(starts.tolist(), head.tolist())]
+    right = [text[4 * (h + size) : 4 * (e - 1 + min_words)] for h, e in zip(head.tolist(), ends.tolist())]
+    return heads[head].view(np.int64), (head - starts).astype(np.int32), (ends - starts).astype(np.int32), left, right, starts.astype(np.int32)
+
+
+def _sorted_out(docs: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """Suffixes at minimisers that occur twice, and windows around those that occur
+    often, with 32 bits of the minimiser beside a window's own hash, so that
+    different windows do not pass for equal."""
+    spark = docs.sparkSession
+    bitmaps = spark.sparkContext.broadcast(_repeated_heads(docs, min_words))
+    kinds = {"head": pa.int64(), "before": pa.int32(), "windows": pa.int32(), "left_words": pa.binary(), "right_words": pa.binary(), "place": pa.int32(), "window": pa.int64()}
+
+    def rows(doc_id: int, key: int, found: dict) -> pa.RecordBatch:
+        n = len(found["place"])
+        columns = {k: pa.array(found[k], t) if k in found else pa.nulls(n, t) for k, t in kinds.items()}
+        own = {"often": pa.array(np.full(n, "window" in found)), "doc_id": pa.array(np.full(n, doc_id)), "text_key": pa.array(np.full(n, key))}
+        return pa.RecordBatch.from_pydict({**columns, **own})
 
     def collect(batches):
+        twice, often = bitmaps.value
         for b in batches:
             for doc_id, key, text in zip(b.column("doc_id").to_pylist(), b.column("text_key").to_pylist(), texts_as_bytes(b.column("text"))):
                 _, heads, words = minimisers(text, min_words)
-                low = heads & mask
-                at = np.flatnonzero((bitmap.value[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8)) & 1)
+                frequent = _marked(often, heads)
+                at, few = np.flatnonzero(frequent), _marked(twice, heads) & ~frequent
                 if len(at):
-                    yield pa.RecordBatch.from_pydict({
-                        "window": pa.array(_run_hashes(words, min_words)[at].view(np.int64)),
-                        "head": pa.array(heads[at].astype(np.uint32).view(np.int32)),
-                        "doc_id": pa.array(np.full(len(at), doc_id)), "text_key": pa.array(np.full(len(at), key)),
-                        "place": pa.array(at.astype(np.int32)),
-                    })
+                    hashes = _run_hashes(words, min_words)[at].view(np.int64)
+                    yield rows(doc_id, key, {"window": hashes, "head": heads[at].astype(np.uint32).view(np.int32), "place": at.astype(np.int32)})
+                if few.any():
+                    yield rows(doc_id, key, dict(zip(("head", "before", "windows", "left_words", "right_words", "place"), _suffixes(words, few, min_words))))
 
     keyed = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    return keyed.mapInArrow(in_small_parts(collect), _WINDOW)
+    schema = "head long, before int, windows int, left_words binary, right_words binary, place int, window long, often boolean, doc_id long, text_key long"
+    # as Parquet, because ids and places that rise by one take little room there
+    path = fresh_folder(spark, "suffixes")
+    keyed.mapInArrow(in_small_parts(collect), schema).write.parquet(path)
+    found = spark.read.schema(schema).parquet(path)
+    windows = found.filter("often").select("window", F.col("head").cast("int").alias("head"), "doc_id", "text_key", "place")
+    return found.filter("not often").drop("often", "window"), windows
+
+
+def _word_matrix(column: pa.Array, width: int, align_right: bool) -> np.ndarray:
+    """Words of each row, four bytes each, side by side; 0 where there are none."""
+    texts = column.to_pylist()
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))[:, None] // 4
+    out, place = np.zeros((len(texts), width), np.uint32), np.arange(width)
+    out[place >= width - lengths if align_right else place < lengths] = np.frombuffer(b"".join(texts), "<u4")
+    return out
+
+
+def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many columns in a row are equal, from the first one on."""
+    differs = np.concatenate([a != b, np.ones((len(a), 1), bool)], axis=1)
+    return differs.argmax(axis=1)
+
+
+def _compare(rows: pa.Table, min_words: int) -> pa.RecordBatch:
+    """Runs of windows, among sorted suffixes, that an earlier place holds too."""
+    rest = min_words - _head_words(min_words)  # words that a window holds beside its minimiser
+    c = {n: rows.column(n).to_numpy() for n in ("head", "before", "windows", "doc_id", "text_key", "place")}
+    left = _word_matrix(rows.column("left_words").combine_chunks(), rest, True)[:, ::-1]
+    right = _word_matrix(rows.column("right_words").combine_chunks(), rest, False)
+    by_place = np.lexsort((c["place"], c["text_key"], c["doc_id"]))
+    keys = [c[n][by_place] for n in ("doc_id", "text_key", "place")]
+    turn = np.empty(len(by_place), np.int64)
+    turn[by_place] = np.cumsum(np.r_[False, np.any([k[1:] != k[:-1] for k in keys], axis=0)]) if len(by_place) else 0
+    ahead = np.arange(rest + 1)  # words of a window that stand before its minimiser
+    own = (ahead <= c["before"][:, None]) & (ahead > (c["before"] - c["windows"])[:, None])
+    none = len(turn)
+    first = np.full(own.shape, none)
+    distance = 1
+    while len(i := np.flatnonzero(c["head"][distance:] == c["head"][:-distance])):
+        j = i + distance
+        reach_left, reach_right = _agreeing(left[i], left[j]), _agreeing(right[i], right[j])
+        same = own[i] & own[j] & (ahead <= reach_left[:, None]) & (ahead >= (rest - reach_right)[:, None])
+        for later, earlier in ((i, j), (j, i)):
+            after = turn[later] > turn[earlier]
+            first[later[after]] = np.minimum(first[later[after]], np.where(same[after], turn[earlier[after]][:, None], none))
+        distance += 1
+    first = first[:, ::-1]  # now in order of the windows
+    edge = np.concatenate([np.ones((len(first), 1), bool), first[:, 1:] != first[:, :-1]], axis=1).ravel()
+    starts = np.flatnonzero(edge)
+    lengths = np.diff(np.append(starts, first.size))
+    repeated = first.ravel()[starts] < none
+    row, start = np.divmod(starts[repeated], rest + 1)
+    ahead_of_head = rest - start
+    origin = np.searchsorted(turn[by_place], first.ravel()[starts[repeated]])
+    origin = by_place[origin]
+    head_at = c["place"] + c["before"]
+    columns = [c["doc_id"][row], c["text_key"][row], head_at[row] - ahead_of_head, lengths[repeated], c["doc_id"][origin], c["text_key"][origin], head_at[origin] - ahead_of_head]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()]
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], [f.split()[0] for f in _RUN.split(", ")])
+
+
+def _neighbours_compared(suffixes: DataFrame, min_words: int) -> DataFrame:
+    def compare(batches):
+        held = None
+        for b in batches:
+            if b.num_rows:
+                rows = pa.Table.from_batches([b]) if held is None else pa.concat_tables([held, pa.Table.from_batches([b])])
+                heads = rows.column("head").to_numpy()
+                last = int(np.flatnonzero(heads == heads[-1])[0])  # its neighbours may go on in the next batch
+                yield _compare(rows.slice(0, last), min_words)
+                held = rows.slice(last)
+        if held is not None:
+            yield _compare(held, min_words)
+
+    return suffixes.repartition("head").sortWithinPartitions("head", "right_words").mapInArrow(in_small_parts(compare), _RUN)
 
 
 def _with_firsts(batches):
@@ -156,14 +273,9 @@ def _with_firsts(batches):
         yield rows(run, run[2:], True)
 
 
-def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every window of `min_words` words that an earlier place holds too, with the first such place."""
-    spark = docs.sparkSession
-    # as Parquet, because ids and places that rise by one take little room there
-    path = fresh_folder(spark, "windows")
-    _windows(docs, min_words).write.parquet(path)
-    windows = spark.read.schema(_WINDOW).parquet(path)
-    columns = windows.columns
+def _windows_compared(windows: DataFrame) -> DataFrame:
+    """Windows that an earlier place holds too, by their hashes."""
+    spark, columns = windows.sparkSession, windows.columns
     parts = windows.count() // PART_ROWS + 1
     ordered = windows.repartitionByRange(parts, *columns).sortWithinPartitions(*columns)
     path = fresh_folder(spark, "repeats")
@@ -171,11 +283,18 @@ def repeated_windows(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     found = spark.read.schema(f"{_WINDOW}, {_FIRST}").parquet(path)
     # at most two runs for each part
     firsts = found.filter("edge").groupBy("window", "head").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first"))
-    joined = found.join(F.broadcast(firsts), ["window", "head"], "left")
-    resolved = joined.select("doc_id", "text_key", "place", *[F.coalesce(f"first.{c}", f"first_{c}").alias(f"first_{c}") for c in columns[2:]])
+    joined = found.join(firsts, ["window", "head"], "left")
+    resolved = joined.select("doc_id", "text_key", "place", F.lit(1).alias("windows"), *[F.coalesce(f"first.{c}", f"first_{c}").alias(f"first_{c}") for c in columns[2:]])
     return resolved.filter("doc_id != first_doc_id or text_key != first_text_key or place != first_place")
 
 
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Runs of windows of `min_words` words that earlier places hold too: where the
+    first of them starts, how many follow each other, and the first such place."""
+    suffixes, windows = _sorted_out(docs, min_words)
+    return _neighbours_compared(suffixes, min_words).unionByName(_windows_compared(windows))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The passages of each document that earlier places hold, as far as they
     reach, with the documents that hold them first."""
@@ -183,7 +302,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     same_text = (F.col("doc_id") == F.col("first_doc_id")) & (F.col("text_key") == F.col("first_text_key"))
     start = F.when(same_text, F.greatest("place", F.col("first_place") + min_words)).otherwise(F.col("place"))  # the first place itself stays
-    spans = repeated_windows(docs, min_words).select("doc_id", "text_key", start.alias("start"), (F.col("place") + min_words).alias("end"), "first_doc_id")
+    end = F.col("place") + F.col("windows") - 1 + min_words
+    spans = repeated_runs(docs, min_words).select("doc_id", "text_key", start.alias("start"), end.alias("end"), "first_doc_id")
     apart = spans.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
     numbered = apart.withColumn("passage", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
     merged = numbered.groupBy("doc_id", "text_key", "passage").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids"))
