@@ -281,11 +281,27 @@ def _windows_compared(windows: DataFrame) -> DataFrame:
     path = fresh_folder(spark, "repeats")
     ordered.mapInArrow(in_small_parts(_with_firsts), f"{_WINDOW}, {_FIRST}").write.parquet(path)
     found = spark.read.schema(f"{_WINDOW}, {_FIRST}").parquet(path)
-    # at most two runs for each part
-    firsts = found.filter("edge").groupBy("window", "head").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first"))
-    joined = found.join(firsts, ["window", "head"], "left")
-    resolved = joined.select("doc_id", "text_key", "place", F.lit(1).alias("windows"), *[F.coalesce(f"first.{c}", f"first_{c}").alias(f"first_{c}") for c in columns[2:]])
-    return resolved.filter("doc_id != first_doc_id or text_key != first_text_key or place != first_place")
+    edges: dict[int, list[tuple]] = {}  # at most two runs for each part
+    for r in found.filter("edge").groupBy("window", "head").agg(F.min(F.struct("doc_id", "text_key", "place")).alias("first")).toArrow().to_pylist():
+        edges.setdefault(r["window"], []).append((r["head"], *r["first"].values()))
+    shared = spark.sparkContext.broadcast(edges)
+
+    def resolve(batches):
+        over_edges = np.fromiter(shared.value, np.int64, len(shared.value))
+        for b in batches:
+            window, head = b.column("window").to_numpy(), b.column("head").to_numpy()
+            place = [b.column(n).to_numpy() for n in columns[2:]]
+            first = [b.column(f"first_{n}").to_numpy().copy() for n in columns[2:]]
+            for w in np.intersect1d(window, over_edges).tolist():
+                for run_head, *origin in shared.value[w]:
+                    own = (window == w) & (head == run_head)
+                    for column, value in zip(first, origin):
+                        column[own] = value
+            later = np.any([x != y for x, y in zip(place, first)], axis=0)
+            values = [*place, np.ones(len(later), np.int32), *first]
+            yield pa.RecordBatch.from_arrays([pa.array(v[later]) for v in values], [f.split()[0] for f in _RUN.split(", ")])
+
+    return found.mapInArrow(in_small_parts(resolve), _RUN)
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
