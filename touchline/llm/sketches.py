@@ -112,11 +112,13 @@ def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and how like it are those of a text of which
     the second half was replaced, and of the next document."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs.withColumn("hashes", sketch(F.col("text"))))
+    # texts move without their sketches, which are quicker to make again than to move
+    pairs = with_next(docs)
     n = F.char_length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring(F.coalesce("next.text", F.lit("")), F.lit(1), half))
-    both = pairs.withColumn("edited", edited).withColumn("edited_hashes", sketch(F.col("edited")))
+    both = pairs.withColumn("edited", edited)
+    both = both.withColumns({"hashes": sketch(F.col("text")), "edited_hashes": sketch(F.col("edited")), "next_hashes": sketch(F.col("next.text"))})
     return both.select(
         "doc_id",
         n.cast("long").alias("n_chars"),
@@ -124,5 +126,5 @@ def document_sketches(spark: SparkSession, folder: str) -> DataFrame:
         as_text(F.col("hashes")).alias("fingerprint"),
         as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
         containment(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        F.coalesce(containment(F.col("hashes"), F.col("next.hashes")), F.lit(0.0)).alias("near_next"),
+        F.coalesce(containment(F.col("hashes"), F.col("next_hashes")), F.lit(0.0)).alias("near_next"),
     )
