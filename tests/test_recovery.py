@@ -6,12 +6,10 @@ The lake documents below are made up for the tests, with faults on purpose.
 import datetime as dt
 import itertools
 import json
-import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
 from touchline.operators import lake as lk
 from touchline.operators import recovery as rc
 from touchline.plans import rebuild, versions

@@ -21,7 +21,7 @@ from touchline.operators import merge as mg
 from touchline.plans.landing import load_time
 from touchline.plans.rebuild import apply_matches
 from touchline.plans.store import TableStore
-from touchline.schemas import MATCH_KEY, SCORES
+from touchline.schemas import MATCH_KEY
 from touchline.sources import workbooks
 from touchline.streaming.landing import batch_id
 
