@@ -7,12 +7,15 @@ returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import audit as au
+from touchline.operators import earnings as ea
 from touchline.operators import forecast as fc
 from touchline.operators import names as nm
+from touchline.operators import portfolio as pf
 from touchline.operators import history as hs
 from touchline.operators import investment as inv
 from touchline.operators import lake as lk
@@ -27,6 +30,7 @@ TYPED_SEASON = " 2023-24 "
 TOP_RANK = 7
 STREAK_RANK = 4
 RECENT_SEASONS = 5
+BUDGET = Decimal(1_000_000)
 FORECAST_SEASON, FORECAST_DAY = "2022-23", "2022-11-01"
 
 
@@ -286,3 +290,11 @@ def sponsor_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def home_attendance(spark: SparkSession, folder: str) -> DataFrame:
     return rc.home_attendance(_lake(spark, folder))
+
+
+def dated_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    return ea.dated_earnings(_lake(spark, folder))
+
+
+def sponsor_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    return pf.sponsor_portfolio(investment_returns(spark, folder), season_leagues(spark, folder), BUDGET, TOP_RANK)
