@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.documents import is_object, object_keys, read_fields
 from touchline.operators.lake import classified, parsed_league, parsed_terms, with_league_status, with_terms_status
+from touchline.operators.merge import materialised
 from touchline.schemas import INVEST, LEAGUE, MATCH_KEY, SCORES
 
 
@@ -95,16 +96,14 @@ def duplicate_landings(lake: DataFrame) -> DataFrame:
     )
     order = F.struct("timestamp_inserted", "id_file")
     firsts = batches.groupBy("model", "n_docs", "h1", "h2").agg(F.min_by("id_file", order).alias("first_id_file"))
-    candidates = batches.join(firsts, ["model", "n_docs", "h1", "h2"]).filter(F.col("id_file") != F.col("first_id_file"))
-    pairs = candidates.select("model", "id_file", "first_id_file")
-    involved = pairs.select("model", "id_file").unionByName(pairs.select("model", F.col("first_id_file").alias("id_file"))).distinct()
-    counts = docs.join(involved, ["model", "id_file"], "left_semi").groupBy("model", "id_file", "document").agg(F.count(F.lit(1)).alias("n"))
-    copy_side = counts.join(pairs, ["model", "id_file"])
-    original_side = counts.select("model", F.col("id_file").alias("first_id_file"), "document", F.col("n").alias("n_first")).join(
-        pairs, ["model", "first_id_file"]
-    )
-    compared = copy_side.join(original_side, ["model", "id_file", "first_id_file", "document"], "full")
-    differs = compared.filter(~F.col("n").eqNullSafe(F.col("n_first"))).select("model", "id_file").distinct()
+    candidates = materialised(batches.join(firsts, ["model", "n_docs", "h1", "h2"]).filter(F.col("id_file") != F.col("first_id_file")))
+    copies = candidates.select("model", "first_id_file", "id_file")
+    involved = copies.unionByName(copies.withColumn("id_file", F.col("first_id_file"))).distinct()
+    counts = docs.join(involved, ["model", "id_file"]).groupBy("model", "first_id_file", "document", "id_file").agg(F.count(F.lit(1)).alias("n"))
+    # Both batches have as many rows, so equal counts of the copy's texts leave no other text.
+    same_text = Window.partitionBy("model", "first_id_file", "document")
+    n_first = F.max(F.when(F.col("id_file") == F.col("first_id_file"), F.col("n"))).over(same_text)
+    differs = counts.withColumn("n_first", n_first).filter(~F.col("n").eqNullSafe(F.col("n_first"))).select("model", "id_file").distinct()
     confirmed = candidates.join(differs, ["model", "id_file"], "left_anti")
     return confirmed.select("id_file", "model", "timestamp_inserted", "first_id_file", "n_docs")
 

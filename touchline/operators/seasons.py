@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.cleaning import winner
+from touchline.operators.leagues import ranked
 from touchline.operators.standings import team_views
 from touchline.schemas import MATCH_KEY, SCORES
 
@@ -184,6 +185,5 @@ def standings_by_date(matches: DataFrame) -> DataFrame:
     carried = grid.join(cum, ["season", "team", "match_date"], "left")
     fill = Window.partitionBy("season", "team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, 0)
     carried = carried.withColumn("pts_now", F.last("points", ignorenulls=True).over(fill))
-    pos = Window.partitionBy("season", "match_date").orderBy(F.desc("pts_now"), F.asc("team"))
-    ranked = carried.withColumn("position", F.row_number().over(pos).cast("long"))
-    return ranked.filter(F.col("points").isNotNull()).select("season", "team", "match_date", "points", "played", "goal_difference", "position")
+    placed = ranked(carried, ["season", "match_date"], F.col("pts_now"), [F.asc("team")], "position")
+    return placed.filter(F.col("points").isNotNull()).select("season", "team", "match_date", "points", "played", "goal_difference", "position")

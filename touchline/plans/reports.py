@@ -23,6 +23,8 @@ from touchline.operators import leagues as lg
 from touchline.operators import recovery as rc
 from touchline.operators import seasons as sn
 from touchline.operators import standings as st
+from touchline.operators import strength as sg
+from touchline.operators.merge import materialised
 from touchline.sources.tables import read_table
 
 # Parameters of the standard reports.
@@ -109,12 +111,12 @@ def cheapest_top7(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pick_method_gap(spark: SparkSession, folder: str) -> DataFrame:
-    returns = investment_returns(spark, folder)
+    returns = materialised(investment_returns(spark, folder))  # read twice below
     return inv.pick_method_gap(inv.best_investment(returns, TOP_RANK), inv.best_investment_eligible(returns, TOP_RANK))
 
 
 def team_summary(spark: SparkSession, folder: str) -> DataFrame:
-    returns = investment_returns(spark, folder)
+    returns = materialised(investment_returns(spark, folder))  # read twice below
     return inv.team_summary(inv.best_investment(returns, TOP_RANK), returns, RECENT_SEASONS)
 
 
@@ -284,7 +286,7 @@ def forecast_final_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sponsor_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    returns = investment_returns(spark, folder)
+    returns = materialised(investment_returns(spark, folder))  # read twice below
     return inv.sponsor_backtest(returns, inv.best_investment_eligible(returns))
 
 
@@ -298,3 +300,7 @@ def dated_earnings(spark: SparkSession, folder: str) -> DataFrame:
 
 def sponsor_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     return pf.sponsor_portfolio(investment_returns(spark, folder), season_leagues(spark, folder), BUDGET, TOP_RANK)
+
+
+def team_strength(spark: SparkSession, folder: str) -> DataFrame:
+    return sg.team_strength(_matches(spark, folder))
