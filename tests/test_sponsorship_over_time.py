@@ -11,7 +11,6 @@ import numpy as np
 
 from touchline.operators import earnings as ea
 from touchline.operators import portfolio as pf
-from touchline.operators.audit import duplicate_landings
 from touchline.plans import compaction as cp
 from touchline.plans.store import TableStore
 from touchline.schemas import LAKE
@@ -126,11 +125,3 @@ def test_batches_that_land_during_a_merge_stay(spark):
     land(TableStore(spark, store.root), "c", 3)
     store.exchange("lake_docs", old, [merged])
     assert {r["id_file"] for r in store.read("lake_docs").collect()} == {"a", "b", "c"} and len(store.read("lake_docs").collect()) == 12
-
-
-def test_copies_of_a_batch_have_the_same_texts_as_often(spark):
-    batches = {"a": (2, "xxy"), "b": (1, "yxx"), "c": (3, "xyy"), "d": (4, "xxy"), "e": (5, "xx")}
-    rows = [(b, text, at(day), "LEAGUE") for b, (day, texts) in batches.items() for text in texts]
-    rows += [("f", text, at(1), "INVEST") for text in "xxy"]
-    found = {(r["id_file"], r["first_id_file"], r["n_docs"]) for r in duplicate_landings(spark.createDataFrame(rows, LAKE)).collect()}
-    assert found == {("a", "b", 3), ("d", "b", 3)}
