@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.functions.cleaning import winner
-from touchline.operators.leagues import ranked
 from touchline.operators.standings import team_views
 from touchline.schemas import MATCH_KEY, SCORES
+from touchline.session import fresh_folder
+
+NEVER = 2**31 - 1  # a day after all dates
+
 
 def scored():
     """Rows with both full-time scores."""
@@ -152,24 +160,52 @@ def null_key_duplicates(matches: DataFrame) -> DataFrame:
     return g.filter(F.col("n_copies") > 1)
 
 
+def _teams_above(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``above``, how many of the rows before each one, within its season and
+    partition, hold on its date.  Only their number on each date is kept in memory."""
+    season, days, change = None, np.empty(0, "int64"), np.empty(0, "int64")
+    for batch in batches:
+        names = batch.column("season").to_pylist()
+        since = batch.column("match_date").cast(pa.int32()).to_numpy().astype("int64")
+        until = batch.column("until").cast(pa.int32()).fill_null(NEVER).to_numpy().astype("int64")
+        above = np.empty(len(names), "int64")
+        at = 0
+        for name, run in itertools.groupby(names):
+            stop = at + sum(1 for _ in run)
+            if name != season:
+                season, days, change = name, np.empty(0, "int64"), np.empty(0, "int64")
+            known, days = days, np.union1d(days, np.concatenate([since[at:stop], until[at:stop]]))
+            kept, change = change, np.zeros(len(days), "int64")
+            change[np.searchsorted(days, known)] = kept
+            first, last = np.searchsorted(days, since[at:stop]), np.searchsorted(days, until[at:stop])
+            for i in range(0, stop - at, 256):
+                a, b = first[i : i + 256], last[i : i + 256]
+                holds = (a <= a[:, None]) & (b > a[:, None])
+                above[at + i : at + i + len(a)] = np.cumsum(change)[a] + np.tril(holds, -1).sum(axis=1)
+                change += np.bincount(a, minlength=len(days)) - np.bincount(b, minlength=len(days))
+            at = stop
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(above)], names=[*batch.schema.names, "above"])
+
+
 def standings_by_date(matches: DataFrame) -> DataFrame:
     """Each team's cumulative points, games and goal difference after every
     date it played, with its league position on that date.
 
-    The position on date d compares the team with every team that has played
-    by d, at that team's latest total up to d.  Totals are carried forward
-    over the season's match dates per team (one row per team and season
-    date), so the grid is bounded by teams x match dates of one season.
+    A team's totals hold until it plays again.  The rows are sorted by season, points
+    and team over all tasks.  A team's position on a date then follows from how many
+    rows before its own hold on that date: those of the same task are counted there,
+    and those of earlier tasks by their number for each task and date.
     """
     rows = matches.filter(scored() & F.col("match_date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull())
-    views = team_views(rows)
     pts = F.when(F.col("result") == "W", 3).when(F.col("result") == "D", 1).otherwise(0)
-    daily = views.groupBy("season", "team", "match_date").agg(
-        F.sum(pts).cast("long").alias("d_points"),
+    views = team_views(rows).select("season", "team", "match_date", pts.alias("pts"), (F.col("goals_for") - F.col("goals_against")).alias("gd"))
+    daily = views.repartition("season", "team").groupBy("season", "team", "match_date").agg(
+        F.sum("pts").alias("d_points"),
         F.count(F.lit(1)).alias("d_played"),
-        F.sum(F.col("goals_for") - F.col("goals_against")).cast("long").alias("d_gd"),
+        F.sum("gd").alias("d_gd"),
     )
-    run = Window.partitionBy("season", "team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, 0)
+    by_date = Window.partitionBy("season", "team").orderBy("match_date")
+    run = by_date.rowsBetween(Window.unboundedPreceding, 0)
     cum = daily.select(
         "season",
         "team",
@@ -177,13 +213,22 @@ def standings_by_date(matches: DataFrame) -> DataFrame:
         F.sum("d_points").over(run).alias("points"),
         F.sum("d_played").over(run).alias("played"),
         F.sum("d_gd").over(run).alias("goal_difference"),
+        F.lead("match_date").over(by_date).alias("until"),
     )
-    # Carry each team's totals to every later match date of its season.
-    dates = daily.select("season", "match_date").distinct()
-    firsts = cum.groupBy("season", "team").agg(F.min("match_date").alias("first_date"))
-    grid = firsts.join(dates, "season").filter(F.col("match_date") >= F.col("first_date")).drop("first_date")
-    carried = grid.join(cum, ["season", "team", "match_date"], "left")
-    fill = Window.partitionBy("season", "team").orderBy("match_date").rowsBetween(Window.unboundedPreceding, 0)
-    carried = carried.withColumn("pts_now", F.last("points", ignorenulls=True).over(fill))
-    placed = ranked(carried, ["season", "match_date"], F.col("pts_now"), [F.asc("team")], "position")
-    return placed.filter(F.col("points").isNotNull()).select("season", "team", "match_date", "points", "played", "goal_difference", "position")
+    order = ["season", F.desc("points"), "team"]
+    parts = cum.repartitionByRange(*order).sortWithinPartitions(*order, "match_date").withColumn("part", F.spark_partition_id())
+    path = fresh_folder(matches.sparkSession, "standings-by-date")
+    schema = T.StructType([*parts.schema.fields, T.StructField("above", T.LongType())])
+    parts.mapInArrow(_teams_above, schema).write.parquet(path)
+    placed = matches.sparkSession.read.schema(schema).parquet(path)
+
+    ends = F.array(F.struct(F.col("match_date").alias("day"), F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n")))
+    changes = placed.select("season", "part", F.inline(ends)).filter("day is not null").groupBy("season", "part", "day").agg(F.sum("n").alias("n"))
+    days = changes.select("season", "day").distinct()
+    grid = changes.select("season", "part").distinct().join(days, "season").join(changes, ["season", "part", "day"], "left")
+    holding = grid.withColumn("n", F.sum("n").over(Window.partitionBy("season", "part").orderBy("day")))
+    earlier = F.sum("n").over(Window.partitionBy("season", "day").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    before = holding.select("season", "part", F.col("day").alias("match_date"), F.coalesce(earlier, F.lit(0)).alias("before"))
+    # a row for each task and date of a season, however many teams there are
+    out = placed.join(F.broadcast(before), ["season", "part", "match_date"])
+    return out.select("season", "team", "match_date", "points", "played", "goal_difference", (F.col("before") + F.col("above") + 1).alias("position"))
