@@ -138,3 +138,10 @@ def test_home_attendance_by_hand(spark):
         "b": (2, [crowd(" 2,000 "), crowd("1,500"), crowd("-", date="(Sun) 6 Sep 2020 (W36)"), crowd("7x", home="Oeste")]),
     })
     assert [tuple(r) for r in rc.home_attendance(lake).collect()] == [("2020-21", "Norte", 2, 2500, 1250.0, 2000)]
+
+
+def test_repair_reads_the_lake_for_rejects_once(spark, data_dir, monkeypatch):
+    calls, parse = [], rebuild.lk.parse_rejects
+    monkeypatch.setattr(rebuild.lk, "parse_rejects", lambda lake: calls.append(1) or parse(lake))
+    rebuild.repair_rejects(spark, f"{data_dir}/sf0.001")
+    assert len(calls) == 1

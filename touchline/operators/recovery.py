@@ -38,11 +38,15 @@ def _score_readable(text: Column) -> Column:
 
 
 def repaired(lake: DataFrame) -> DataFrame:
-    """Rejected LEAGUE documents of which every failing field can be read after all:
+    """Rejected LEAGUE documents of which every failing field can be read after all."""
+    return repaired_rejects(lk.parse_rejects(lake.filter(F.col("model") == LEAGUE)))
+
+
+def repaired_rejects(rejects: DataFrame) -> DataFrame:
+    """Of the output of ``parse_rejects``, the LEAGUE documents that can be repaired:
     id_file, document, the typed match columns and ``fields``, what had failed.
     White space around any part of a failing field is ignored."""
-    rejects = lk.parse_rejects(lake.filter(F.col("model") == LEAGUE))
-    f = rejects.select("id_file", "document", "fields", read_fields(F.col("document"), LEAGUE_KEYS).alias("f"))
+    f = rejects.filter(F.col("model") == LEAGUE).select("id_file", "document", "fields", read_fields(F.col("document"), LEAGUE_KEYS).alias("f"))
     failed = {key: F.array_contains("fields", key) for key in ("Date", "HT", "FT")}
     date = C.read_date_text(_trimmed(F.regexp_extract("f.Date", WHOLE_DATE, 1)))
     readable = {"Date": date.isNotNull(), "HT": _score_readable(F.col("f.HT")), "FT": _score_readable(F.col("f.FT"))}

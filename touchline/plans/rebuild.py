@@ -87,15 +87,15 @@ def parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return read_quarantine(spark, write_quarantine(lk.parse_rejects(read_table(spark, folder, "lake_docs")), fresh_folder(spark, "quarantine")))
 
 
-def land_repaired(store: TableStore) -> int:
+def land_repaired(store: TableStore, rejects: DataFrame | None = None) -> int:
     """Land the documents that can be repaired again, in the usual form, as one batch
     for each batch they came from; the originals stay.  Every new document names its
-    original, and originals that were landed again before are left out.  Returns how
-    many documents were landed."""
+    original, and originals that were landed again before are left out.  ``rejects``
+    are the lake's, if they are known already.  Returns how many documents were landed."""
     lake = store.read("lake_docs")
-    rows = rc.repaired(lake)
+    rows = rc.repaired(lake) if rejects is None else rc.repaired_rejects(rejects)
     link = F.concat_ws(" ", "id_file", F.sha2("document", 256))
-    done = lake.filter(F.col("model") == LEAGUE).select(F.get_json_object("document", f"$['{rc.LINK}']").alias("link")).filter("link is not null").distinct()
+    done = lake.filter((F.col("model") == LEAGUE) & F.contains("document", F.lit(rc.LINK))).select(F.get_json_object("document", f"$['{rc.LINK}']").alias("link")).filter("link is not null").distinct()
     new_id = F.concat(F.lit("repaired-"), F.col("id_file"))
     new = rows.withColumn("link", link).join(done, "link", "left_anti").select(
         new_id.alias("id_file"), rc.rewritten(rows).alias("document"), F.current_timestamp().alias("timestamp_inserted"), F.lit(LEAGUE).alias("model")
@@ -111,10 +111,10 @@ def repair_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Land the rejected match documents that can be repaired again, keep the others in
     quarantine, and return the repaired rows with their original batches."""
     store = open_store(spark, folder)
-    land_repaired(store)
-    given = read_table(spark, folder, "lake_docs")
-    rows = rc.repaired(given)
-    lost = lk.parse_rejects(given).join(rows.select("id_file", "document").distinct(), ["id_file", "document"], "left_anti")
+    rejects = mg.materialised(lk.parse_rejects(store.read("lake_docs")))
+    land_repaired(store, rejects)
+    rows = rc.repaired_rejects(rejects)
+    lost = rejects.join(rows.select("id_file", "document").distinct(), ["id_file", "document"], "left_anti")
     write_quarantine(lost, fresh_folder(spark, "quarantine"))
     return rows.select("id_file", *MATCH_KEY, *SCORES)
 
