@@ -36,14 +36,17 @@ def batch_order(prefix: str = "") -> Column:
 
 
 def _cells(rows: DataFrame, headers: list[str], columns: list[str]) -> Column:
-    """A raw row's cells by header name, without missing values.  Rows scanned from
-    files have all their columns in ``cells``; raw-row tables have the known ones."""
+    """A raw row's cells by header name.  Rows scanned from files have all their
+    columns in ``cells``; raw-row tables have the known ones."""
     if "cells" in rows.columns:
-        cells = F.col("cells")
-    else:
-        known = [(h, c) for h, c in zip(headers, columns) if c in rows.columns]
-        cells = F.create_map(*[x for h, c in known for x in (F.lit(h), F.col(c))])
-    return F.map_filter(cells, lambda _, text: C.null_if_token(text).isNotNull())
+        return F.col("cells")
+    known = [(h, c) for h, c in zip(headers, columns) if c in rows.columns]
+    return F.create_map(*[x for h, c in known for x in (F.lit(h), F.col(c))])
+
+
+def _filled(_: Column, text: Column) -> Column:
+    """Whether a cell holds more than a missing-value marker."""
+    return C.null_if_token(text).isNotNull()
 
 
 def league_documents(rows: DataFrame, id_file: str | Column, loaded_at: Column) -> DataFrame:
@@ -55,15 +58,16 @@ def league_documents(rows: DataFrame, id_file: str | Column, loaded_at: Column)
     """
     own = ["Team 1", "Team 2", "season"]
     cells = _cells(rows, WORKBOOK_HEADERS, WORKBOOK_COLUMNS)
-    teams = [C.ascii_fold(F.try_element_at(cells, F.lit(t))) for t in own[:2]]
-    named = F.map_concat(F.map_filter(cells, lambda name, _: ~name.isin(own)), F.map_from_arrays(F.array(*map(F.lit, own)), F.array(*teams, F.col("sheet_name"))))
-    return _stamp(rows, F.to_json(F.map_filter(named, lambda _, text: text.isNotNull())), id_file, loaded_at, LEAGUE)
+    teams = [C.ascii_fold(C.null_if_token(F.try_element_at(cells, F.lit(t)))) for t in own[:2]]
+    others = F.map_filter(cells, lambda name, text: ~name.isin(own) & _filled(name, text))
+    known = F.map_from_arrays(F.array(*map(F.lit, own)), F.array(*teams, F.col("sheet_name")))
+    return _stamp(rows, F.to_json(F.map_concat(others, F.map_filter(known, lambda _, text: text.isNotNull()))), id_file, loaded_at, LEAGUE)
 
 
 def terms_documents(rows: DataFrame, id_file: str | Column, loaded_at: Column) -> DataFrame:
     """Turn raw terms CSV rows into one INVEST batch; every column is kept under its
     header name, its text exactly, apart from missing-value markers becoming NULL."""
-    return _stamp(rows, F.to_json(_cells(rows, TERMS_HEADERS, TERMS_COLUMNS)), id_file, loaded_at, INVEST)
+    return _stamp(rows, F.to_json(F.map_filter(_cells(rows, TERMS_HEADERS, TERMS_COLUMNS), _filled)), id_file, loaded_at, INVEST)
 
 
 def _stamp(rows: DataFrame, doc: Column, id_file: str | Column, loaded_at: Column, model: str) -> DataFrame:
