@@ -58,6 +58,23 @@ def test_strengths_solve_their_equations(spark, make):
     assert max(abs(math.log(found[t] / want[t])) for t in want) < 1e-3
 
 
+def test_parts_of_a_season_agree_with_the_whole(spark):
+    rows = two_leagues(random.Random(3)) + [row("b0", "a1", 1, 1, season="t")]
+    whole, parts = ({tuple(r)[:4]: r["strength"] for r in team_strength(spark.createDataFrame(rows, MATCHES), size).collect()} for size in (len(rows), 150))
+    assert whole.keys() == parts.keys()
+    assert max(abs(math.log(whole[t] / parts[t])) for t in whole) < 1e-3
+
+
+def test_seasons_of_one_part_need_no_job_for_each_step(spark):
+    matches = spark.createDataFrame(two_leagues(random.Random(4)), MATCHES)
+    spark.sparkContext.setJobGroup("one part", "")
+    try:
+        assert team_strength(matches).count() == 18
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("one part")) < 15
+
+
 def test_only_scored_matches_between_two_teams_count(spark):
     odd = [row("A", None, 1, 0), row("A", "A", 1, 0), row("A", "C", None, 1), row(None, None, 1, 1)]
     rows = [row("A", "B", 1, 0), row("A", "B", 2, 2), *odd, row("B", "A", 3, 0, season="t")]
