@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import math
 import random
+import sys
 import zlib
 from collections import Counter
 
@@ -387,6 +388,23 @@ def test_segmentations_are_drawn_without_replacement(spark):
     assert abs(first[a] / n - p) < 0.015 and abs(pairs[a, b] / n - p * q / (1 - p)) < 0.015
 
 
+def test_segmentation_takes_words_together():
+    vocabulary = segmentation.Vocabulary(tokenizer_file(PIECES))
+
+    def calls(n):
+        """Function calls for the lattice of n different words."""
+        text, made = " ".join(f"w{i}" for i in range(10_000, 10_000 + n)), Counter()
+        before = sys.getprofile()
+        sys.setprofile(lambda frame, event, _: made.update([event]))
+        try:
+            segmentation._Lattice(vocabulary, [text], np.zeros(1, dtype=np.uint64))
+        finally:
+            sys.setprofile(before)
+        return made["call"] + made["c_call"]
+
+    assert calls(5000) < 2 * calls(50)
+
+
 def test_segmentations_decode_to_their_texts(spark, odd):
     path = tokenizer_file(PIECES)
     encoded = segmentation.encode(odd, path, 3)

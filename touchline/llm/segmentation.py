@@ -23,10 +23,12 @@ one key.  Only `doc_id` and `text` are read.
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from touchline.llm.tokens import PIECES, loaded, tokenizer_file
 SAMPLES = 2
 CHUNK = 250_000
 SPACE = "▁"
+END = " "  # follows each word
 COMMON = 80  # characters with a column of their own in the trie's table
 _BYTE = 0x100000  # code points that stand for bytes of characters outside the vocabulary
 
@@ -95,18 +98,19 @@ class Vocabulary:
         self.log_chance = np.zeros(size)
         total = sum(1 / (r + 10) for r in range(size))
         self.log_chance[ids] = [0.0 if model.is_byte(i) else -math.log((10 - model.get_score(i)) * total) for i in pieces.values()]
-        self.characters = {p for p in pieces if len(p) == 1 and ord(p) < _BYTE}
+        self.outside = np.ones(sys.maxunicode + 1, dtype=bool)  # code points to write as bytes
+        self.outside[[ord(p) for p in pieces if len(p) == 1 and ord(p) < _BYTE] + [ord(END)]] = False
 
         node = {"": 0}
         for p in pieces:
             for end in range(1, len(p) + 1):
                 node.setdefault(p[:end], len(node))
-        self.piece = np.full(len(node), -1)
+        self.piece = np.full(len(node), -1, dtype=np.int32)
         self.piece[[node[p] for p in pieces]] = ids
         last = Counter(p[-1] for p in node if p)
-        self.symbols = len(last)
-        self.symbol = np.zeros(_BYTE + 256, dtype=np.int32)  # number of each code point, common ones first
-        self.symbol[[ord(c) for c, _ in last.most_common()]] = np.arange(self.symbols)
+        self.symbols = len(last) + 1
+        self.symbol = np.zeros(_BYTE + 256, dtype=np.int32)  # number of each code point, common ones first; 0: in no piece
+        self.symbol[[ord(c) for c, _ in last.most_common()]] = np.arange(1, self.symbols)
         parent, symbol = np.array([node[p[:-1]] for p in node if p]), self.symbol[[ord(p[-1]) for p in node if p]]
         child = np.arange(1, len(node))
         order = np.argsort(parent * self.symbols + symbol)
@@ -115,11 +119,18 @@ class Vocabulary:
         self.common = np.full((len(node), COMMON), -1, dtype=np.int32)
         self.common[parent[common], symbol[common]] = child[common]
 
-    def _spelled(self, word: str) -> str:
-        """A word after its space, with characters outside the vocabulary as bytes."""
-        if not self.characters.issuperset(word):
-            word = "".join([c if c in self.characters else "".join([chr(_BYTE + b) for b in c.encode()]) for c in word])
-        return SPACE + word
+    def _spelled(self, words: pa.Array) -> np.ndarray:
+        """Code points of all words, each between its space and its end, with characters
+        outside the vocabulary as bytes."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), END + SPACE)[0].as_py()
+        codes = np.frombuffer((SPACE + joined + END).encode("utf-32-le"), dtype=np.uint32)
+        outside = self.outside[codes]
+        alone = codes[outside]
+        width = np.ones(len(codes), dtype=np.int64)
+        width[outside] += (alone > 0x7F).astype(np.int64) + (alone > 0x7FF) + (alone > 0xFFFF)
+        codes = np.repeat(codes, width)
+        codes[np.repeat(outside, width)] = np.frombuffer(alone.tobytes().decode("utf-32-le").encode(), dtype=np.uint8) + np.uint32(_BYTE)
+        return codes
 
     def _child(self, node: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """The trie's next node, -1 where there is none."""
@@ -130,88 +141,88 @@ class Vocabulary:
         child[rare] = np.where(self.steps[at] == step, self.children[at], -1)
         return child
 
-    def tables(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Nodes of each of different words, choices of each node, and the choices'
-        log-shares among all ways from their node on and their pieces.  A word's
-        nodes run from its end to its start."""
-        spelled = [self._spelled(w) for w in words]
-        nodes = np.array([len(w) for w in spelled], dtype=np.int64)
-        end = np.cumsum(nodes) - nodes
-        symbol = self.symbol[np.frombuffer("".join(reversed(spelled)).encode("utf-32-le"), dtype=np.uint32)[::-1]]
-        left = np.arange(len(symbol)) - np.repeat(end, nodes)  # characters after each node's own
+    def tables(self, words: pa.Array) -> tuple[np.ndarray, ...]:
+        """The first node of each of different words; how many characters are left from
+        each node on, and its number of choices; and the choices' log-shares among all
+        ways from their node on, their pieces and next nodes.  Nodes are in order of the
+        characters left, then of words, so the first ones are the words' ends."""
+        symbol = self.symbol[self._spelled(words)] if len(words) else np.zeros(0, dtype=np.int32)
+        ends = np.flatnonzero(symbol == 0)
+        left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(symbol))
+        place = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")
+        number = np.empty(len(symbol), dtype=np.int32)
+        number[place] = np.arange(len(symbol))
 
         counts, found = np.zeros(len(symbol), dtype=np.int64), []
-        at, state, depth = np.arange(len(symbol)), np.zeros(len(symbol), dtype=np.int64), 0
+        node, at = np.arange(len(words), len(symbol)), place[len(words) :]
+        state = np.zeros(len(at), dtype=np.int64)
         while len(at):
-            state = self._child(state, symbol[at - depth])
-            at, state = at[state >= 0], state[state >= 0]
+            state = self._child(state, symbol[at])
+            on = np.flatnonzero(state >= 0)
+            node, at, state = node[on], at[on] + 1, state[on]
             piece = self.piece[state]
-            whole = piece >= 0
-            found.append((at[whole], counts[at[whole]], piece[whole]))
-            counts[at[whole]] += 1
-            depth += 1
-            more = left[at] >= depth
-            at, state = at[more], state[more]
-        first = np.cumsum(counts) - counts
-        pieces = np.empty(counts.sum(), dtype=np.int64)
-        for node, rank, piece in found:
-            pieces[first[node] + rank] = piece
-
-        node = np.repeat(np.arange(len(symbol)), counts)
-        onward = np.zeros(len(symbol) + 1)  # log of the summed chance of all ways from a node on; last: a word's end
-        following = np.where(self.length[pieces] > left[node], len(symbol), node - self.length[pieces])
-        chance = self.log_chance[pieces]
-        by_length = np.argsort(-nodes, kind="stable")
-        longer = len(words) - np.searchsorted(np.sort(nodes), np.arange(nodes.max(initial=0)), side="right")
-        for distance, n in enumerate(longer):
-            here = end[by_length[:n]] + distance
-            own = counts[here]
-            start = np.cumsum(own) - own
-            choice = np.repeat(first[here] - start, own) + np.arange(own.sum())
-            value = chance[choice] + onward[following[choice]]
-            top = np.maximum.reduceat(value, start)
-            onward[here] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, own)), start))
-        return nodes, counts, chance + onward[following] - onward[node], pieces
+            whole = np.flatnonzero(piece >= 0)
+            found.append((node[whole].astype(np.int32), piece[whole], number[at[whole]]))
+            counts[found[-1][0]] += 1
+        first = np.r_[0, np.cumsum(counts)]
+        pieces, following = np.empty((2, first[-1]), dtype=np.int32)
+        free = first.copy()
+        for owner, piece, after in found:
+            choice = free[owner]
+            pieces[choice], following[choice] = piece, after
+            free[owner] += 1
+        del found, free
+
+        value = self.log_chance[pieces]
+        onward = np.zeros(len(symbol))  # log of the summed chance of all ways from a node on
+        level = np.cumsum(np.bincount(left))
+        for a, b in zip(level[:-1].tolist(), level[1:].tolist()):
+            here, start, own = slice(first[a], first[b]), first[a:b] - first[a], counts[a:b]
+            value[here] += onward[following[here]]
+            top = np.maximum.reduceat(value[here], start)
+            onward[a:b] = top + np.log(np.add.reduceat(np.exp(value[here] - np.repeat(top, own)), start))
+        return number[np.r_[0, ends + 1][:-1]], left[place], counts, value - np.repeat(onward, counts), pieces, following
 
 
 class _Lattice:
     """The joined lattice of a few texts; a way is a row of choices."""
 
     def __init__(self, vocabulary: Vocabulary, texts: list[str], keys: np.ndarray):
-        number: dict[str, int] = {}
-        split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
-        word = np.array([number.setdefault(w, len(number)) for ws in split for w in ws], dtype=np.int64)
-        nodes, counts, log_share, self.piece = vocabulary.tables(list(number))
-        self.first, self.counts = np.cumsum(counts) - counts, counts
-        node = np.repeat(np.arange(len(counts)), counts)
+        split = pc.split_pattern(pa.array([t.replace(SPACE, " ") for t in texts if t], pa.string()), " ")
+        self.words = np.zeros(len(texts), dtype=np.int64)
+        self.words[[bool(t) for t in texts]] = pc.list_value_length(split)
+        coded = split.flatten().dictionary_encode()
+        word = coded.indices.to_numpy()
+        start, self.left, self.counts, log_share, self.piece, self.next = vocabulary.tables(coded.dictionary)
+        self.ends = len(coded.dictionary)  # nodes before this one are ends of words
+        self.last = np.cumsum(self.counts) - 1
+        self.first = self.last + 1 - self.counts
         self.log_share = np.minimum(log_share, 0)
         rising = np.cumsum(np.exp(self.log_share))
-        self.order = node + rising - np.r_[0, rising][self.first][node]  # rises over nodes and within each
-        self.next = node - vocabulary.length[self.piece]  # a word's nodes count down to its end
-        self.end = (np.cumsum(nodes) - nodes)[word]
-        self.start = self.end + nodes[word] - 1
-        self.words = np.array([len(w) for w in split], dtype=np.int64)
+        self.order = rising + np.repeat(np.arange(len(self.counts)) - np.r_[0, rising][self.first], self.counts)  # rises over nodes and within each
+        self.start = start[word]
         self.text = np.repeat(np.arange(len(texts)), self.words)
-        length = self.start - self.end + 1
-        self.place = np.cumsum(length) - length  # of each word's first node, for the random numbers
-        if len(word):
-            before = np.r_[self.place, 0][np.minimum(np.cumsum(self.words) - self.words, len(word) - 1)]
-            self.place = self.place - before[self.text]
+        length = self.left[self.start]
+        self.stop = np.cumsum(length)  # place of each word's end in its text, for the random numbers
+        self.stop -= np.r_[0, self.stop][np.cumsum(self.words) - self.words][self.text]
         self.keys = keys
 
     def walk(self, word: np.ndarray, node: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
         """Draw the rest of each word from a node on; choices in order of words, and their number per word."""
-        active, steps = np.flatnonzero(node >= self.end[word]), []
+        active, steps = np.flatnonzero(node >= self.ends), []
         taken = np.zeros(len(word), dtype=np.int64)
-        node = node.copy()
+        at, word = node[active], word[active]
+        key, stop = self.keys[self.text[word]], self.stop[word]
         while len(active):
-            w, at = word[active], node[active]
-            u = _uniform(self.keys[self.text[w]], self.place[w] + self.start[w] - at, 2 * sample)
-            choice = np.clip(np.searchsorted(self.order, at + u), self.first[at], self.first[at] + self.counts[at] - 1)  # the sums are rounded
+            drawn = at + _uniform(key, stop - self.left[at], 2 * sample)
+            choice = self.last[at]  # the longest piece, the likeliest as a rule
+            others = np.flatnonzero(self.order[choice - 1] >= drawn)
+            choice[others] = np.clip(np.searchsorted(self.order, drawn[others]), self.first[at[others]], choice[others])  # the sums are rounded
             steps.append((active, choice))
             taken[active] += 1
-            node[active] = self.next[choice]
-            active = active[node[active] >= self.end[w]]
+            at = self.next[choice].astype(np.int64)
+            on = np.flatnonzero(at >= self.ends)
+            active, at, key, stop = active[on], at[on], key[on], stop[on]
         out, offset = np.empty(taken.sum(), dtype=np.int64), np.cumsum(taken) - taken
         for k, (rows, choice) in enumerate(steps):
             out[offset[rows] + k] = choice
